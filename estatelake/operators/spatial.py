@@ -192,19 +192,32 @@ def nearest_site(points: DataFrame, sites: DataFrame, point_id: str, site_id: st
                  max_abs_lat: float = DEFAULT_MAX_ABS_LAT) -> DataFrame:
     """Nearest site per point (ties to the smaller site id), with no distance cap
     inside the largest radius.  Output: point_id, site_id, distance_m.
+
+    Each round's result is checkpointed to the shared checkpoint folder, so
+    the unresolved set of the next round is planned against stored rows
+    rather than re-deriving every earlier round, and the search stops as
+    soon as every point is resolved.
     """
-    remaining = points.select(point_id, "lat", "lng")
-    found = None
-    for r in radii:
+    remaining = points.select(point_id, "lat", "lng").filter(
+        F.col("lat").isNotNull() & F.col("lng").isNotNull())
+    found = []
+    for i, r in enumerate(radii):
         pairs = within_radius(remaining, sites, r, point_id, (site_id,), max_abs_lat)
         best = (
             pairs.groupBy(point_id)
             .agg(F.min(F.struct("distance_m", site_id)).alias("_b"))
             .select(point_id, F.col(f"_b.{site_id}").alias(site_id), F.col("_b.distance_m").alias("distance_m"))
-        )
-        found = best if found is None else found.unionByName(best)
-        remaining = remaining.join(best.select(point_id), point_id, "left_anti")
-    return found
+        ).checkpoint()
+        found.append(best)
+        if i == len(radii) - 1:
+            break
+        remaining = remaining.join(best.select(point_id), point_id, "left_anti").checkpoint()
+        if remaining.isEmpty():
+            break
+    out = found[0]
+    for b in found[1:]:
+        out = out.unionByName(b)
+    return out
 
 
 def nearest_k_within(points: DataFrame, sites: DataFrame, radius_m: float, k: int,

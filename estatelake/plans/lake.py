@@ -50,8 +50,12 @@ class Lake:
     # geo ---------------------------------------------------------------
     @cached_property
     def features(self) -> DataFrame:
-        """Map features with geometry in degrees."""
-        return spatial.to_degrees(self.t.map_areas)
+        """Map features with geometry in degrees, stored once in the checkpoint folder.
+
+        Every spatial test reads the converted vertices many times; storing
+        them keeps the conversion from being re-evaluated inside each test.
+        """
+        return spatial.to_degrees(self.t.map_areas).checkpoint()
 
     def polygon_attributes(self, layers: list[str] | None = None) -> DataFrame:
         return enrich.polygon_attributes(self.properties, self.features, self.mesh_year, layers)

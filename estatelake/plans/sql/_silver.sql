@@ -155,3 +155,43 @@ s_facts AS (
   FROM s_contracts c JOIN s_properties p ON c.property_id = p.property_id
   LEFT JOIN p_geo2 g ON c.property_id = g.property_id
 ),
+-- land-price sites: each (landprice_id, source) at its latest priced year
+lp_sites AS (
+  SELECT landprice_id, source, arg_max(year, year) AS year, arg_max(price_per_sqm, year) AS price_per_sqm,
+         arg_max(lat, year) AS lat, arg_max(lng, year) AS lng
+  FROM land_prices WHERE price_per_sqm IS NOT NULL GROUP BY landprice_id, source
+),
+lp_near AS (
+  SELECT * FROM (
+    SELECT p.property_id, s.landprice_id, s.source, s.year, s.price_per_sqm,
+           2 * 6371008.8 * asin(sqrt(least(1.0, sin(radians(s.lat - p.lat) / 2) ^ 2
+             + cos(radians(p.lat)) * cos(radians(s.lat)) * sin(radians(s.lng - p.lng) / 2) ^ 2))) AS distance_m
+    FROM s_properties p, lp_sites s
+    WHERE abs(s.lat - p.lat) < 0.05 AND abs(s.lng - p.lng) < 0.05)
+  WHERE distance_m <= 2000
+),
+lp_ranked AS (
+  SELECT property_id, CAST(row_number() OVER (PARTITION BY property_id ORDER BY distance_m, landprice_id, source) AS INT) AS site_rank,
+         landprice_id, source, year, price_per_sqm, distance_m
+  FROM lp_near QUALIFY site_rank <= 3
+),
+lp_est AS (
+  SELECT p.property_id, CAST(count(r.property_id) AS INT) AS n_sites,
+         sum(r.price_per_sqm / greatest(r.distance_m, 1.0)) / sum(1.0 / greatest(r.distance_m, 1.0)) AS landprice_estimate,
+         any_value(p.assessment_price) AS assessment_price, any_value(coalesce(p.land_area, p.floor_area)) AS area
+  FROM s_properties p LEFT JOIN lp_ranked r ON p.property_id = r.property_id GROUP BY p.property_id
+),
+lp_enriched AS (
+  SELECT property_id, n_sites, landprice_estimate,
+         CASE WHEN landprice_estimate * area <> 0 THEN assessment_price / (landprice_estimate * area) END AS landprice_ratio,
+         CASE WHEN n_sites = 0 THEN 'no_landprice_within_2km' END AS landprice_null_reason
+  FROM lp_est
+),
+st_near AS (
+  SELECT p.property_id,
+         arg_min(s.station_id, (2 * 6371008.8 * asin(sqrt(least(1.0, sin(radians(s.lat - p.lat) / 2) ^ 2
+             + cos(radians(p.lat)) * cos(radians(s.lat)) * sin(radians(s.lng - p.lng) / 2) ^ 2))), s.station_id)) AS station_id,
+         min(2 * 6371008.8 * asin(sqrt(least(1.0, sin(radians(s.lat - p.lat) / 2) ^ 2
+             + cos(radians(p.lat)) * cos(radians(s.lat)) * sin(radians(s.lng - p.lng) / 2) ^ 2)))) AS station_distance_m
+  FROM s_properties p, stations s GROUP BY p.property_id
+),

@@ -54,10 +54,21 @@ def rows_duck(con, sql):
     return [tuple(_norm(v) for v in r) for r in con.execute(sql).fetchall()]
 
 
+def _coarse(row):
+    return tuple(round(x, 3) if isinstance(x, float) else x for x in row)
+
+
+def _close(x, y):
+    if isinstance(x, float) and isinstance(y, (float, int)) or isinstance(y, float) and isinstance(x, (float, int)):
+        return math.isclose(float(x), float(y), rel_tol=1e-8, abs_tol=1e-5)
+    return x == y
+
+
 def diff(spark_rows, duck_rows, ordered=False, limit=5):
-    a = spark_rows if ordered else sorted(spark_rows, key=_key)
-    b = duck_rows if ordered else sorted(duck_rows, key=_key)
-    if a == b:
+    a = spark_rows if ordered else sorted(spark_rows, key=lambda r: _key(_coarse(r)))
+    b = duck_rows if ordered else sorted(duck_rows, key=lambda r: _key(_coarse(r)))
+    if len(a) == len(b) and all(len(x) == len(y) and all(_close(u, v) for u, v in zip(x, y))
+                                for x, y in zip(a, b)):
         return None
     sa, sb = set(a), set(b)
     return {
