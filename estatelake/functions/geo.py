@@ -290,3 +290,41 @@ def geometry_bounds(geom: Column | str) -> dict[str, Column]:
         "min_lng": F.array_min(xs), "min_lat": F.array_min(ys),
         "max_lng": F.array_max(xs), "max_lat": F.array_max(ys),
     }
+
+
+def scanline_fill(part: Column, res: int) -> Column:
+    """Ids of cells whose centre lies inside one polygon part (outline minus holes).
+
+    Centres sit on horizontal rows (y = 1.5 * s * r).  For each row that
+    crosses the part, the crossings of that latitude with all of the part's
+    rings are sorted and paired into inside spans (even-odd rule), and the
+    centres falling in each span follow from a closed-form q range.  The
+    cost is per row and edge, not per cell, so large polygons fill cheaply.
+    """
+    s = edge_m(res)
+    verts = F.flatten(part)
+    ys = F.transform(verts, lambda p: p["y"])
+    y0, y1 = plane_y(F.array_min(ys)), plane_y(F.array_max(ys))
+    r0 = F.ceil(y0 / F.lit(1.5 * s)).cast("long")
+    r1 = F.floor(y1 / F.lit(1.5 * s)).cast("long")
+    edges = F.flatten(F.transform(part, lambda ring: F.arrays_zip(
+        F.slice(ring, 1, F.size(ring) - 1).alias("a"), F.slice(ring, 2, F.size(ring) - 1).alias("b"))))
+
+    def row(r: Column) -> Column:
+        lat = F.degrees(r.cast("double") * F.lit(1.5 * s) / F.lit(_M_PER_RAD))
+        cross = F.filter(edges, lambda e: (e["a"]["y"] > lat) != (e["b"]["y"] > lat))
+        xs = F.array_sort(F.transform(cross, lambda e: plane_x(
+            (e["b"]["x"] - e["a"]["x"]) * (lat - e["a"]["y"]) / (e["b"]["y"] - e["a"]["y"]) + e["a"]["x"])))
+        n_spans = (F.size(xs) / 2).cast("int")
+
+        def span(i: Column) -> Column:
+            xa, xb = F.element_at(xs, 2 * i + 1), F.element_at(xs, 2 * i + 2)
+            qa = F.ceil(xa / F.lit(_SQRT3 * s) - r.cast("double") / 2).cast("long")
+            qb = F.floor(xb / F.lit(_SQRT3 * s) - r.cast("double") / 2).cast("long")
+            return F.when(qa <= qb, F.transform(F.sequence(qa, qb), lambda q: pack_cell(res, q, r))) \
+                .otherwise(F.array().cast("array<long>"))
+
+        return F.when(n_spans > 0, F.flatten(F.transform(F.sequence(F.lit(0), n_spans - 1), span))) \
+            .otherwise(F.array().cast("array<long>"))
+
+    return F.when(r0 <= r1, F.flatten(F.transform(F.sequence(r0, r1), row))).otherwise(F.array().cast("array<long>"))

@@ -55,7 +55,8 @@ class Lake:
         Every spatial test reads the converted vertices many times; storing
         them keeps the conversion from being re-evaluated inside each test.
         """
-        return spatial.to_degrees(self.t.map_areas).checkpoint()
+        n = self.spark.sparkContext.defaultParallelism
+        return spatial.to_degrees(self.t.map_areas).repartition(n).checkpoint()
 
     def polygon_attributes(self, layers: list[str] | None = None) -> DataFrame:
         return enrich.polygon_attributes(self.properties, self.features, self.mesh_year, layers)
