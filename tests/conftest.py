@@ -9,8 +9,13 @@ def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 
 
+REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+
+
 @pytest.fixture(scope="session")
 def spark():
+    # executors (Python workers) import the package from the repository root
+    os.environ["PYTHONPATH"] = REPO + os.pathsep + os.environ.get("PYTHONPATH", "")
     ckpt = tempfile.mkdtemp(prefix="estatelake-test-")
     s = (
         SparkSession.builder.master("local[8]")
