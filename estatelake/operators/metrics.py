@@ -106,8 +106,12 @@ class MetricView:
         texts = [self.dimensions[d] for d in dimensions] + [m.expr for m in base]
         texts += [m.filter for m in base if m.filter] + ([where] if where else [])
         src = self.source()
+        applied = []
         for col in self._needed_optional(texts):
-            src = self.optional_joins[col](src)
+            join = self.optional_joins[col]
+            if not any(join is a for a in applied):  # one join may supply several columns
+                src = join(src)
+                applied.append(join)
         if where:
             src = src.filter(F.expr(where))
         dims = [F.expr(self.dimensions[d]).alias(d) for d in dimensions]
