@@ -238,13 +238,52 @@ def _crosses(e: Column, px: Column, py: Column) -> Column:
     return straddles & (px < x_at)
 
 
+def geometry_edges(geom: Column | str) -> Column:
+    """Edges per ring, shaped like the geometry: parts > rings > struct(a, b)."""
+    return F.transform(_c(geom), lambda part: F.transform(part, _ring_edges))
+
+
+def _edges_on(edges: Column, px: Column, py: Column) -> Column:
+    return F.exists(edges, lambda e: _on_edge(e, px, py))
+
+
+def _edges_odd(edges: Column, px: Column, py: Column) -> Column:
+    return (F.size(F.filter(edges, lambda e: _crosses(e, px, py))) % 2) == 1
+
+
 def ring_on_boundary(ring: Column, px: Column, py: Column) -> Column:
-    return F.exists(_ring_edges(ring), lambda e: _on_edge(e, px, py))
+    return _edges_on(_ring_edges(ring), px, py)
 
 
 def ring_parity_inside(ring: Column, px: Column, py: Column) -> Column:
     """Even-odd ray test; meaningless for points on the ring, which callers check first."""
-    return (F.size(F.filter(_ring_edges(ring), lambda e: _crosses(e, px, py))) % 2) == 1
+    return _edges_odd(_ring_edges(ring), px, py)
+
+
+def edges_cover(edges: Column | str, px: Column | str, py: Column | str) -> Column:
+    """``polygon_covers`` over precomputed ``geometry_edges`` (no per-test array building)."""
+    edges, px, py = _c(edges), _c(px), _c(py)
+
+    def part_ok(part: Column) -> Column:
+        outline = part[0]
+        holes = F.slice(part, 2, F.size(part) - 1)
+        return ((_edges_on(outline, px, py) | _edges_odd(outline, px, py))
+                & F.forall(holes, lambda h: _edges_on(h, px, py) | ~_edges_odd(h, px, py)))
+
+    return F.exists(edges, part_ok)
+
+
+def edges_contain_strict(edges: Column | str, px: Column | str, py: Column | str) -> Column:
+    """``polygon_contains_strict`` over precomputed ``geometry_edges``."""
+    edges, px, py = _c(edges), _c(px), _c(py)
+
+    def part_ok(part: Column) -> Column:
+        outline = part[0]
+        holes = F.slice(part, 2, F.size(part) - 1)
+        return ((~_edges_on(outline, px, py) & _edges_odd(outline, px, py))
+                & F.forall(holes, lambda h: ~_edges_on(h, px, py) & ~_edges_odd(h, px, py)))
+
+    return F.exists(edges, part_ok)
 
 
 def polygon_covers(geom: Column | str, px: Column | str, py: Column | str) -> Column:

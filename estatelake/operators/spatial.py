@@ -45,6 +45,11 @@ DEFAULT_MAX_ABS_LAT = 60.0
 
 # ------------------------------------------------------------ features
 
+def with_edges(features_deg: DataFrame) -> DataFrame:
+    """Add ``edges`` (per ring, shaped like the geometry) so point tests reuse them."""
+    return features_deg.withColumn("edges", geo.geometry_edges("geometry"))
+
+
 def to_degrees(map_areas: DataFrame) -> DataFrame:
     """Replace ``geometry`` by its vertices in (lng, lat) degrees, whatever the CRS."""
     crs = F.col("crs")
@@ -134,9 +139,9 @@ def join_points_polygons(points: DataFrame, features: DataFrame, predicate: str
                 & F.col("lng").between(F.col("min_lng"), F.col("max_lng")))
         .select(id_col, "feature_id", "lat", "lng")
     )
-    geoms = features.select("feature_id", "geometry", *keep)
-    test = (geo.polygon_covers if predicate == "covers" else geo.polygon_contains_strict)(
-        "geometry", "lng", "lat")
+    edges = F.col("edges") if "edges" in features.columns else geo.geometry_edges("geometry")
+    geoms = features.select("feature_id", edges.alias("_edges"), *keep)
+    test = (geo.edges_cover if predicate == "covers" else geo.edges_contain_strict)("_edges", "lng", "lat")
     return candidates.join(geoms, "feature_id").filter(test).select(id_col, "feature_id", *keep)
 
 

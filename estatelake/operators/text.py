@@ -12,6 +12,7 @@ plain column expressions, so the data flow works with no model at all.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import lru_cache
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -200,24 +201,45 @@ EMBED_DIM = 64
 NGRAM = 3
 
 
-def hashed_ngram_embedding(chunks: DataFrame, text_col: str = "chunk_to_embed", key: str = "chunk_id",
-                           dim: int = EMBED_DIM, n: int = NGRAM) -> DataFrame:
-    """Default embedder: L2-normalised counts of hashed character n-grams.
+def ngram_vectors(texts: pd.Series, dim: int = EMBED_DIM, n: int = NGRAM) -> pd.Series:
+    """L2-normalised counts of hashed character n-grams, vectorised per text with numpy."""
+    import numpy as np
 
-    N-grams are exploded and counted by ``groupBy`` (JVM-side, partially
-    aggregated), then folded into a fixed-length vector per chunk.  Equal
-    texts always get equal vectors.
+    out = []
+    for t in texts:
+        if t is None:
+            out.append(None)
+            continue
+        cps = np.frombuffer(t.encode("utf-32-le"), dtype=np.uint32).astype(np.uint64)
+        if len(cps) < n:
+            cps = np.concatenate([cps, np.zeros(n - len(cps), dtype=np.uint64)])
+        h = np.zeros(len(cps) - n + 1, dtype=np.uint64)
+        for j in range(n):
+            h = h * np.uint64(1_000_003) + cps[j:len(cps) - n + 1 + j]
+        h ^= h >> np.uint64(29)
+        h *= np.uint64(0x9E3779B97F4A7C15)
+        v = np.bincount((h >> np.uint64(40)) % np.uint64(dim), minlength=dim).astype(np.float64)
+        norm = np.linalg.norm(v)
+        out.append((v / norm if norm > 0 else v).astype(np.float32))
+    return pd.Series(out)
+
+
+def _ngram_batch(texts: pd.Series) -> pd.Series:
+    return ngram_vectors(texts)
+
+
+@lru_cache(maxsize=1)
+def _ngram_udf():
+    return F.pandas_udf(_ngram_batch, "array<float>")
+
+
+def hashed_ngram_embedding(chunks: DataFrame, text_col: str = "chunk_to_embed", key: str = "chunk_id") -> DataFrame:
+    """Default embedder: hashed character n-gram counts, L2-normalised, fixed length.
+
+    Runs in Arrow batches on executors (numpy per chunk, no per-character
+    rows); equal texts always get equal vectors.
     """
-    L = F.length(text_col)
-    grams = chunks.select(key, F.explode(F.sequence(F.lit(1), F.greatest(L - n + 1, F.lit(1)))).alias("_i"),
-                          F.col(text_col).alias("_t"))
-    b = grams.select(key, F.pmod(F.xxhash64(F.expr(f"substring(_t, _i, {n})")), F.lit(dim)).cast("int").alias("_b"))
-    counts = b.groupBy(key, "_b").agg(F.count(F.lit(1)).cast("double").alias("_c"))
-    vec = counts.groupBy(key).agg(F.map_from_entries(F.collect_list(F.struct("_b", "_c"))).alias("_m"))
-    dense = F.transform(F.sequence(F.lit(0), F.lit(dim - 1)), lambda i: F.coalesce(F.col("_m")[i], F.lit(0.0)))
-    v = vec.select(key, dense.alias("_v"))
-    norm = F.sqrt(F.aggregate("_v", F.lit(0.0), lambda a, x: a + x * x))
-    return v.select(key, F.transform("_v", lambda x: (x / F.greatest(norm, F.lit(1e-12))).cast("float")).alias("embedding"))
+    return chunks.select(key, _ngram_udf()(F.col(text_col)).alias("embedding"))
 
 
 def embed_chunks(chunks: DataFrame, backend: Backend | None = None) -> DataFrame:

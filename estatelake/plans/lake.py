@@ -56,7 +56,7 @@ class Lake:
         them keeps the conversion from being re-evaluated inside each test.
         """
         n = self.spark.sparkContext.defaultParallelism
-        return spatial.to_degrees(self.t.map_areas).repartition(n).checkpoint()
+        return spatial.with_edges(spatial.to_degrees(self.t.map_areas)).repartition(n).checkpoint()
 
     def polygon_attributes(self, layers: list[str] | None = None) -> DataFrame:
         return enrich.polygon_attributes(self.properties, self.features, self.mesh_year, layers)
