@@ -18,7 +18,7 @@ def office_ranking(contracts: DataFrame) -> DataFrame:
     """Offices ranked by contracts within each month (1, 2, 3, ... no ties)."""
     g = contracts.groupBy(month_start("contract_date").alias("month"), "office_id").agg(
         F.count(F.lit(1)).alias("n_contracts"))
-    w = Window.partitionBy("month").orderBy(F.col("n_contracts").desc(), F.col("office_id").asc())
+    w = Window.partitionBy("month").orderBy(F.col("n_contracts").desc(), F.col("office_id").asc_nulls_last())
     return g.withColumn("office_rank", F.row_number().over(w).cast("int"))
 
 
@@ -68,7 +68,7 @@ def top_types_by_segment(facts_with_customer: DataFrame, customers: DataFrame, n
         customers.select("customer_id", "age", "life_stage"), "customer_id", "inner")
     g = f.groupBy(age_band("age").alias("age_band"), "life_stage", "property_type").agg(
         F.count(F.lit(1)).alias("n_contracts"))
-    w = Window.partitionBy("age_band", "life_stage").orderBy(F.col("n_contracts").desc(), F.col("property_type"))
+    w = Window.partitionBy("age_band", "life_stage").orderBy(F.col("n_contracts").desc(), F.col("property_type").asc_nulls_last())
     return (g.withColumn("type_rank", F.row_number().over(w).cast("int")).filter(F.col("type_rank") <= n)
             .select("age_band", "life_stage", "type_rank", "property_type", "n_contracts"))
 
@@ -97,7 +97,7 @@ def red_zone_top_offices(properties: DataFrame, landslide: DataFrame, as_of: str
     g = stock.groupBy("office_id").agg(
         F.count(F.lit(1)).alias("n_properties"),
         F.avg(days_between(as_of, "listed_at")).alias("avg_days_on_market"))
-    w = Window.orderBy(F.col("avg_days_on_market").desc_nulls_last(), F.col("office_id"))
+    w = Window.orderBy(F.col("avg_days_on_market").desc_nulls_last(), F.col("office_id").asc_nulls_last())
     return (g.withColumn("office_rank", F.row_number().over(w).cast("int")).filter(F.col("office_rank") <= n)
             .select("office_rank", "office_id", "n_properties", "avg_days_on_market"))
 
@@ -172,7 +172,7 @@ def divergence_histogram(landprice: DataFrame, properties: DataFrame, cap_bin: i
 
 def dormant_customers_ltv(segments: DataFrame, n: int = 100, recent_months: int = 6) -> DataFrame:
     d = segments.filter(F.col("months_since_contact") > recent_months)
-    w = Window.orderBy(F.col("total_settled_price").desc(), F.col("customer_id"))
+    w = Window.orderBy(F.col("total_settled_price").desc_nulls_last(), F.col("customer_id").asc_nulls_last())
     return (d.withColumn("ltv_rank", F.row_number().over(w).cast("int")).filter(F.col("ltv_rank") <= n)
             .select("ltv_rank", "customer_id", "months_since_contact", "total_settled_price", "n_contracts",
                     "rm_segment"))
@@ -184,6 +184,6 @@ def usage_top_users(events: DataFrame, n: int = 10) -> DataFrame:
     g = e.groupBy("user_id").agg(
         F.count_distinct("event_id").alias("n_events"), F.count_distinct("event_type").alias("n_objects"),
         F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
-    w = Window.orderBy(F.col("n_events").desc(), F.col("user_id"))
+    w = Window.orderBy(F.col("n_events").desc(), F.col("user_id").asc_nulls_last())
     return (g.withColumn("user_rank", F.row_number().over(w).cast("int")).filter(F.col("user_rank") <= n)
             .select("user_rank", "user_id", "n_events", "n_objects", "first_ts", "last_ts"))

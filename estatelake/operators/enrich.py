@@ -45,7 +45,7 @@ def _reduce_layers(matches: DataFrame, mesh_year: int) -> DataFrame:
               .when((lay == "landslide") & (F.col("hazard_grade") == WARNING), F.lit(1))).alias("_ls"),
         F.min(F.when(lay == "admin", F.col("admin_code"))).alias("admin_code"),
         F.min(F.when((lay == "pop_mesh") & (F.col("year") == mesh_year),
-                     F.struct("mesh_code", "population"))).alias("_m"),
+                     F.struct(F.col("mesh_code").isNull().alias("_nul"), "mesh_code", "population"))).alias("_m"),
     ).select(
         "property_id",
         F.col("_z.feature_id").alias("zoning_feature_id"), F.col("_z.zoning_name").alias("zoning_name"),

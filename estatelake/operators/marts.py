@@ -74,9 +74,10 @@ def property_hazard_summary(properties: DataFrame, hazards: DataFrame, facts: Da
         facts.groupBy("area_code", "hazard_type")
         .agg(F.count(F.lit(1)).alias("n_contracts"), F.avg(discount_rate()).alias("avg_discount_rate"))
     )
-    j = p.join(c, ["area_code", "hazard_type"], "full")
+    c = c.withColumnRenamed("area_code", "_a").withColumnRenamed("hazard_type", "_h")
+    j = p.join(c, p["area_code"].eqNullSafe(c["_a"]) & (p["hazard_type"] == c["_h"]), "full")
     return j.select(
-        "area_code", "hazard_type",
+        F.coalesce("area_code", "_a").alias("area_code"), F.coalesce("hazard_type", "_h").alias("hazard_type"),
         F.coalesce("n_properties", F.lit(0)).cast("bigint").alias("n_properties"),
         "avg_days_on_market",
         F.coalesce("n_contracts", F.lit(0)).cast("bigint").alias("n_contracts"),
@@ -91,7 +92,9 @@ def contract_discount_score(facts_with_customer: DataFrame) -> DataFrame:
         .agg(F.avg("discount_rate").alias("_mean"), F.stddev_samp("discount_rate").alias("_sd"),
              F.count("discount_rate").alias("_n"))
     )
-    j = f.join(stats, ["area_code", "property_type"], "left")
+    # null-safe: a NULL area or type is its own group, as in the aggregation
+    s = stats.withColumnRenamed("area_code", "_a").withColumnRenamed("property_type", "_t")
+    j = f.join(s, f["area_code"].eqNullSafe(s["_a"]) & f["property_type"].eqNullSafe(s["_t"]), "left")
     score = F.when(
         F.col("discount_rate").isNotNull() & (F.col("_n") >= 2) & F.col("_sd").isNotNull() & (F.col("_sd") != 0),
         (F.col("discount_rate") - F.col("_mean")) / F.col("_sd"))

@@ -75,6 +75,15 @@ def expect_or_fail(df: DataFrame, rules: list[Rule], unique_key: list[str] | Non
     return df
 
 
+def nulls_last(cols: list[str], name: str = "_rest") -> Column:
+    """A struct that orders like its columns with NULLs after values (for ``min``).
+
+    Spark orders NULL first inside structs; pairing each column with its
+    null flag makes ``min`` prefer rows whose remaining columns are filled.
+    """
+    return F.struct(*[F.struct(F.col(c).isNull().alias("n"), F.col(c).alias("v")).alias(c) for c in cols]).alias(name)
+
+
 def one_per_key(df: DataFrame, keys: list[str], order: list[str], largest: bool) -> DataFrame:
     """One row per key: the row whose ``order`` tuple is largest (or smallest).
 
@@ -85,7 +94,8 @@ def one_per_key(df: DataFrame, keys: list[str], order: list[str], largest: bool)
     deterministic.
     """
     rest = [c for c in df.columns if c not in keys]
-    packed = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)],
+    tie = F.struct(*rest).alias("_tie") if largest else nulls_last(rest, "_tie")
+    packed = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)], tie,
                       F.struct(*rest).alias("_row"))
     agg = F.max(packed) if largest else F.min(packed)
     return (

@@ -134,13 +134,14 @@ p_geo AS (
     CASE WHEN EXISTS (SELECT 1 FROM pf WHERE pf.property_id = s.property_id AND covers AND layer = 'landslide' AND hazard_grade = '特別警戒区域') THEN '特別警戒区域'
          WHEN EXISTS (SELECT 1 FROM pf WHERE pf.property_id = s.property_id AND covers AND layer = 'landslide' AND hazard_grade = '警戒区域') THEN '警戒区域' END AS landslide_hazard_grade,
     (SELECT min(admin_code) FROM pf WHERE pf.property_id = s.property_id AND covers AND layer = 'admin') AS admin_code,
-    (SELECT min(mesh_code) FROM pf WHERE pf.property_id = s.property_id AND covers AND layer = 'pop_mesh' AND year = 2030) AS mesh_code
+    (SELECT arg_min(mesh_code, (mesh_code IS NULL, coalesce(mesh_code, ''), population IS NULL, population)) FROM pf
+      WHERE pf.property_id = s.property_id AND covers AND layer = 'pop_mesh' AND year = 2030) AS mesh_code,
+    (SELECT arg_min(population, (mesh_code IS NULL, coalesce(mesh_code, ''), population IS NULL, population)) FROM pf
+      WHERE pf.property_id = s.property_id AND covers AND layer = 'pop_mesh' AND year = 2030) AS population
   FROM s_properties s
 ),
 p_geo2 AS (
-  SELECT g.*, z.zoning_name,
-    (SELECT max(population) FROM pf WHERE pf.property_id = g.property_id AND covers AND layer = 'pop_mesh'
-       AND year = 2030 AND pf.mesh_code = g.mesh_code) AS population
+  SELECT g.*, z.zoning_name
   FROM p_geo g LEFT JOIN map_areas z ON z.feature_id = g.zoning_feature_id
 ),
 s_facts AS (

@@ -4,7 +4,7 @@ WITH p AS (
      OR (region = 'kansai' AND lat BETWEEN 34.30 AND 35.10 AND lng BETWEEN 135.20 AND 136.10)
      OR (region = 'chubu' AND lat BETWEEN 34.55 AND 35.60 AND lng BETWEEN 136.60 AND 137.85)
      OR (region = 'kyushu' AND lat BETWEEN 33.10 AND 34.10 AND lng BETWEEN 130.00 AND 131.10)))
-SELECT region, osm_type, osm_id, arg_min(tag, (tag, name, brand, lat, lng)) AS tag,
-       arg_min(name, (tag, name, brand, lat, lng)) AS name, arg_min(brand, (tag, name, brand, lat, lng)) AS brand,
-       arg_min(lat, (tag, name, brand, lat, lng)) AS lat, arg_min(lng, (tag, name, brand, lat, lng)) AS lng
+SELECT region, osm_type, osm_id, arg_min(tag, (tag IS NULL, tag, name IS NULL, name, brand IS NULL, brand, lat IS NULL, lat, lng IS NULL, lng)) AS tag,
+       arg_min(name, (tag IS NULL, tag, name IS NULL, name, brand IS NULL, brand, lat IS NULL, lat, lng IS NULL, lng)) AS name, arg_min(brand, (tag IS NULL, tag, name IS NULL, name, brand IS NULL, brand, lat IS NULL, lat, lng IS NULL, lng)) AS brand,
+       arg_min(lat, (tag IS NULL, tag, name IS NULL, name, brand IS NULL, brand, lat IS NULL, lat, lng IS NULL, lng)) AS lat, arg_min(lng, (tag IS NULL, tag, name IS NULL, name, brand IS NULL, brand, lat IS NULL, lat, lng IS NULL, lng)) AS lng
 FROM p GROUP BY region, osm_type, osm_id
