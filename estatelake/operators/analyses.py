@@ -54,9 +54,12 @@ def office_decline(contracts: DataFrame) -> DataFrame:
 def stale_listings(properties: DataFrame, as_of: str, min_days: int = 180) -> DataFrame:
     listed = properties.filter(F.col("status") == "売出中").select(
         "property_id", "property_type", "office_id", days_between(as_of, "listed_at").alias("days_on_market"))
-    w = Window.partitionBy("property_type")
+    # per-type means by a partially aggregated groupBy (a type holds a large
+    # share of all rows, so a window over it would put them in one task)
+    means = listed.groupBy("property_type").agg(F.avg("days_on_market").alias("type_avg_days"))
     return (
-        listed.withColumn("type_avg_days", F.avg("days_on_market").over(w))
+        listed.join(means, listed["property_type"].eqNullSafe(means["property_type"]), "inner")
+        .drop(means["property_type"])
         .filter((F.col("days_on_market") >= min_days) & (F.col("days_on_market") > F.col("type_avg_days")))
         .select("property_id", "property_type", "office_id",
                 F.col("days_on_market").cast("int"), "type_avg_days")
