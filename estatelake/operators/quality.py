@@ -75,13 +75,9 @@ def expect_or_fail(df: DataFrame, rules: list[Rule], unique_key: list[str] | Non
     return df
 
 
-def nulls_last(cols: list[str], name: str = "_rest") -> Column:
-    """A struct that orders like its columns with NULLs after values (for ``min``).
-
-    Spark orders NULL first inside structs; pairing each column with its
-    null flag makes ``min`` prefer rows whose remaining columns are filled.
-    """
-    return F.struct(*[F.struct(F.col(c).isNull().alias("n"), F.col(c).alias("v")).alias(c) for c in cols]).alias(name)
+def null_count(cols: list[str], name: str = "_nulls") -> Column:
+    """Number of NULL values among ``cols``: a cheap tie-break that prefers complete rows."""
+    return reduce(lambda a, b: a + b, [F.col(c).isNull().cast("int") for c in cols], F.lit(0)).alias(name)
 
 
 def one_per_key(df: DataFrame, keys: list[str], order: list[str], largest: bool) -> DataFrame:
@@ -90,12 +86,13 @@ def one_per_key(df: DataFrame, keys: list[str], order: list[str], largest: bool)
     Expressed as a grouped max/min over a struct, so Spark aggregates
     partially before the shuffle: a key holding a large share of the rows is
     reduced map-side instead of landing whole in one task.  Ties on the
-    order columns fall to the remaining columns, which keeps the choice
-    deterministic.
+    order columns go to the row with fewer NULLs (for the smallest), then to
+    the remaining columns in order, which keeps the choice deterministic.
     """
     rest = [c for c in df.columns if c not in keys]
-    tie = F.struct(*rest).alias("_tie") if largest else nulls_last(rest, "_tie")
-    packed = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)], tie,
+    # remaining ties: for the smallest, fewer NULLs first; then the row itself
+    ties = [] if largest else [null_count(rest)]
+    packed = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)], *ties,
                       F.struct(*rest).alias("_row"))
     agg = F.max(packed) if largest else F.min(packed)
     return (

@@ -12,6 +12,9 @@ from estatelake.tables import Tables
 
 HAZARD_LAYERS = ["flood", "landslide"]
 
+# Stored degree-converted map layers, per (application, tables folder).
+_GEO_LAYERS: dict[tuple[str, str], DataFrame] = {}
+
 
 class Lake:
     """Lazily built silver and enriched DataFrames over one tables folder.
@@ -50,13 +53,18 @@ class Lake:
     # geo ---------------------------------------------------------------
     @cached_property
     def features(self) -> DataFrame:
-        """Map features with geometry in degrees, stored once in the checkpoint folder.
+        """Map features with geometry in degrees and ring edges, stored in the checkpoint folder.
 
         Every spatial test reads the converted vertices many times; storing
         them keeps the conversion from being re-evaluated inside each test.
+        The stored layer is reused by later jobs of the same session over the
+        same map file (map layers are reference data, rebuilt per session).
         """
-        n = self.spark.sparkContext.defaultParallelism
-        return spatial.with_edges(spatial.to_degrees(self.t.map_areas)).repartition(n).checkpoint()
+        key = (self.spark.sparkContext.applicationId, self.t.root.rstrip("/"))
+        if key not in _GEO_LAYERS:
+            n = self.spark.sparkContext.defaultParallelism
+            _GEO_LAYERS[key] = spatial.with_edges(spatial.to_degrees(self.t.map_areas)).repartition(n).checkpoint()
+        return _GEO_LAYERS[key]
 
     def polygon_attributes(self, layers: list[str] | None = None) -> DataFrame:
         return enrich.polygon_attributes(self.properties, self.features, self.mesh_year, layers)

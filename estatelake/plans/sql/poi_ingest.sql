@@ -3,8 +3,10 @@ WITH p AS (
    AND ((region = 'kanto' AND lat BETWEEN 34.95 AND 36.30 AND lng BETWEEN 138.95 AND 140.90)
      OR (region = 'kansai' AND lat BETWEEN 34.30 AND 35.10 AND lng BETWEEN 135.20 AND 136.10)
      OR (region = 'chubu' AND lat BETWEEN 34.55 AND 35.60 AND lng BETWEEN 136.60 AND 137.85)
-     OR (region = 'kyushu' AND lat BETWEEN 33.10 AND 34.10 AND lng BETWEEN 130.00 AND 131.10)))
-SELECT region, osm_type, osm_id, arg_min(tag, (tag IS NULL, tag, name IS NULL, name, brand IS NULL, brand, lat IS NULL, lat, lng IS NULL, lng)) AS tag,
-       arg_min(name, (tag IS NULL, tag, name IS NULL, name, brand IS NULL, brand, lat IS NULL, lat, lng IS NULL, lng)) AS name, arg_min(brand, (tag IS NULL, tag, name IS NULL, name, brand IS NULL, brand, lat IS NULL, lat, lng IS NULL, lng)) AS brand,
-       arg_min(lat, (tag IS NULL, tag, name IS NULL, name, brand IS NULL, brand, lat IS NULL, lat, lng IS NULL, lng)) AS lat, arg_min(lng, (tag IS NULL, tag, name IS NULL, name, brand IS NULL, brand, lat IS NULL, lat, lng IS NULL, lng)) AS lng
-FROM p GROUP BY region, osm_type, osm_id
+     OR (region = 'kyushu' AND lat BETWEEN 33.10 AND 34.10 AND lng BETWEEN 130.00 AND 131.10))),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY region, osm_type, osm_id ORDER BY
+           (name IS NULL)::INT + (brand IS NULL)::INT, tag NULLS FIRST, name NULLS FIRST, brand NULLS FIRST,
+           lat NULLS FIRST, lng NULLS FIRST) AS rn
+  FROM p)
+SELECT region, osm_type, osm_id, tag, name, brand, lat, lng FROM r WHERE rn = 1
