@@ -29,11 +29,11 @@ def top_types_by_segment(spark: SparkSession, root: str, n: int = 3) -> DataFram
 
 
 def flood_discount_comparison(spark: SparkSession, root: str, min_class: int = 3) -> DataFrame:
-    return analyses.flood_discount_comparison(Lake(spark, root).facts(), min_class)
+    return analyses.flood_discount_comparison(Lake(spark, root, store_properties=True).facts(), min_class)
 
 
 def red_zone_top_offices(spark: SparkSession, root: str, n: int = 5, as_of: str = AS_OF) -> DataFrame:
-    lk = Lake(spark, root)
+    lk = Lake(spark, root, store_properties=True)
     return analyses.red_zone_top_offices(lk.properties, lk.polygon_attributes(["landslide"]), as_of, n)
 
 
@@ -43,13 +43,13 @@ def walk_price_gap(spark: SparkSession, root: str) -> DataFrame:
 
 
 def landprice_divergence_top(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
-    lk = Lake(spark, root)
+    lk = Lake(spark, root, store_properties=True)
     return analyses.landprice_divergence_top(lk.landprice, lk.properties, n)
 
 
 def population_sales_correlation(spark: SparkSession, root: str, year: int = 2030,
                                  as_of: str = AS_OF) -> DataFrame:
-    lk = Lake(spark, root, mesh_year=year)
+    lk = Lake(spark, root, mesh_year=year, store_properties=True)
     mesh = lk.polygon_attributes(["pop_mesh"]).select("property_id", "mesh_code")
     return analyses.population_sales_correlation(lk.t.map_areas, mesh, lk.facts(with_hazard=False),
                                                  year, as_of)
@@ -60,7 +60,7 @@ def property_type_share(spark: SparkSession, root: str) -> DataFrame:
 
 
 def age_price_by_flood(spark: SparkSession, root: str) -> DataFrame:
-    return analyses.age_price_by_flood(Lake(spark, root).facts(extra_property_cols=("built_year",)))
+    return analyses.age_price_by_flood(Lake(spark, root, store_properties=True).facts(extra_property_cols=("built_year",)))
 
 
 def walk_price_elasticity(spark: SparkSession, root: str) -> DataFrame:
@@ -69,7 +69,7 @@ def walk_price_elasticity(spark: SparkSession, root: str) -> DataFrame:
 
 
 def divergence_histogram(spark: SparkSession, root: str) -> DataFrame:
-    lk = Lake(spark, root)
+    lk = Lake(spark, root, store_properties=True)
     return analyses.divergence_histogram(lk.landprice, lk.properties)
 
 

@@ -41,7 +41,7 @@ def silver_contracts(spark: SparkSession, root: str) -> DataFrame:
 
 def join_contract_facts(spark: SparkSession, root: str) -> DataFrame:
     """Contract fact rows with property type, area and hazard class."""
-    return facts_op.fact_rows(Lake(spark, root).facts(with_hazard=True))
+    return facts_op.fact_rows(Lake(spark, root, store_properties=True).facts(with_hazard=True))
 
 
 # ---------------------------------------------------------------- metric views
@@ -55,14 +55,14 @@ def kpi_office_month(spark: SparkSession, root: str) -> DataFrame:
 
 def kpi_hazard_discount(spark: SparkSession, root: str) -> DataFrame:
     """Contract count and mean discount rate by hazard class, highest rate first."""
-    return Lake(spark, root).sales_view().query(
+    return Lake(spark, root, store_properties=True).sales_view().query(
         ["hazard_type"], ["n_contracts", "avg_discount_rate"],
         order_by=[F.col("avg_discount_rate").desc_nulls_last(), F.col("hazard_type")])
 
 
 def metric_sales_summary(spark: SparkSession, root: str) -> DataFrame:
     """The sales view at its finest grain."""
-    return Lake(spark, root).sales_view().query(
+    return Lake(spark, root, store_properties=True).sales_view().query(
         ["office_id", "contract_month", "property_type", "area_code", "hazard_type"],
         ["n_contracts", "total_settled_price", "avg_settled_price", "total_discount_amount",
          "avg_discount_rate", "total_commission", "avg_commission_rate"])
@@ -82,7 +82,7 @@ def metric_composed_measure(spark: SparkSession, root: str) -> DataFrame:
 
 def metric_query(spark: SparkSession, root: str) -> DataFrame:
     """A sample ad-hoc metric query: sales by area and hazard class for houses, 2024."""
-    return Lake(spark, root).sales_view().query(
+    return Lake(spark, root, store_properties=True).sales_view().query(
         ["area_code", "hazard_type"], ["n_contracts", "avg_settled_price", "avg_discount_rate"],
         where="property_type = '戸建' AND contract_month >= DATE'2024-01-01'",
         order_by=["area_code", "hazard_type"])
@@ -90,7 +90,7 @@ def metric_query(spark: SparkSession, root: str) -> DataFrame:
 
 def metric_property(spark: SparkSession, root: str) -> DataFrame:
     """Property view at its finest grain."""
-    return Lake(spark, root, as_of=AS_OF).property_view().query(
+    return Lake(spark, root, as_of=AS_OF, store_properties=True).property_view().query(
         ["property_type", "status", "zoning_name", "walk_band", "flood_depth_class"])
 
 
@@ -129,7 +129,7 @@ def gd_market_linked_margin(spark: SparkSession, root: str) -> DataFrame:
 
 
 def gd_property_hazard_summary(spark: SparkSession, root: str) -> DataFrame:
-    lk = Lake(spark, root, as_of=AS_OF)
+    lk = Lake(spark, root, as_of=AS_OF, store_properties=True)
     return marts.property_hazard_summary(lk.properties, lk.hazards, lk.facts(), AS_OF)
 
 
@@ -147,7 +147,7 @@ def mv_dashboard_kpi(spark: SparkSession, root: str) -> DataFrame:
 
 
 def mv_hazard_discount(spark: SparkSession, root: str) -> DataFrame:
-    return marts.hazard_discount(Lake(spark, root).facts())
+    return marts.hazard_discount(Lake(spark, root, store_properties=True).facts())
 
 
 def mv_sales_funnel(spark: SparkSession, root: str) -> DataFrame:

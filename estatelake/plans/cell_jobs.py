@@ -75,7 +75,7 @@ def geo_layers_build(spark: SparkSession, root: str) -> DataFrame:
 
 
 def landprice_knn_adaptive(spark: SparkSession, root: str) -> DataFrame:
-    lk = Lake(spark, root)
+    lk = Lake(spark, root, store_properties=True)
     sites = enrich.landprice_sites(lk.t.land_prices).withColumn(
         "site_key", F.col("landprice_id") * 2 + (F.col("source") == "L02").cast("long"))
     out = cells.knn_adaptive(lk.properties, sites.select("site_key", "lat", "lng"), "property_id", "site_key")

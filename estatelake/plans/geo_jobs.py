@@ -21,7 +21,7 @@ def geo_envelope(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _join(spark: SparkSession, root: str, predicate: str) -> DataFrame:
-    lk = Lake(spark, root)
+    lk = Lake(spark, root, store_properties=True)
     return spatial.join_points_polygons(
         enrich.property_points(lk.properties), lk.features, predicate, "property_id", keep=("layer",))
 
@@ -37,40 +37,40 @@ def geo_join_intersects(spark: SparkSession, root: str) -> DataFrame:
 
 
 def enrich_zoning(spark: SparkSession, root: str) -> DataFrame:
-    return Lake(spark, root).polygon_attributes(["zoning"]).select(
+    return Lake(spark, root, store_properties=True).polygon_attributes(["zoning"]).select(
         "property_id", "zoning_feature_id", "zoning_name")
 
 
 def enrich_flood(spark: SparkSession, root: str) -> DataFrame:
-    return Lake(spark, root).polygon_attributes(["flood"]).select(
+    return Lake(spark, root, store_properties=True).polygon_attributes(["flood"]).select(
         "property_id", "flood_depth_class", "n_flood_polygons")
 
 
 def enrich_landslide(spark: SparkSession, root: str) -> DataFrame:
-    return Lake(spark, root).polygon_attributes(["landslide"]).select(
+    return Lake(spark, root, store_properties=True).polygon_attributes(["landslide"]).select(
         "property_id", "landslide_hazard_grade")
 
 
 def enrich_admin(spark: SparkSession, root: str) -> DataFrame:
-    return Lake(spark, root).polygon_attributes(["admin"]).select("property_id", "admin_code")
+    return Lake(spark, root, store_properties=True).polygon_attributes(["admin"]).select("property_id", "admin_code")
 
 
 def enrich_mesh_population(spark: SparkSession, root: str, year: int = 2030) -> DataFrame:
-    lk = Lake(spark, root, mesh_year=year)
+    lk = Lake(spark, root, mesh_year=year, store_properties=True)
     return lk.polygon_attributes(["pop_mesh"]).select("property_id", "mesh_code", "population")
 
 
 def enrich_nearest_station(spark: SparkSession, root: str) -> DataFrame:
-    lk = Lake(spark, root)
+    lk = Lake(spark, root, store_properties=True)
     return enrich.enrich_nearest_station(lk.properties, lk.t.stations)
 
 
 def landprice_nearest_sites(spark: SparkSession, root: str) -> DataFrame:
-    return Lake(spark, root).nearest_landprice_sites
+    return Lake(spark, root, store_properties=True).nearest_landprice_sites
 
 
 def enrich_landprice(spark: SparkSession, root: str) -> DataFrame:
-    return Lake(spark, root).landprice
+    return Lake(spark, root, store_properties=True).landprice
 
 
 def geo_representative_point(spark: SparkSession, root: str) -> DataFrame:
@@ -78,7 +78,7 @@ def geo_representative_point(spark: SparkSession, root: str) -> DataFrame:
 
 
 def property_geo_enriched(spark: SparkSession, root: str) -> DataFrame:
-    return Lake(spark, root).geo_enriched
+    return Lake(spark, root, store_properties=True).geo_enriched
 
 
 def property_office_distance(spark: SparkSession, root: str) -> DataFrame:
@@ -116,7 +116,7 @@ def osm_pois(poi_features: DataFrame) -> DataFrame:
 
 def poi_nearby(spark: SparkSession, root: str, radius_m: float = POI_RADIUS_M) -> DataFrame:
     """Convenience stores, supermarkets and schools within radius_m of each property."""
-    lk = Lake(spark, root)
+    lk = Lake(spark, root, store_properties=True)
     pois = osm_pois(lk.t.poi_features).filter(F.col("tag").isin(list(POI_TAGS.values())))
     pairs = spatial.within_radius(enrich.property_points(lk.properties), pois, radius_m,
                                   "property_id", ("poi_id", "tag"))

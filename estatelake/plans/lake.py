@@ -23,7 +23,12 @@ class Lake:
     properties in two branches builds a single plan fragment for both.
     """
 
-    def __init__(self, spark: SparkSession, root: str, as_of: str = "2025-01-01", mesh_year: int = 2030):
+    def __init__(self, spark: SparkSession, root: str, as_of: str = "2025-01-01", mesh_year: int = 2030,
+                 store_properties: bool = False):
+        """``store_properties``: keep silver properties as stored rows (checkpoint) for
+        jobs that read them in several branches (the spatial join, the facts, the
+        nearest-site rounds), so de-duplication runs once per job."""
+        self.store_properties = store_properties
         self.spark = spark
         self.t = Tables(spark, root)
         self.as_of = as_of
@@ -32,7 +37,8 @@ class Lake:
     # silver ------------------------------------------------------------
     @cached_property
     def properties(self) -> DataFrame:
-        return silver.silver_properties(self.t.properties)
+        p = silver.silver_properties(self.t.properties)
+        return p.checkpoint() if self.store_properties else p
 
     @cached_property
     def customers(self) -> DataFrame:

@@ -38,7 +38,7 @@ def mask_points(lk: Lake, role: str) -> DataFrame:
 
 
 def secure_property_view(spark: SparkSession, root: str, role: str = DEFAULT_ROLE) -> DataFrame:
-    lk = Lake(spark, root)
+    lk = Lake(spark, root, store_properties=True)
     df = masking.secure_properties(lk.properties, mask_points(lk, role), role)
     return masking.register_secure_view(df, "secure_properties")
 

@@ -30,3 +30,18 @@ def write_table(df: DataFrame, path: str, force: bool = True, partition_by: list
 def persist_run_table(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as table ``name`` in a fresh folder below the shared work root."""
     return write_table(df, f"{fresh_dir(df.sparkSession, 'tables')}/{name}")
+
+
+def sink_daily_csv(df: DataFrame, drop_col: str, path: str) -> str:
+    """Split rows into one header CSV drop per value of ``drop_col`` (a folder per drop).
+
+    Rows are hash-partitioned on the drop key first, so each drop is written
+    by one task as one file; empty strings are written quoted so they stay
+    distinct from NULLs when read back.
+    """
+    from pyspark.sql import functions as F
+
+    safe = F.regexp_replace(F.col(drop_col).cast("string"), "[^0-9A-Za-z_.-]", "_")
+    (df.withColumn("drop", safe).repartition("drop").write.partitionBy("drop")
+     .option("header", True).csv(path))
+    return path
