@@ -144,3 +144,26 @@ def poi_source_diff(spark: SparkSession, root: str, tolerance_m: float = 50.0) -
 
     return missing(osm, ksj, "ksj").unionByName(missing(ksj, osm, "osm")).select(
         "source", "poi_id", "name", "lat", "lng", "missing_in")
+
+
+def landprice_index_build(spark: SparkSession, root: str) -> DataFrame:
+    """Land-price index per municipality and survey year (first year = 100).
+
+    Each site (landprice_id, source) is placed in the municipality whose
+    administrative area contains it (smallest code on overlaps) by the same
+    cell-keyed spatial join used for properties.
+    """
+    from estatelake.plans.ingest_jobs import landprice_index
+
+    lk = Lake(spark, root)
+    sites = (lk.t.land_prices.groupBy("landprice_id", "source")
+             .agg(F.max(F.struct("year", "lat", "lng")).alias("_l"))   # the site's latest location
+             .select("landprice_id", "source", "_l.lat", "_l.lng")
+             .withColumn("site_key", F.col("landprice_id") * 2 + (F.col("source") == "L02").cast("long")))
+    admin = lk.features.filter(F.col("layer") == "admin")
+    hits = spatial.join_points_polygons(sites.select("site_key", "lat", "lng"), admin, "covers", "site_key",
+                                        keep=("admin_code",))
+    site_admin = (hits.groupBy("site_key").agg(F.min("admin_code").alias("admin_code"))
+                  .join(sites.select("site_key", "landprice_id", "source"), "site_key")
+                  .select("landprice_id", "source", "admin_code"))
+    return landprice_index(lk.t.land_prices, site_admin)
