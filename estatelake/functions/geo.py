@@ -110,34 +110,45 @@ def cell_r(cell: Column | str) -> Column:
     return (_c(cell).bitwiseAND(F.lit((1 << 28) - 1)) - F.lit(_OFFSET)).cast("long")
 
 
+def _let(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` (keeps expression trees small)."""
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
 def point_cell(lat: Column | str, lng: Column | str, res: int) -> Column:
     """Id of the hexagon containing the point (nearest centre, cube rounding)."""
     s = edge_m(res)
-    x, y = plane_x(_c(lng)), plane_y(_c(lat))
-    fq = (F.lit(_SQRT3 / 3.0) * x - F.lit(1.0 / 3.0) * y) / F.lit(s)
-    fr = (F.lit(2.0 / 3.0) * y) / F.lit(s)
-    fs = -fq - fr
-    rq, rr, rs = F.rint(fq), F.rint(fr), F.rint(fs)
-    dq, dr, ds = F.abs(rq - fq), F.abs(rr - fr), F.abs(rs - fs)
-    q = F.when((dq > dr) & (dq > ds), -rr - rs).otherwise(rq)
-    r = F.when((dq > dr) & (dq > ds), rr).when(dr > ds, -rq - rs).otherwise(rr)
-    cell = pack_cell(res, q.cast("long"), r.cast("long"))
-    return F.when(_c(lat).isNotNull() & _c(lng).isNotNull(), cell)
+    lat, lng = _c(lat), _c(lng)
+    x, y = plane_x(lng), plane_y(lat)
+    frac = F.struct(((F.lit(_SQRT3 / 3.0) * x - F.lit(1.0 / 3.0) * y) / F.lit(s)).alias("q"),
+                    ((F.lit(2.0 / 3.0) * y) / F.lit(s)).alias("r"))
+
+    def rounded(f: Column) -> Column:
+        fq, fr = f["q"], f["r"]
+        fs = -fq - fr
+        rq, rr, rs = F.rint(fq), F.rint(fr), F.rint(fs)
+        dq, dr, ds = F.abs(rq - fq), F.abs(rr - fr), F.abs(rs - fs)
+        q = F.when((dq > dr) & (dq > ds), -rr - rs).otherwise(rq)
+        r = F.when((dq > dr) & (dq > ds), rr).when(dr > ds, -rq - rs).otherwise(rr)
+        return pack_cell(res, q.cast("long"), r.cast("long"))
+
+    return F.when(lat.isNotNull() & lng.isNotNull(), _let(frac, rounded))
 
 
 def cell_center(cell: Column | str) -> tuple[Column, Column]:
     """(lat, lng) in degrees of a cell's centre; the resolution is read from the id."""
-    cell = _c(cell)
-    res = cell_res(cell)
-    s = F.lit(None).cast("double")
-    for k in sorted(set(list(EDGE_M) + list(range(0, 16)))):
-        s = F.when(res == k, F.lit(edge_m(k))).otherwise(s)
-    q, r = cell_q(cell).cast("double"), cell_r(cell).cast("double")
-    x = s * F.lit(_SQRT3) * (q + r / 2)
-    y = s * F.lit(1.5) * r
-    lat = F.degrees(y / F.lit(_M_PER_RAD))
-    lng = F.degrees(x / F.lit(_M_PER_RAD * _COS0))
-    return lat, lng
+    edges = [edge_m(k) for k in range(16)]
+
+    def centre(c: Column) -> Column:
+        s = F.element_at(F.array(*[F.lit(e) for e in edges]), cell_res(c) + 1)
+        q, r = cell_q(c).cast("double"), cell_r(c).cast("double")
+        x = s * F.lit(_SQRT3) * (q + r / 2)
+        y = s * F.lit(1.5) * r
+        return F.struct(F.degrees(y / F.lit(_M_PER_RAD)).alias("lat"),
+                        F.degrees(x / F.lit(_M_PER_RAD * _COS0)).alias("lng"))
+
+    p = F.when(_c(cell).isNotNull(), _let(_c(cell), centre))
+    return p["lat"], p["lng"]
 
 
 # Axial offsets of the six neighbours.

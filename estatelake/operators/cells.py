@@ -200,15 +200,19 @@ def cell_price_near_station(facts_with_point: DataFrame, res: int = 9, max_walk:
         F.count(F.lit(1)).alias("n_contracts"), F.avg("settled_price").alias("avg_settled_price"))
 
 
+OFFICE_SEARCH_RADII_M = (50_000.0, 400_000.0, 4_096_000.0)
+
+
 def office_coverage_gaps(inquiry_points: DataFrame, offices: DataFrame, res: int = 6, top: int = 50) -> DataFrame:
     """Cells ranked by inquiry demand times distance from the nearest office."""
     demand = inquiry_points.filter(F.col("lat").isNotNull()).groupBy(
         geo.point_cell("lat", "lng", res).alias("cell")).agg(F.count(F.lit(1)).alias("n_inquiries"))
     c_lat, c_lng = geo.cell_center("cell")
     centres = demand.select("cell", "n_inquiries", c_lat.alias("lat"), c_lng.alias("lng"))
+    # offices are sparse (tens per region), so the search starts wide
     near = spatial.nearest_site(centres.select("cell", "lat", "lng"),
                                 offices.filter(F.col("lat").isNotNull()).select("office_id", "lat", "lng"),
-                                "cell", "office_id")
+                                "cell", "office_id", radii=OFFICE_SEARCH_RADII_M)
     j = centres.join(near, "cell", "left").withColumn(
         "gap_score", F.col("n_inquiries") * F.coalesce(F.col("distance_m"), F.lit(0.0)) / 1000.0)
     w = Window.orderBy(F.col("gap_score").desc(), F.col("cell"))
