@@ -77,14 +77,21 @@ def test_join_equals_brute_force(spark, predicate):
 
 def test_polyfill_keeps_empty_polygon_and_matches_centres(spark):
     f = features(spark)
-    fill = cells.polyfill(f, 9).collect()
-    assert any(r.feature_id == 2 and r.cell is None for r in fill)
-    for r in fill:
-        if r.cell is not None:
-            lat, lng = spark.range(1).select(*geo.cell_center(F.lit(r.cell))).first()
-            assert brute_inside(
-                [[[v.asDict() for v in ring] for ring in part] for part in
-                 f.filter(F.col("feature_id") == r.feature_id).first().geometry], lng, lat, False)
+    fill = cells.polyfill(f, 9)
+    assert fill.filter((F.col("feature_id") == 2) & F.col("cell").isNull()).count() == 1
+    lat, lng = geo.cell_center("cell")
+    rows = fill.filter(F.col("cell").isNotNull()).select("feature_id", lat.alias("lat"), lng.alias("lng")).collect()
+    geoms = {r.feature_id: [[[v.asDict() for v in ring] for ring in part] for part in r.geometry] for r in f.collect()}
+    assert rows and all(brute_inside(geoms[r.feature_id], r.lng, r.lat, False) for r in rows)
+    # and no centre inside a polygon is missed (brute force over each polygon's box)
+    b = spatial.with_bounds(f.select("feature_id", "geometry"))
+    cand = b.select("feature_id", F.explode(geo.cells_in_box(
+        F.col("min_lat"), F.col("min_lng"), F.col("max_lat"), F.col("max_lng"), 9)).alias("cell"))
+    la, ln = geo.cell_center("cell")
+    want = {(r.feature_id, r.cell) for r in cand.select("feature_id", "cell", la.alias("lat"), ln.alias("lng")).collect()
+            if brute_inside(geoms[r.feature_id], r.lng, r.lat, False)}
+    got = {(r.feature_id, r.cell) for r in fill.filter(F.col("cell").isNotNull()).collect()}
+    assert got == want
 
 
 def test_point_cell_centre_within_one_edge(spark):
