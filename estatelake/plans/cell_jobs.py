@@ -19,7 +19,7 @@ def geo_point_cells(spark: SparkSession, root: str) -> DataFrame:
     lk = Lake(spark, root)
     parts = [
         cells.point_cells(lk.properties, "property_id", "property"),
-        cells.point_cells(lk.t.land_prices.dropDuplicates(["landprice_id", "source"]), "landprice_id", "landprice"),
+        cells.point_cells(enrich.landprice_sites(lk.t.land_prices), "landprice_id", "landprice"),
         cells.point_cells(lk.t.stations, "station_id", "station"),
         cells.point_cells(lk.t.poi_features, "poi_id", "poi"),
     ]
