@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from estatelake.functions import geo
 from estatelake.functions.bands import SPECIAL_WARNING, WARNING
 from estatelake.operators import spatial
+from estatelake.session import broadcast_if_small
 
 LANDPRICE_RADIUS_M = 2000.0
 LANDPRICE_MAX_SITES = 3
@@ -145,7 +146,7 @@ def property_geo_enriched(properties: DataFrame, features_deg: DataFrame, land_p
         base.join(polys, "property_id", "left")
         .join(station, "property_id", "left")
         .join(price, "property_id", "left")
-        .join(F.broadcast(reps), "admin_code", "left")
+        .join(broadcast_if_small(reps), "admin_code", "left")
     )
     return out.select(
         "property_id", "admin_code", "zoning_name", "flood_depth_class", "landslide_hazard_grade",

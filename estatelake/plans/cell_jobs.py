@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from estatelake.functions import geo
 from estatelake.operators import cells, enrich, spatial
 from estatelake.plans.lake import Lake
+from estatelake.session import broadcast_if_small
 
 JOIN_RES = 9
 
@@ -70,7 +71,7 @@ def geo_layers_build(spark: SparkSession, root: str) -> DataFrame:
     return (
         feats.select("feature_id", "layer", "crs", "admin_code", "min_lng", "min_lat", "max_lng", "max_lat")
         .join(cover, "feature_id", "left").join(flags.drop("layer"), "feature_id", "left")
-        .join(F.broadcast(reps), "admin_code", "left")
+        .join(broadcast_if_small(reps), "admin_code", "left")
     )
 
 

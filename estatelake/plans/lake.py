@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatelake.operators import enrich, facts, marts, metric_views, silver, spatial
+from estatelake.session import ensure_checkpoint_dir
 from estatelake.tables import Tables
 
 HAZARD_LAYERS = ["flood", "landslide"]
@@ -30,6 +31,7 @@ class Lake:
         nearest-site rounds), so de-duplication runs once per job."""
         self.store_properties = store_properties
         self.spark = spark
+        ensure_checkpoint_dir(spark)
         self.t = Tables(spark, root)
         self.as_of = as_of
         self.mesh_year = mesh_year

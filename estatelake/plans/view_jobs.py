@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from estatelake.functions import geo
 from estatelake.operators import enrich, geocode, masking, spatial
 from estatelake.plans.lake import Lake
+from estatelake.session import broadcast_if_small
 
 DEFAULT_ROLE = "viewer"
 
@@ -31,7 +32,7 @@ def mask_points(lk: Lake, role: str) -> DataFrame:
                             F.lit(None).cast("double").alias("viewer_mask_lng"))
     admin = lk.polygon_attributes(["admin"]).select("property_id", "admin_code")
     reps = enrich.admin_representative_points(lk.features)
-    return admin.join(F.broadcast(reps), "admin_code", "left").select(
+    return admin.join(broadcast_if_small(reps), "admin_code", "left").select(
         "property_id", F.lit(None).cast("double").alias("analyst_mask_lat"),
         F.lit(None).cast("double").alias("analyst_mask_lng"),
         F.col("rep_lat").alias("viewer_mask_lat"), F.col("rep_lng").alias("viewer_mask_lng"))

@@ -26,6 +26,18 @@ def work_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make ``DataFrame.checkpoint()`` write to the cluster's shared folder.
+
+    The folder comes from the session (``spark.checkpoint.dir`` or the
+    context's checkpoint folder); nothing is invented here.
+    """
+    root = work_root(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
+    return root
+
+
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder below the shared work root for one run's outputs."""
     return f"{work_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
