@@ -52,3 +52,32 @@ def broadcast_if_small(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+# Session settings the jobs are designed around on a large cluster.  Adaptive
+# execution picks broadcast or sort-merge joins from measured shuffle sizes,
+# splits skewed join partitions (a key holding a large share of rows), and
+# coalesces small shuffle partitions; partition sizes are targets, not counts,
+# so they hold from gigabytes to hundreds of terabytes.
+RECOMMENDED_CONF = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
+def apply_recommended_conf(builder):
+    """Apply ``RECOMMENDED_CONF`` to a ``SparkSession.Builder`` (before the session starts)."""
+    for k, v in RECOMMENDED_CONF.items():
+        builder = builder.config(k, v)
+    return builder
