@@ -25,11 +25,14 @@ class Lake:
     """
 
     def __init__(self, spark: SparkSession, root: str, as_of: str = "2025-01-01", mesh_year: int = 2030,
-                 store_properties: bool = False):
+                 store_properties: bool = False, silver_root: str | None = None):
         """``store_properties``: keep silver properties as stored rows (checkpoint) for
         jobs that read them in several branches (the spatial join, the facts, the
         nearest-site rounds), so de-duplication runs once per job."""
         self.store_properties = store_properties
+        # a folder of stored silver tables (see silver_layer.build_silver_layer);
+        # when given, silver tables are read from it and scans prune columns
+        self.silver_root = silver_root
         self.spark = spark
         ensure_checkpoint_dir(spark)
         self.t = Tables(spark, root)
@@ -37,26 +40,34 @@ class Lake:
         self.mesh_year = mesh_year
 
     # silver ------------------------------------------------------------
+    def _stored(self, name: str) -> DataFrame | None:
+        if self.silver_root is None:
+            return None
+        return self.spark.read.parquet(f"{self.silver_root.rstrip('/')}/{name}")
+
     @cached_property
     def properties(self) -> DataFrame:
+        stored = self._stored("properties")
+        if stored is not None:
+            return stored
         p = silver.silver_properties(self.t.properties)
         return p.checkpoint() if self.store_properties else p
 
     @cached_property
     def customers(self) -> DataFrame:
-        return silver.silver_customers(self.t.customers)
+        return self._stored("customers") or silver.silver_customers(self.t.customers)
 
     @cached_property
     def offices(self) -> DataFrame:
-        return silver.silver_offices(self.t.offices)
+        return self._stored("offices") or silver.silver_offices(self.t.offices)
 
     @cached_property
     def inquiries(self) -> DataFrame:
-        return silver.silver_inquiries(self.t.inquiries)
+        return self._stored("inquiries") or silver.silver_inquiries(self.t.inquiries)
 
     @cached_property
     def contracts(self) -> DataFrame:
-        return silver.silver_contracts(self.t.contracts)
+        return self._stored("contracts") or silver.silver_contracts(self.t.contracts)
 
     # geo ---------------------------------------------------------------
     @cached_property

@@ -3,10 +3,10 @@
 import pytest
 
 from compare import diff, duck, rows_duck, rows_spark
-from estatelake.plans import analysis_jobs, brokerage, cell_jobs, geo_jobs, quality_jobs, text_jobs, view_jobs
+from estatelake.plans import analysis_jobs, brokerage, cell_jobs, geo_jobs, quality_jobs, silver_layer, text_jobs, view_jobs
 from estatelake.plans.sql import reference_sql
 
-MODULES = [brokerage, geo_jobs, analysis_jobs, quality_jobs, view_jobs, cell_jobs, text_jobs]
+MODULES = [brokerage, geo_jobs, analysis_jobs, quality_jobs, view_jobs, cell_jobs, text_jobs, silver_layer]
 
 
 def library_jobs():
@@ -37,3 +37,18 @@ def test_ordered_flagship(spark, sf0001, con):
     got = rows_spark(brokerage.kpi_office_month(spark, sf0001))
     want = rows_duck(con, reference_sql.sql_for("kpi_office_month"))
     assert diff(got, want, ordered=True) is None
+
+
+def test_jobs_over_stored_silver_layer(spark, sf0001, con, tmp_path):
+    """KPI jobs give the same rows when they read a stored silver layer."""
+    from estatelake.operators import marts
+    from estatelake.plans.lake import Lake
+
+    silver_layer.build_silver_layer(spark, sf0001, str(tmp_path / "silver"))
+    lk = Lake(spark, sf0001, silver_root=str(tmp_path / "silver"))
+    got = rows_spark(lk.sales_view().query(["office_id", "contract_month"],
+                                           ["n_contracts", "total_settled_price", "avg_discount_rate"]))
+    want = rows_duck(con, reference_sql.sql_for("kpi_office_month"))
+    assert diff(got, want) is None
+    got2 = rows_spark(marts.sales_funnel(lk.inquiries))
+    assert diff(got2, rows_duck(con, reference_sql.sql_for("mv_sales_funnel"))) is None
