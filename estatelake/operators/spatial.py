@@ -18,9 +18,10 @@ Point-in-polygon ("cover" indexing)
 
 Points within a radius
     Sites are bucketed on a latitude/longitude grid whose cells are at
-    least the radius wide; a point probes its 3 x 3 block of buckets, which
-    provably holds every site within the radius (the longitude width uses
-    the exact spherical bound), and the haversine distance decides.
+    least the radius wide and copied into the 3 x 3 block around their
+    bucket; a point then looks in its own bucket, which provably holds every
+    site within the radius (the longitude width uses the exact spherical
+    bound), and the haversine distance decides.
 
 Nearest site without a cap
     The radius join runs at growing radii; a point is resolved at the first
@@ -164,23 +165,25 @@ def within_radius(points: DataFrame, sites: DataFrame, radius_m: float,
     Exact for points within ``max_abs_lat`` degrees of the equator.
     """
     dlat, dlng = _bucket_sizes(radius_m, max_abs_lat)
-    s = sites.select(
-        *site_cols, F.col("lat").alias("_slat"), F.col("lng").alias("_slng"),
-        F.floor(F.col("lat") / dlat).cast("long").alias("_bi"),
-        F.floor(F.col("lng") / dlng).cast("long").alias("_bj"),
-    ).filter(F.col("_slat").isNotNull() & F.col("_slng").isNotNull())
+    # the site side (reference data, usually far smaller) is copied into its
+    # 3 x 3 neighbouring buckets; each point looks in its own bucket only
     offsets = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"))
-                        for a in (-1, 0, 1) for b in (-1, 0, 1)])
+                        for a in (-1, 0, 1) for b in ((-1, 0, 1) if dlng < 360.0 else (0,))])
+    s = (
+        sites.select(*site_cols, F.col("lat").alias("_slat"), F.col("lng").alias("_slng"))
+        .filter(F.col("_slat").isNotNull() & F.col("_slng").isNotNull())
+        .select("*", F.explode(offsets).alias("_o"))
+        .select(*site_cols, "_slat", "_slng",
+                (F.floor(F.col("_slat") / dlat).cast("long") + F.col("_o.a")).alias("_bi"),
+                (F.floor(F.col("_slng") / dlng).cast("long") + F.col("_o.b")).alias("_bj"))
+    )
     p = (
         points.select(point_id, F.col("lat").alias("_plat"), F.col("lng").alias("_plng"))
         .filter(F.col("_plat").isNotNull() & F.col("_plng").isNotNull())
-        .select("*", F.explode(offsets).alias("_o"))
         .select(point_id, "_plat", "_plng",
-                (F.floor(F.col("_plat") / dlat).cast("long") + F.col("_o.a")).alias("_bi"),
-                (F.floor(F.col("_plng") / dlng).cast("long") + F.col("_o.b")).alias("_bj"))
+                F.floor(F.col("_plat") / dlat).cast("long").alias("_bi"),
+                F.floor(F.col("_plng") / dlng).cast("long").alias("_bj"))
     )
-    if dlng >= 360.0:
-        p = p.filter(F.col("_bj") == F.floor(F.col("_plng") / dlng).cast("long"))
     d = geo.haversine_m("_plat", "_plng", "_slat", "_slng")
     return (
         p.join(s, ["_bi", "_bj"])
