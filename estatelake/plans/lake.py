@@ -55,19 +55,23 @@ class Lake:
 
     @cached_property
     def customers(self) -> DataFrame:
-        return self._stored("customers") or silver.silver_customers(self.t.customers)
+        stored = self._stored("customers")
+        return stored if stored is not None else silver.silver_customers(self.t.customers)
 
     @cached_property
     def offices(self) -> DataFrame:
-        return self._stored("offices") or silver.silver_offices(self.t.offices)
+        stored = self._stored("offices")
+        return stored if stored is not None else silver.silver_offices(self.t.offices)
 
     @cached_property
     def inquiries(self) -> DataFrame:
-        return self._stored("inquiries") or silver.silver_inquiries(self.t.inquiries)
+        stored = self._stored("inquiries")
+        return stored if stored is not None else silver.silver_inquiries(self.t.inquiries)
 
     @cached_property
     def contracts(self) -> DataFrame:
-        return self._stored("contracts") or silver.silver_contracts(self.t.contracts)
+        stored = self._stored("contracts")
+        return stored if stored is not None else silver.silver_contracts(self.t.contracts)
 
     # geo ---------------------------------------------------------------
     @cached_property
