@@ -14,18 +14,24 @@ all others.  The join runs in three steps:
    pivot can link to it.  Members without such a neighbour leave, the pivots leave,
    and the rest is joined again in the same way.
 
+Before two sets meet, their profiles do: how many shingles fall into each of 256
+classes.  Profiles differ by at most as much as the sets, so a pair whose profiles
+differ too much has no link, and its whole sets stay where they are.
+
 No link is lost, and a group of n copies costs about n comparisons instead of n².
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from estatelake.llm.filters import bit_table, may_hold, rows_that_may_match
 from estatelake.llm.graph import connected_components
 from estatelake.llm.words import Words, text_slices
 from estatelake.session import ensure_checkpoint_dir
@@ -35,6 +41,7 @@ SMALL_REGION = 12
 PIVOTS = 8
 PIVOT_ROUNDS = 5
 FREQUENT_SHINGLES = 1 << 16
+PROFILE = 256
 _COUNTED_TEXT = 64
 
 
@@ -71,13 +78,13 @@ def _frequent_shingles(docs: DataFrame, size: int) -> tuple[np.ndarray, np.ndarr
 
 
 def _signatures(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """(doc_id, node, n_shingles, keys): the set's fingerprint, its size and its first shingles."""
+    """(doc_id, node, n_shingles, profile, keys): the set's fingerprint, size, profile and first shingles."""
     known = docs.sparkSession.sparkContext.broadcast(_frequent_shingles(docs, size))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent, weight = known.value
         for rows, raw, begins in text_slices(batches):
-            nodes, counts, keys = [], [], []
+            nodes, counts, keys, profiles = [], [], [], []
             for shingles in _distinct(*Words(raw, begins).shingles(size, lower=True)):
                 n = len(shingles)
                 order = shingles >> np.uint64(6)
@@ -88,14 +95,35 @@ def _signatures(docs: DataFrame, size: int, percent: int) -> DataFrame:
                 keep = np.argpartition(order, prefix - 1)[:prefix] if prefix < n else slice(None)
                 nodes.append(int((shingles * (shingles >> np.uint64(32) | np.uint64(1))).sum().view(np.int64)) if n else None)
                 counts.append(n)
+                profiles.append(np.minimum(np.bincount(shingles.view(np.int64) & (PROFILE - 1), minlength=PROFILE), 32767))
                 keys.append(shingles[keep].view(np.int64))
             ends = np.concatenate([[0], np.cumsum([len(k) for k in keys])]).astype(np.int32)
             yield pa.record_batch({
                 "doc_id": rows.column("doc_id"), "node": pa.array(nodes, pa.int64()), "n_shingles": pa.array(counts, pa.int64()),
+                "profile": pa.ListArray.from_arrays(pa.array(np.arange(len(counts) + 1, dtype=np.int32) * PROFILE),
+                                                    pa.array(np.concatenate(profiles).astype(np.int16))),
                 "keys": pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(keys))),
             })
 
-    return docs.select("doc_id", "text").mapInArrow(sign, "doc_id long, node long, n_shingles long, keys array<long>")
+    return docs.select("doc_id", "text").mapInArrow(sign, "doc_id long, node long, n_shingles long, profile array<short>, keys array<long>")
+
+
+def _shared_keys(signed: DataFrame) -> DataFrame:
+    """(node, region) for each first shingle that several documents have."""
+    shared = (signed.select(F.explode("keys").alias("region")).groupBy("region").agg(F.count("*").alias("n"))
+              .where("n > 1").select("region").checkpoint())
+    table = bit_table(shared)
+
+    def prune(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = batch.column("keys")
+            values = keys.flatten().to_numpy(zero_copy_only=False)
+            node = np.repeat(np.arange(len(keys)), np.diff(keys.offsets.to_numpy()))
+            keep = may_hold(table.value, values)
+            yield pa.record_batch({"node": batch.column("node").take(pa.array(node[keep])), "region": values[keep]})
+
+    found = signed.where("node is not null").select("node", "keys").mapInArrow(prune, "node long, region long")
+    return found.distinct().join(shared, "region")
 
 
 def _shingle_sets(docs: DataFrame, size: int) -> DataFrame:
@@ -109,13 +137,28 @@ def _shingle_sets(docs: DataFrame, size: int) -> DataFrame:
     return docs.select("id", "text").mapInArrow(sets, "id long, shingles array<long>")
 
 
-def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs (a, b) with the size of both sets' intersection and union."""
-    left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("x"))
-    right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("y"))
+def _compared(pairs: DataFrame, docs: DataFrame, profiles: DataFrame, size: int, percent: int) -> DataFrame:
+    """(a, b, far, linked) of pairs; where ``linked`` is false, ``far`` may be less than their distance."""
+    for side, profile in (("a", "p"), ("b", "q")):
+        pairs = pairs.join(profiles.select(F.col("id").alias(side), F.col("profile").alias(profile),
+                                           F.col("n").alias(f"n{side}")), side)
+    total = F.col("na") + F.col("nb")
+    differ = F.aggregate(F.zip_with("p", "q", lambda x, y: F.abs(x.cast("int") - y)), F.lit(0), lambda s, x: s + x)
+    pairs = pairs.select("a", "b", differ.alias("differ"), total.alias("total")).checkpoint()
+    near = pairs.where(F.col("differ") * (100 + percent) <= (100 - percent) * F.col("total"))
+    ids = near.select(F.explode(F.array("a", "b")).alias("id")).distinct().checkpoint()
+    texts = rows_that_may_match(docs, "id", ids).join(ids, "id")
+    sets = _shingle_sets(texts, size).checkpoint()
     both = F.size(F.array_intersect("x", "y"))
-    return (pairs.join(left, "a").join(right, "b")
-            .select("a", "b", both.alias("both"), (F.size("x") + F.size("y") - both).alias("either")))
+    exact = (near.select("a", "b").join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
+             .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b")
+             .select("a", "b", both.alias("both"), (F.size("x") + F.size("y") - both).alias("either")))
+    exact = exact.select("a", "b", (1 - F.col("both") / F.col("either")).alias("far"),
+                         (F.col("both") * 100 >= F.col("either") * percent).alias("linked"))
+    bound = 2 * F.col("differ") / (F.col("total") + F.col("differ"))
+    return (pairs.join(exact, ["a", "b"], "left")
+            .select("a", "b", F.coalesce("far", bound).alias("far"), F.coalesce("linked", F.lit(False)).alias("linked"))
+            .checkpoint())
 
 
 def _pairs_within(regions: DataFrame, percent: int) -> DataFrame:
@@ -125,36 +168,33 @@ def _pairs_within(regions: DataFrame, percent: int) -> DataFrame:
     return a.join(b, "region").where((F.col("a") < F.col("b")) & fits).select("a", "b").distinct()
 
 
-def _near_links(regions: DataFrame, sets: DataFrame, percent: int) -> list[DataFrame]:
-    """Links found in regions (region, id, n), which hold the ids and set sizes of their members."""
-    linked = F.col("both") * 100 >= F.col("either") * percent
-    found = []
-    for _ in range(PIVOT_ROUNDS):
+def _near_links(regions: DataFrame, compare: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
+    """Links (a, b) found in regions (region, id, n), which hold the ids and set sizes of their members."""
+    links = []
+    for turn in range(PIVOT_ROUNDS + 1):
         sizes = regions.groupBy("region").agg(F.count("*").alias("members"))
-        regions = regions.join(sizes, "region")
-        small = regions.where(F.col("members") <= SMALL_REGION).drop("members")
-        regions = regions.where(F.col("members") > SMALL_REGION).drop("members").checkpoint()
-        found.append(_compared(_pairs_within(small, percent), sets).where(linked).select("a", "b").checkpoint())
-        if regions.isEmpty():
-            return found
+        regions = regions.join(sizes, "region").checkpoint()
+        last = turn == PIVOT_ROUNDS
+        small = regions.where(F.lit(last) | (F.col("members") <= SMALL_REGION))
+        regions = regions.where(~F.lit(last) & (F.col("members") > SMALL_REGION)).drop("members")
         pivots = (regions.groupBy("region", F.pmod(F.xxhash64("id"), F.lit(PIVOTS)).alias("turn"))
-                  .agg(F.min("id").alias("pivot")).select("region", "pivot"))
-        against = regions.join(pivots, "region").where("id <> pivot")
-        pairs = against.select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")).distinct()
-        far = 1 - F.col("both") / F.col("either")
-        compared = _compared(pairs, sets).select("a", "b", far.alias("far"), linked.alias("linked")).checkpoint()
-        found.append(compared.where("linked").select("a", "b"))
-        seen = (against.join(pivots.select("region", F.col("pivot").alias("id"), F.lit(True).alias("was_pivot")),
-                             ["region", "id"], "left").where("was_pivot is null")
-                .withColumns({"a": F.least("id", "pivot"), "b": F.greatest("id", "pivot")})
-                .join(compared, ["a", "b"]).select("region", "id", "n", "pivot", "far", "linked"))
+                  .agg(F.min("id").alias("id")).select("region", "id"))
+        against = (regions.join(pivots, ["region", "id"], "left_anti")
+                   .join(pivots.withColumnRenamed("id", "pivot"), "region")
+                   .withColumns({"a": F.least("id", "pivot"), "b": F.greatest("id", "pivot")}))
+        among = _pairs_within(pivots.join(regions, ["region", "id"]), percent)
+        pairs = _pairs_within(small.drop("members"), percent).union(among).union(against.select("a", "b"))
+        compared = compare(pairs.distinct())
+        links.append(compared.where("linked").select("a", "b"))
+        if regions.isEmpty():
+            break
+        seen = against.join(compared, ["a", "b"]).select("region", "id", "n", "pivot", "far", "linked")
         edge = seen.where("not linked").groupBy("region", "pivot").agg(F.min("far").alias("edge"))
         reach = (100 - percent) / 100 + 1e-9
         inner = F.col("linked") & (F.col("edge").isNull() | (F.col("edge") > F.col("far") + reach))
         regions = (seen.join(edge, ["region", "pivot"], "left").groupBy("region", "id", "n")
                    .agg(F.bool_or(inner).alias("done")).where("not done").drop("done"))
-    found.append(_compared(_pairs_within(regions, percent), sets).where(linked).select("a", "b"))
-    return found
+    return reduce(DataFrame.union, links)
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -171,19 +211,16 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     docs = docs.select("doc_id", "text")
     signed = _signatures(docs, size, percent).checkpoint()
     nodes = (signed.where("node is not null").groupBy("node", "n_shingles").agg(F.min("doc_id").alias("id")).checkpoint())
-    keys = signed.where("node is not null").select("node", F.explode("keys").alias("region"))
-    shared = keys.groupBy("region").agg(F.min("node").alias("a"), F.max("node").alias("b")).where("a < b").select("region")
-    members = keys.join(shared, "region").distinct().checkpoint()
+    members = _shared_keys(signed).checkpoint()
     alike = (members.groupBy("region").agg(F.count("*").alias("m"), F.bit_xor(F.xxhash64("node")).alias("x"),
                                            F.bit_xor(F.xxhash64("node", F.lit(1))).alias("y"))
-             .groupBy("m", "x", "y").agg(F.min("region").alias("region")).select("region"))
+             .where("m > 1").groupBy("m", "x", "y").agg(F.min("region").alias("region")).select("region"))
     regions = (members.join(alike, "region").join(nodes, "node")
                .select("region", "id", F.col("n_shingles").alias("n")).checkpoint())
-    sets = _shingle_sets(docs.join(regions.select("id").distinct(), F.col("doc_id") == F.col("id")), size).checkpoint()
-    found = _near_links(regions, sets, percent)
-    links = found[0]
-    for more in found[1:]:
-        links = links.union(more)
+    texts = docs.withColumnRenamed("doc_id", "id")
+    profiles = (signed.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), "profile")
+                .join(regions.select("id").distinct(), "id").checkpoint())
+    links = _near_links(regions, lambda pairs: _compared(pairs, texts, profiles, size, percent), percent)
     components = connected_components(links)
     named = nodes.join(components, "id", "left").select("node", F.coalesce("component", "id").alias("component_id"))
     return (signed.select("doc_id", "node", "n_shingles").join(named, "node", "left")
