@@ -58,3 +58,24 @@ def rows_that_may_match(rows: DataFrame, column: str, ids: DataFrame) -> DataFra
             yield batch.filter(pa.array(may_hold(table.value, batch.column(column).to_numpy(zero_copy_only=False))))
 
     return rows.mapInArrow(keep, rows.schema)
+
+
+def rows_without(rows: DataFrame, column: str, ids: DataFrame) -> DataFrame:
+    """Rows whose ``column`` is not among the stored ``ids``; rows with a null there stay.
+
+    Only rows that may be among them take part in a shuffle.
+    """
+    table = bit_table(ids)
+    name = ids.columns[0]
+
+    def part(wanted: bool) -> DataFrame:
+        def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                values = batch.column(column)
+                found = may_hold(table.value, values.fill_null(0).to_numpy(zero_copy_only=False))
+                found &= values.is_valid().to_numpy(zero_copy_only=False)
+                yield batch.filter(pa.array(found == wanted))
+
+        return rows.mapInArrow(keep, rows.schema)
+
+    return part(False).union(part(True).join(ids.withColumnRenamed(name, column), column, "left_anti").select(*rows.columns))
