@@ -17,35 +17,41 @@ from pyspark.sql import functions as F
 
 from estatelake.llm.words import mix
 
-MOST_WORDS = 1 << 22
+MOST_WORDS = 1 << 23
+PROBES = 3
 
 
-def _places(values: np.ndarray, words: int) -> np.ndarray:
-    return mix(values.view(np.uint64)) & np.uint64(64 * words - 1)
+def _places(values: np.ndarray, words: int, probe: int) -> np.ndarray:
+    hashes = mix(values.view(np.uint64))
+    return (hashes + np.uint64(probe) * (hashes >> np.uint64(32) | np.uint64(1))) & np.uint64(64 * words - 1)
 
 
 def bit_table(ids: DataFrame) -> Broadcast:
     """Broadcast the bit table of a stored one-column table of longs."""
-    words = min(MOST_WORDS, 1 << max(10, int(ids.count() // 8).bit_length()))
+    words = min(MOST_WORDS, 1 << max(10, int(ids.count() // 4).bit_length()))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            at = np.unique(_places(batch.column(0).to_numpy(zero_copy_only=False), words))
+            values = batch.column(0).to_numpy(zero_copy_only=False)
+            at = np.unique(np.concatenate([_places(values, words, probe) for probe in range(PROBES)]))
             bits = np.uint64(1) << (at & np.uint64(63))
             word, first = np.unique(at >> np.uint64(6), return_index=True)
             if len(word):
                 yield pa.record_batch({"word": word.view(np.int64), "bits": np.bitwise_or.reduceat(bits, first).view(np.int64)})
 
-    rows = ids.mapInArrow(place, "word long, bits long").groupBy("word").agg(F.bit_or("bits").alias("bits")).toPandas()
+    rows = ids.mapInArrow(place, "word long, bits long").groupBy("word").agg(F.bit_or("bits").alias("bits")).toArrow()
     table = np.zeros(words, dtype=np.uint64)
-    table[rows["word"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64).view(np.uint64)
+    table[rows["word"].to_numpy()] = rows["bits"].to_numpy().view(np.uint64)
     return ids.sparkSession.sparkContext.broadcast(table)
 
 
 def may_hold(table: np.ndarray, values: np.ndarray) -> np.ndarray:
     """False where a value is certainly not in the set."""
-    at = _places(values, len(table))
-    return (table[at >> np.uint64(6)] >> (at & np.uint64(63)) & np.uint64(1)).astype(bool)
+    found = np.ones(len(values), dtype=bool)
+    for probe in range(PROBES):
+        at = _places(values, len(table), probe)
+        found &= (table[at >> np.uint64(6)] >> (at & np.uint64(63)) & np.uint64(1)).astype(bool)
+    return found
 
 
 def rows_that_may_match(rows: DataFrame, column: str, ids: DataFrame) -> DataFrame:

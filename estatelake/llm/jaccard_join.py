@@ -39,7 +39,7 @@ from estatelake.tables import load
 
 SMALL_REGION = 12
 PIVOTS = 8
-PIVOT_ROUNDS = 5
+PIVOT_ROUNDS = 2
 FREQUENT_SHINGLES = 1 << 16
 PROFILE = 256
 _COUNTED_TEXT = 64
@@ -71,10 +71,10 @@ def _frequent_shingles(docs: DataFrame, size: int) -> tuple[np.ndarray, np.ndarr
             yield counted(sets)
 
     rows = (docs.select("text").mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-            .orderBy(F.desc("n"), "shingle").limit(FREQUENT_SHINGLES).toPandas())
-    values = rows["shingle"].to_numpy(np.int64).view(np.uint64)
+            .orderBy(F.desc("n"), "shingle").limit(FREQUENT_SHINGLES).toArrow())
+    values = rows["shingle"].to_numpy().view(np.uint64)
     order = np.argsort(values)
-    return values[order], np.frexp(rows["n"].to_numpy(np.float64))[1][order].astype(np.uint64)
+    return values[order], np.frexp(rows["n"].to_numpy().astype(np.float64))[1][order].astype(np.uint64)
 
 
 def _signatures(docs: DataFrame, size: int, percent: int) -> DataFrame:

@@ -4,7 +4,7 @@ Suffixes are range-partitioned by their leading bytes, with splitters that Spark
 samples, and every bucket sorts its own by multikey quicksort: eight bytes at a time, and
 only among suffixes that are still equal.  Suffixes that agree in their leading bytes
 never part, so no match crosses a bucket.  Only suffixes that can lie in a repeated
-window take part (see ``windows``): one in about forty starts, and of families with equal
+window take part (see ``windows``): one in about thirty starts, and of families with equal
 text only the first.
 """
 
@@ -23,7 +23,7 @@ from estatelake.llm.windows import Windows, byte_units, families_to_compare, mer
 from estatelake.session import ensure_checkpoint_dir
 from estatelake.tables import load
 
-GRAM = 24
+GRAM = 40
 # A suffix stands for windows that start at up to this many neighbouring bytes.
 STARTS = 8
 

@@ -92,9 +92,9 @@ def fit(docs: DataFrame, labels: DataFrame, names: list[str], max_rows: int = MA
 
     fields = ", ".join(f"{n} long" for n in ["doc_id", *names])
     found = (rows.mapInArrow(read, f"{fields}, features array<int>").repartition(1)
-             .mapInArrow(train, "place long, weights array<double>").toPandas())
-    return {"places": found["place"].to_numpy(np.int64),
-            "weights": np.array(found["weights"].tolist(), dtype=np.float64).reshape(-1, len(names))}
+             .mapInArrow(train, "place long, weights array<double>").toArrow())
+    return {"places": found["place"].to_numpy(),
+            "weights": np.array(found["weights"].to_pylist(), dtype=np.float64).reshape(-1, len(names))}
 
 
 def score(docs: DataFrame, model: dict[str, np.ndarray]) -> DataFrame:

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from estatelake.llm.filters import bit_table, may_hold
+from estatelake.llm.filters import bit_table, may_hold, rows_that_may_match
 from estatelake.llm.words import Words, mix, text_slices
 
 _PLACE_BITS = np.uint64(28)
@@ -123,17 +123,18 @@ def families_to_compare(docs: DataFrame, windows: Windows, firsts: DataFrame,
     ``emit`` gets the families of some texts, the chosen ones and their doc_ids.
     """
     several = firsts.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    table = bit_table(firsts.join(several, "anchor").select((F.col("doc_id") * 1_000_003 + F.col("start")).alias("id")).checkpoint())
+    chosen = firsts.join(several, "anchor").groupBy("doc_id").agg(F.collect_list("start").alias("starts")).checkpoint()
+    texts = rows_that_may_match(docs.select("doc_id", "text"), "doc_id", chosen.select("doc_id")).join(chosen, "doc_id")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, raw, begins in text_slices(batches):
-            found = windows.families(raw, begins)
-            ids = rows.column("doc_id").take(pa.array(found["text"]))
-            keys = ids.to_numpy(zero_copy_only=False) * 1_000_003 + found["start"] - found["begin"]
-            chosen = np.flatnonzero(may_hold(table.value, keys))
-            yield emit(found, chosen, ids.take(pa.array(chosen)))
+            found, starts = windows.families(raw, begins), rows.column("starts")
+            text = np.repeat(np.arange(len(starts)), starts.value_lengths().to_numpy())
+            wanted = (text << 40) + starts.flatten().to_numpy()
+            at = np.flatnonzero(np.isin((found["text"] << 40) + found["start"] - found["begin"], wanted))
+            yield emit(found, at, rows.column("doc_id").take(pa.array(found["text"][at])))
 
-    return docs.select("doc_id", "text").mapInArrow(read, schema)
+    return texts.mapInArrow(read, schema)
 
 
 def merged(spans: list, size: int) -> np.ndarray:
