@@ -12,7 +12,8 @@ all others.  The join runs in three steps:
    member with each pivot.  A member linked to a pivot shares its component; by the
    triangle inequality only members at most the link distance farther from that
    pivot can link to it.  Members without such a neighbour leave, the pivots leave,
-   and the rest is joined again in the same way.
+   and the rest is joined again in the same way.  What two such rounds leave is compared
+member by member, but only between components that no link joins yet.
 
 Before two sets meet, their profiles do: how many shingles fall into each of 256
 classes.  Profiles differ by at most as much as the sets, so a pair whose profiles
@@ -40,7 +41,7 @@ from estatelake.tables import load
 SMALL_REGION = 12
 PIVOTS = 8
 PIVOT_ROUNDS = 2
-FREQUENT_SHINGLES = 1 << 16
+FREQUENT_SHINGLES = 1 << 18
 PROFILE = 256
 _COUNTED_TEXT = 64
 
@@ -58,7 +59,7 @@ def _frequent_shingles(docs: DataFrame, size: int) -> tuple[np.ndarray, np.ndarr
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def counted(sets: list[np.ndarray]) -> pa.RecordBatch:
             values, n = np.unique(np.concatenate(sets), return_counts=True)
-            often = n >= 4
+            often = n >= 2
             return pa.record_batch({"shingle": values[often].view(np.int64), "n": n[often]})
 
         sets: list[np.ndarray] = []
@@ -162,9 +163,12 @@ def _compared(pairs: DataFrame, docs: DataFrame, profiles: DataFrame, size: int,
 
 
 def _pairs_within(regions: DataFrame, percent: int) -> DataFrame:
-    """All pairs inside each region whose sizes allow a link."""
-    a, b = regions.select("region", F.col("id").alias("a"), F.col("n").alias("m")), regions.withColumnRenamed("id", "b")
-    fits = (F.least("m", "n") * 100 >= F.greatest("m", "n") * percent)
+    """Pairs inside each region whose sizes allow a link and whose components, if known, differ."""
+    if "component" not in regions.columns:
+        regions = regions.withColumn("component", F.col("id"))
+    a = regions.select("region", F.col("id").alias("a"), F.col("n").alias("m"), F.col("component").alias("c"))
+    b = regions.withColumnRenamed("id", "b")
+    fits = (F.col("c") != F.col("component")) & (F.least("m", "n") * 100 >= F.greatest("m", "n") * percent)
     return a.join(b, "region").where((F.col("a") < F.col("b")) & fits).select("a", "b").distinct()
 
 
@@ -175,6 +179,9 @@ def _near_links(regions: DataFrame, compare: Callable[[DataFrame], DataFrame], p
         sizes = regions.groupBy("region").agg(F.count("*").alias("members"))
         regions = regions.join(sizes, "region").checkpoint()
         last = turn == PIVOT_ROUNDS
+        if last:
+            known = connected_components(reduce(DataFrame.union, links))
+            regions = regions.join(known, "id", "left").withColumn("component", F.coalesce("component", "id"))
         small = regions.where(F.lit(last) | (F.col("members") <= SMALL_REGION))
         regions = regions.where(~F.lit(last) & (F.col("members") > SMALL_REGION)).drop("members")
         pivots = (regions.groupBy("region", F.pmod(F.xxhash64("id"), F.lit(PIVOTS)).alias("turn"))
