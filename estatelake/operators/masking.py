@@ -77,7 +77,11 @@ def secure_properties(properties: DataFrame, mask_points: DataFrame, role: str)
         "property_type", "area_code", "listing_price", "status")
 
 
-def register_secure_view(df: DataFrame, name: str) -> DataFrame:
-    """Expose a masked DataFrame as a temporary view so SQL users read only the masked columns."""
+def register_secure_view(df: DataFrame, name: str, role: str) -> DataFrame:
+    """Expose a masked DataFrame as the temporary view ``{name}_{role}``.
+
+    Each role has a view of its own, so that no call changes what another role reads.
+    """
+    name = f"{name}_{normalise_role(role)}"
     df.createOrReplaceTempView(name)
     return df.sparkSession.table(name)

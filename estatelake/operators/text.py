@@ -58,7 +58,7 @@ def run_backend(df: DataFrame, text_col: str, key_cols: list[str], backend: Back
                         errs.append(None)
                     except Exception as e:
                         rows.append({n: None for n in names})
-                        errs.append(f"{type(e).__name__}: {e}"[:500])
+                        errs.append(f"{type(e).__name__}: {e}")
                 res = pd.DataFrame(rows, columns=names)
                 err = pd.Series(errs, dtype=object)
             out = pdf[key_cols].reset_index(drop=True)

@@ -15,7 +15,7 @@ DEFAULT_ROLE = "viewer"
 
 def secure_customer_view(spark: SparkSession, root: str, role: str = DEFAULT_ROLE) -> DataFrame:
     lk = Lake(spark, root)
-    return masking.register_secure_view(masking.secure_customers(lk.customers, role), "secure_customers")
+    return masking.register_secure_view(masking.secure_customers(lk.customers, role), "secure_customers", role)
 
 
 def mask_points(lk: Lake, role: str) -> DataFrame:
@@ -41,7 +41,7 @@ def mask_points(lk: Lake, role: str) -> DataFrame:
 def secure_property_view(spark: SparkSession, root: str, role: str = DEFAULT_ROLE) -> DataFrame:
     lk = Lake(spark, root, store_properties=True)
     df = masking.secure_properties(lk.properties, mask_points(lk, role), role)
-    return masking.register_secure_view(df, "secure_properties")
+    return masking.register_secure_view(df, "secure_properties", role)
 
 
 def geocode_addresses(spark: SparkSession, root: str) -> DataFrame:

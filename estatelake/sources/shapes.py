@@ -102,6 +102,8 @@ def _decode_set(pdf: pd.DataFrame) -> pd.DataFrame:
     shapes = decode_shp(files["shp"]) if "shp" in files else []
     attrs = decode_dbf(files["dbf"]) if "dbf" in files else [{} for _ in shapes]
     crs = crs_from_prj(files.get("prj", b"").decode("utf-8", errors="replace"))
+    if len(attrs) != len(shapes):
+        raise ValueError(f"{stem}: {len(shapes)} shapes but {len(attrs)} attribute rows")
     rows = []
     for i, (parts, a) in enumerate(zip(shapes, attrs)):
         geom = [[[{"x": x, "y": y} for x, y in ring] for ring in part] for part in parts]

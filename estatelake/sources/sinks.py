@@ -43,5 +43,5 @@ def sink_daily_csv(df: DataFrame, drop_col: str, path: str) -> str:
 
     safe = F.regexp_replace(F.col(drop_col).cast("string"), "[^0-9A-Za-z_.-]", "_")
     (df.withColumn("drop", safe).repartition("drop").write.partitionBy("drop")
-     .option("header", True).csv(path))
+     .option("header", True).option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
     return path

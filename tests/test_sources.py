@@ -30,3 +30,31 @@ def test_trade_periods_and_prices(spark):
     assert (a.file_year, a.file_quarter, a.pref_code, a.period_year, a.period_quarter) == (2024, 1, "13", 2024, 1)
     assert (a.trade_price, a.area_sqm, a.area_capped, a.building_year, a.district_name) == (12000000, 2000, True, 2003, None)
     assert (b.period_year, b.trade_price, b.building_year, b.floor_plan) == (2019, None, None, "3LDK")
+
+
+def test_csv_keeps_line_breaks_and_blanks(spark, tmp_path):
+    from estatelake.sources.files import read_csv_strings
+    from estatelake.sources.sinks import sink_daily_csv
+
+    rows = [("1", " padded name ", "d1"), ("2", "first line\nsecond line", "d1"), ("3", "", "d2"), ("4", None, "d2")]
+    sink_daily_csv(spark.createDataFrame(rows, "id string, memo string, day string"), "day", str(tmp_path / "csv"))
+    got = read_csv_strings(spark, str(tmp_path / "csv"), ["id", "memo", "day"]).select("id", "memo").collect()
+    assert sorted((r.id, r.memo) for r in got) == [(a, b) for a, b, _ in rows]
+
+
+def test_indented_trade_file_is_read(spark, tmp_path):
+    import json
+
+    from estatelake.sources.files import read_trade_json
+
+    record = {"Type": "x", "TradePrice": "10"}
+    (tmp_path / "2024_Q1_13.json").write_text(json.dumps({"status": "OK", "data": [record, record]}, indent=2))
+    assert read_trade_json(spark, str(tmp_path)).count() == 2
+
+
+def test_roles_read_their_own_view(spark):
+    from estatelake.operators.masking import register_secure_view
+
+    register_secure_view(spark.createDataFrame([("m***",)], "name string"), "secure_people", "viewer")
+    register_secure_view(spark.createDataFrame([("made up",)], "name string"), "secure_people", "admin")
+    assert spark.sql("SELECT name FROM secure_people_viewer").first().name == "m***"
