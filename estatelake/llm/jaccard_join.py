@@ -6,14 +6,16 @@ all others.  The join runs in three steps:
 1. Documents with equal shingle sets become one node.
 2. Two linked sets must share a shingle among the first fifth of each, in any
    order that all documents use.  Every such shingle with at least two nodes is a
-   region.  Frequent shingles come last in that order, so that a common passage
-   gathers no documents by itself.  Regions with the same members are kept once.
-3. Small regions compare their members.  Large ones elect pivots and compare every
-   member with each pivot.  A member linked to a pivot shares its component; by the
-   triangle inequality only members at most the link distance farther from that
-   pivot can link to it.  Members without such a neighbour leave, the pivots leave,
-   and the rest is joined again in the same way.  What two such rounds leave is compared
-member by member, but only between components that no link joins yet.
+   region.  Shingles that only one document has come first in that order and frequent
+   ones last, so that a common passage gathers no documents by itself.  Regions with
+   the same members are kept once.
+3. Small regions compare their members.  Large ones elect pivots, members with the
+   fewest shingles of their own, and compare every member with each pivot.  A member
+   linked to a pivot shares its component; by the triangle inequality only members at
+   most the link distance farther from that pivot can link to it.  Members without such
+   a neighbour leave, the pivots leave, and the rest is joined again in the same way.
+   What two such rounds leave is compared member by member, but only between components
+   that no link joins yet.
 
 Before two sets meet, their profiles do: how many shingles fall into each of 256
 classes.  Profiles differ by at most as much as the sets, so a pair whose profiles
@@ -32,7 +34,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estatelake.llm.filters import bit_table, may_hold, rows_that_may_match
+from estatelake.llm.filters import rows_that_may_match
 from estatelake.llm.graph import connected_components
 from estatelake.llm.words import Words, text_slices
 from estatelake.session import ensure_checkpoint_dir
@@ -41,90 +43,104 @@ from estatelake.tables import load
 SMALL_REGION = 12
 PIVOTS = 8
 PIVOT_ROUNDS = 2
-FREQUENT_SHINGLES = 1 << 18
+PLACE_BITS = 25
 PROFILE = 256
-_COUNTED_TEXT = 64
+_COUNTED_BYTES = 1 << 23
 
 
 def _distinct(hashes: np.ndarray, first: np.ndarray) -> list[np.ndarray]:
     return [np.unique(hashes[a:b]) for a, b in zip(first[:-1], first[1:])]
 
 
-def _frequent_shingles(docs: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The shingles in most documents and the bit length of their counts, sorted by shingle.
+def _shingle_levels(docs: DataFrame, size: int) -> np.ndarray:
+    """For each value of a shingle's first PLACE_BITS bits, the bit length of how many documents have it; 0 for one.
 
-    They only decide the order of shingles, so a bounded number is enough for
-    whole results.
+    Shingles with equal first bits take the highest level.  That can only change the
+    order of shingles, so the table's bounded size costs no results.
     """
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def counted(sets: list[np.ndarray]) -> pa.RecordBatch:
-            values, n = np.unique(np.concatenate(sets), return_counts=True)
-            often = n >= 2
-            return pa.record_batch({"shingle": values[often].view(np.int64), "n": n[often]})
+    spark = docs.sparkSession
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranges = min(PLACE_BITS, max(8, tasks.bit_length()))
+
+    def packed(sets: list[np.ndarray]) -> pa.RecordBatch:
+        values, n = np.unique(np.concatenate(sets) >> np.uint64(32 - ranges), return_counts=True)
+        part = (values >> np.uint64(32)).astype(np.int64)
+        heads = np.flatnonzero(np.diff(part, prepend=-1))
+        ends = np.append(heads, len(values)).astype(np.int32)
+        blobs = lambda x: pa.Array.from_buffers(pa.binary(), len(heads), [
+            None, pa.py_buffer(ends * np.int32(x.itemsize)), pa.py_buffer(x)])
+        return pa.record_batch({"part": part[heads], "shingles": blobs(values.astype(np.uint32)),
+                                "n": blobs(np.minimum(n, 65535).astype(np.uint16))})
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sets: list[np.ndarray] = []
-        for i, (_, raw, begins) in enumerate(text_slices(batches), 1):
+        held = 0
+        for _, raw, begins in text_slices(batches):
             sets += _distinct(*Words(raw, begins).shingles(size, lower=True))
-            if i % _COUNTED_TEXT == 0:
-                yield counted(sets)
-                sets = []
+            held += len(raw)
+            if held >= _COUNTED_BYTES:
+                yield packed(sets)
+                sets, held = [], 0
         if sets:
-            yield counted(sets)
+            yield packed(sets)
 
-    rows = (docs.select("text").mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-            .orderBy(F.desc("n"), "shingle").limit(FREQUENT_SHINGLES).toArrow())
-    values = rows["shingle"].to_numpy().view(np.uint64)
-    order = np.argsort(values)
-    return values[order], np.frexp(rows["n"].to_numpy().astype(np.float64))[1][order].astype(np.uint64)
+    def levels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        values, counts = [], []
+        for batch in batches:
+            for part, shingles, n in zip(*(batch.column(k).to_pylist() for k in ("part", "shingles", "n"))):
+                values.append(np.frombuffer(shingles, np.uint32).astype(np.uint64) | np.uint64(part << 32))
+                counts.append(np.frombuffer(n, np.uint16))
+        if not values:
+            return
+        values, counts = np.concatenate(values), np.concatenate(counts)
+        order = np.argsort(values)
+        values, counts = values[order], counts[order].astype(np.int64)
+        heads = np.flatnonzero(np.append(True, values[1:] != values[:-1]))
+        counts, values = np.add.reduceat(counts, heads), values[heads]
+        places = (values[counts > 1] >> np.uint64(32 + ranges - PLACE_BITS)).astype(np.uint32)
+        if len(places):
+            heads = np.flatnonzero(np.append(True, places[1:] != places[:-1]))
+            level = np.maximum.reduceat(np.frexp(counts[counts > 1].astype(np.float64))[1], heads)
+            yield pa.record_batch({"places": [places[heads].tobytes()], "levels": [level.astype(np.uint8).tobytes()]})
+
+    found = (docs.select("text").mapInArrow(count, "part long, shingles binary, n binary").repartition(tasks, "part")
+             .mapInArrow(levels, "places binary, levels binary").toArrow())
+    table = np.zeros(1 << PLACE_BITS, dtype=np.uint8)
+    for places, level in zip(found["places"], found["levels"]):
+        table[np.frombuffer(places.as_buffer(), np.uint32)] = np.frombuffer(level.as_buffer(), np.uint8)
+    return table
 
 
 def _signatures(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """(doc_id, node, n_shingles, profile, keys): the set's fingerprint, size, profile and first shingles."""
-    known = docs.sparkSession.sparkContext.broadcast(_frequent_shingles(docs, size))
+    """(doc_id, node, n_shingles, common, profile, keys): the set's fingerprint, size, share of shingles
+    that other documents have, profile, and those of its first shingles that others have."""
+    known = docs.sparkSession.sparkContext.broadcast(_shingle_levels(docs, size))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent, weight = known.value
         for rows, raw, begins in text_slices(batches):
-            nodes, counts, keys, profiles = [], [], [], []
+            nodes, counts, common, keys, profiles = [], [], [], [], []
             for shingles in _distinct(*Words(raw, begins).shingles(size, lower=True)):
                 n = len(shingles)
-                order = shingles >> np.uint64(6)
-                if len(frequent) and n:
-                    at = np.minimum(np.searchsorted(frequent, shingles), len(frequent) - 1)
-                    order |= np.where(frequent[at] == shingles, weight[at], np.uint64(0)) << np.uint64(58)
+                level = known.value[shingles >> np.uint64(64 - PLACE_BITS)]
+                order = (shingles >> np.uint64(6)) | (level.astype(np.uint64) << np.uint64(58))
                 prefix = n - -(-percent * n // 100) + 1 if n else 0
-                keep = np.argpartition(order, prefix - 1)[:prefix] if prefix < n else slice(None)
+                first = np.argpartition(order, prefix - 1)[:prefix] if prefix < n else np.arange(n)
                 nodes.append(int((shingles * (shingles >> np.uint64(32) | np.uint64(1))).sum().view(np.int64)) if n else None)
                 counts.append(n)
+                common.append(np.count_nonzero(level) / max(n, 1))
                 profiles.append(np.minimum(np.bincount(shingles.view(np.int64) & (PROFILE - 1), minlength=PROFILE), 32767))
-                keys.append(shingles[keep].view(np.int64))
+                keys.append(shingles[first[level[first] > 0]].view(np.int64))
             ends = np.concatenate([[0], np.cumsum([len(k) for k in keys])]).astype(np.int32)
             yield pa.record_batch({
                 "doc_id": rows.column("doc_id"), "node": pa.array(nodes, pa.int64()), "n_shingles": pa.array(counts, pa.int64()),
+                "common": pa.array(common, pa.float64()),
                 "profile": pa.ListArray.from_arrays(pa.array(np.arange(len(counts) + 1, dtype=np.int32) * PROFILE),
                                                     pa.array(np.concatenate(profiles).astype(np.int16))),
                 "keys": pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(keys))),
             })
 
-    return docs.select("doc_id", "text").mapInArrow(sign, "doc_id long, node long, n_shingles long, profile array<short>, keys array<long>")
-
-
-def _shared_keys(signed: DataFrame) -> DataFrame:
-    """(node, region) for each first shingle that several documents have."""
-    shared = (signed.select(F.explode("keys").alias("region")).groupBy("region").agg(F.count("*").alias("n"))
-              .where("n > 1").select("region").checkpoint())
-    table = bit_table(shared)
-
-    def prune(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = batch.column("keys")
-            values = keys.flatten().to_numpy(zero_copy_only=False)
-            node = np.repeat(np.arange(len(keys)), np.diff(keys.offsets.to_numpy()))
-            keep = may_hold(table.value, values)
-            yield pa.record_batch({"node": batch.column("node").take(pa.array(node[keep])), "region": values[keep]})
-
-    found = signed.where("node is not null").select("node", "keys").mapInArrow(prune, "node long, region long")
-    return found.distinct().join(shared, "region")
+    return docs.select("doc_id", "text").mapInArrow(
+        sign, "doc_id long, node long, n_shingles long, common double, profile array<short>, keys array<long>")
 
 
 def _shingle_sets(docs: DataFrame, size: int) -> DataFrame:
@@ -173,7 +189,7 @@ def _pairs_within(regions: DataFrame, percent: int) -> DataFrame:
 
 
 def _near_links(regions: DataFrame, compare: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
-    """Links (a, b) found in regions (region, id, n), which hold the ids and set sizes of their members."""
+    """Links (a, b) found in regions (region, id, n, common), which hold their members' ids, set sizes and shares of common shingles."""
     links = []
     for turn in range(PIVOT_ROUNDS + 1):
         sizes = regions.groupBy("region").agg(F.count("*").alias("members"))
@@ -185,7 +201,7 @@ def _near_links(regions: DataFrame, compare: Callable[[DataFrame], DataFrame], p
         small = regions.where(F.lit(last) | (F.col("members") <= SMALL_REGION))
         regions = regions.where(~F.lit(last) & (F.col("members") > SMALL_REGION)).drop("members")
         pivots = (regions.groupBy("region", F.pmod(F.xxhash64("id"), F.lit(PIVOTS)).alias("turn"))
-                  .agg(F.min("id").alias("id")).select("region", "id"))
+                  .agg(F.min(F.struct(-F.col("common"), "id")).alias("best")).select("region", "best.id"))
         against = (regions.join(pivots, ["region", "id"], "left_anti")
                    .join(pivots.withColumnRenamed("id", "pivot"), "region")
                    .withColumns({"a": F.least("id", "pivot"), "b": F.greatest("id", "pivot")}))
@@ -195,11 +211,11 @@ def _near_links(regions: DataFrame, compare: Callable[[DataFrame], DataFrame], p
         links.append(compared.where("linked").select("a", "b"))
         if regions.isEmpty():
             break
-        seen = against.join(compared, ["a", "b"]).select("region", "id", "n", "pivot", "far", "linked")
+        seen = against.join(compared, ["a", "b"]).select("region", "id", "n", "common", "pivot", "far", "linked")
         edge = seen.where("not linked").groupBy("region", "pivot").agg(F.min("far").alias("edge"))
         reach = (100 - percent) / 100 + 1e-9
         inner = F.col("linked") & (F.col("edge").isNull() | (F.col("edge") > F.col("far") + reach))
-        regions = (seen.join(edge, ["region", "pivot"], "left").groupBy("region", "id", "n")
+        regions = (seen.join(edge, ["region", "pivot"], "left").groupBy("region", "id", "n", "common")
                    .agg(F.bool_or(inner).alias("done")).where("not done").drop("done"))
     return reduce(DataFrame.union, links)
 
@@ -217,13 +233,14 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     ensure_checkpoint_dir(docs.sparkSession)
     docs = docs.select("doc_id", "text")
     signed = _signatures(docs, size, percent).checkpoint()
-    nodes = (signed.where("node is not null").groupBy("node", "n_shingles").agg(F.min("doc_id").alias("id")).checkpoint())
-    members = _shared_keys(signed).checkpoint()
+    nodes = (signed.where("node is not null").groupBy("node", "n_shingles")
+             .agg(F.min("doc_id").alias("id"), F.max("common").alias("common")).checkpoint())
+    members = signed.where("node is not null").select("node", F.explode("keys").alias("region")).distinct().checkpoint()
     alike = (members.groupBy("region").agg(F.count("*").alias("m"), F.bit_xor(F.xxhash64("node")).alias("x"),
                                            F.bit_xor(F.xxhash64("node", F.lit(1))).alias("y"))
              .where("m > 1").groupBy("m", "x", "y").agg(F.min("region").alias("region")).select("region"))
     regions = (members.join(alike, "region").join(nodes, "node")
-               .select("region", "id", F.col("n_shingles").alias("n")).checkpoint())
+               .select("region", "id", F.col("n_shingles").alias("n"), "common").checkpoint())
     texts = docs.withColumnRenamed("doc_id", "id")
     profiles = (signed.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), "profile")
                 .join(regions.select("id").distinct(), "id").checkpoint())
