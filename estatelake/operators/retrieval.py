@@ -31,28 +31,34 @@ def _blocks(v: DataFrame, block_size: int) -> DataFrame:
     nb = F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(block_size))).cast("int")
     vb = v.join(sizes.select("grp", "dim", nb.alias("_nb")), ["grp", "dim"]).withColumn(
         "blk", F.pmod(F.xxhash64("vid"), F.col("_nb")).cast("int"))
-    return vb.groupBy("grp", "dim", "blk").agg(F.collect_list(F.struct("vid", "vec")).alias("items"))
+    return vb.groupBy("grp", "dim", "blk", "_nb").agg(F.collect_list(F.struct("vid", "vec")).alias("items"))
+
+
+def _cosines(q: list, c: list) -> np.ndarray:
+    """Cosine similarities, summed in the order of the dimensions so that equal vectors score equally."""
+    def unit(rows: list) -> np.ndarray:
+        by_dim = np.array([r["vec"] for r in rows], dtype=np.float64).T.copy()
+        return by_dim / np.sqrt(sum(x * x for x in by_dim))
+
+    total = np.zeros((len(q), len(c)))
+    for x, y in zip(unit(q), unit(c)):
+        total += x[:, None] * y[None, :]
+    return total
 
 
 def _topk_in_block_pairs(k: int):
     def run(batches):
         for pdf in batches:
             out_q, out_c, out_s = [], [], []
-            for q_items, c_items in zip(pdf["q_items"], pdf["c_items"]):
-                qid = np.array([r["vid"] for r in q_items], dtype=np.int64)
-                cid = np.array([r["vid"] for r in c_items], dtype=np.int64)
-                Q = np.array([r["vec"] for r in q_items], dtype=np.float64)
-                C = np.array([r["vec"] for r in c_items], dtype=np.float64)
-                Q /= np.linalg.norm(Q, axis=1, keepdims=True)
-                C /= np.linalg.norm(C, axis=1, keepdims=True)
-                S = Q @ C.T
-                S[qid[:, None] == cid[None, :]] = -np.inf
-                kk = min(k, len(cid))
-                for i in range(len(qid)):
-                    order = np.lexsort((cid, -S[i]))[:kk]
-                    for j in order:
-                        if np.isfinite(S[i, j]):
-                            out_q.append(qid[i]); out_c.append(cid[j]); out_s.append(float(S[i, j]))
+            for q_items, c_items, same in zip(pdf["q_items"], pdf["c_items"], pdf["same"]):
+                a, b = (np.array([r["vid"] for r in items], dtype=np.int64) for items in (q_items, c_items))
+                S = _cosines(q_items, c_items)
+                S[a[:, None] == b[None, :]] = -np.inf
+                for qid, cid, scores in [(a, b, S)] if same else [(a, b, S), (b, a, S.T)]:
+                    for i in range(len(qid)):
+                        for j in np.lexsort((cid, -scores[i]))[:k]:
+                            if np.isfinite(scores[i, j]):
+                                out_q.append(qid[i]); out_c.append(cid[j]); out_s.append(float(scores[i, j]))
             yield pd.DataFrame({"query_id": out_q, "vec_id": out_c, "similarity": out_s})
     return run
 
@@ -61,9 +67,11 @@ def vector_search(df: DataFrame, k: int = 5, id_col: str = "vec_id", vec_col: st
                   label_col: str = "label", block_size: int = BLOCK_SIZE) -> DataFrame:
     """Top-k cosine neighbours of every vector among vectors of the same label and length."""
     blocks = _blocks(usable_vectors(df, id_col, vec_col, label_col), block_size)
-    q = blocks.select("grp", "dim", F.col("blk").alias("qb"), F.col("items").alias("q_items"))
+    # a block looks for itself and those after it, so the join key names one block, not a whole label
+    q = blocks.select("grp", "dim", F.col("blk").alias("qb"), F.col("items").alias("q_items"),
+                      F.explode(F.sequence("blk", F.col("_nb") - 1)).alias("cb"))
     c = blocks.select("grp", "dim", F.col("blk").alias("cb"), F.col("items").alias("c_items"))
-    pairs = q.join(c, ["grp", "dim"]).select("q_items", "c_items")
+    pairs = q.join(c, ["grp", "dim", "cb"]).select("q_items", "c_items", (F.col("qb") == F.col("cb")).alias("same"))
     hits = pairs.mapInPandas(_topk_in_block_pairs(k), "query_id long, vec_id long, similarity double")
     w = Window.partitionBy("query_id").orderBy(F.col("similarity").desc(), F.col("vec_id"))
     return (hits.withColumn("hit_rank", F.row_number().over(w).cast("int")).filter(F.col("hit_rank") <= k)

@@ -165,6 +165,7 @@ def within_radius(points: DataFrame, sites: DataFrame, radius_m: float,
     Exact for points within ``max_abs_lat`` degrees of the equator.
     """
     dlat, dlng = _bucket_sizes(radius_m, max_abs_lat)
+    column = lambda lng: F.floor(F.col(lng) / dlng).cast("long") if dlng < 360.0 else F.lit(0).cast("long")
     # the site side (reference data, usually far smaller) is copied into its
     # 3 x 3 neighbouring buckets; each point looks in its own bucket only
     offsets = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"))
@@ -175,14 +176,14 @@ def within_radius(points: DataFrame, sites: DataFrame, radius_m: float,
         .select("*", F.explode(offsets).alias("_o"))
         .select(*site_cols, "_slat", "_slng",
                 (F.floor(F.col("_slat") / dlat).cast("long") + F.col("_o.a")).alias("_bi"),
-                (F.floor(F.col("_slng") / dlng).cast("long") + F.col("_o.b")).alias("_bj"))
+                (column("_slng") + F.col("_o.b")).alias("_bj"))
     )
     p = (
         points.select(point_id, F.col("lat").alias("_plat"), F.col("lng").alias("_plng"))
         .filter(F.col("_plat").isNotNull() & F.col("_plng").isNotNull())
         .select(point_id, "_plat", "_plng",
                 F.floor(F.col("_plat") / dlat).cast("long").alias("_bi"),
-                F.floor(F.col("_plng") / dlng).cast("long").alias("_bj"))
+                column("_plng").alias("_bj"))
     )
     d = geo.haversine_m("_plat", "_plng", "_slat", "_slng")
     return (
@@ -192,14 +193,15 @@ def within_radius(points: DataFrame, sites: DataFrame, radius_m: float,
     )
 
 
-NEAREST_RADII_M = (2_000.0, 16_000.0, 128_000.0, 1_024_000.0, 4_096_000.0)
+# The last radius reaches every place on the sphere.
+NEAREST_RADII_M = (2_000.0, 8_000.0, 32_000.0, 128_000.0, 1_024_000.0, 4_096_000.0, 1.001 * math.pi * geo.EARTH_RADIUS_M)
 
 
 def nearest_site(points: DataFrame, sites: DataFrame, point_id: str, site_id: str,
                  radii: tuple[float, ...] = NEAREST_RADII_M,
                  max_abs_lat: float = DEFAULT_MAX_ABS_LAT) -> DataFrame:
-    """Nearest site per point (ties to the smaller site id), with no distance cap
-    inside the largest radius.  Output: point_id, site_id, distance_m.
+    """Nearest site per point (ties to the smaller site id), with no distance cap.
+    Output: point_id, site_id, distance_m.
 
     Each round's result is checkpointed to the shared checkpoint folder, so
     the unresolved set of the next round is planned against stored rows

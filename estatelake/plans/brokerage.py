@@ -1,4 +1,8 @@
-"""Silver tables, contract facts, metric-view queries and marts."""
+"""Silver tables, contract facts, metric-view queries and marts.
+
+Silver tables, marts and dashboard aggregates are written below the shared work folder;
+their jobs return readers over the stored rows.
+"""
 
 from __future__ import annotations
 
@@ -6,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatelake.operators import facts as facts_op
-from estatelake.operators import marts
+from estatelake.operators import marts, silver
 from estatelake.plans.lake import Lake
+from estatelake.sources.sinks import persist_run_table
 
 AS_OF = "2025-01-01"
 
@@ -15,18 +20,20 @@ AS_OF = "2025-01-01"
 # ---------------------------------------------------------------- silver
 
 def silver_properties(spark: SparkSession, root: str) -> DataFrame:
-    """One current, rule-passing row per property."""
-    return Lake(spark, root).properties
+    """One current, rule-passing row per property; violations per rule are stored beside it."""
+    lk = Lake(spark, root)
+    persist_run_table(silver.property_rule_metrics(lk.t.properties), "silver_properties_rule_metrics")
+    return persist_run_table(lk.properties, "silver_properties")
 
 
 def silver_customers(spark: SparkSession, root: str) -> DataFrame:
     """Trimmed customer master, one row per customer."""
-    return Lake(spark, root).customers
+    return persist_run_table(Lake(spark, root).customers, "silver_customers")
 
 
 def silver_offices(spark: SparkSession, root: str) -> DataFrame:
     """Offices in the seven prefectures, prefecture named."""
-    return Lake(spark, root).offices
+    return persist_run_table(Lake(spark, root).offices, "silver_offices")
 
 
 def silver_inquiries(spark: SparkSession, root: str) -> DataFrame:
@@ -116,39 +123,39 @@ def kpi_funnel_rates(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- marts
 
 def gd_office_monthly_sales(spark: SparkSession, root: str) -> DataFrame:
-    return marts.office_monthly_sales(Lake(spark, root).contracts)
+    return persist_run_table(marts.office_monthly_sales(Lake(spark, root).contracts), "gd_office_monthly_sales")
 
 
 def gd_property_inventory(spark: SparkSession, root: str) -> DataFrame:
-    return marts.property_inventory(Lake(spark, root).properties)
+    return persist_run_table(marts.property_inventory(Lake(spark, root).properties), "gd_property_inventory")
 
 
 def gd_market_linked_margin(spark: SparkSession, root: str) -> DataFrame:
     lk = Lake(spark, root)
-    return marts.market_linked_margin(lk.facts(with_hazard=False), lk.t.market_index)
+    return persist_run_table(marts.market_linked_margin(lk.facts(with_hazard=False), lk.t.market_index), "gd_market_linked_margin")
 
 
 def gd_property_hazard_summary(spark: SparkSession, root: str) -> DataFrame:
     lk = Lake(spark, root, as_of=AS_OF, store_properties=True)
-    return marts.property_hazard_summary(lk.properties, lk.hazards, lk.facts(), AS_OF)
+    return persist_run_table(marts.property_hazard_summary(lk.properties, lk.hazards, lk.facts(), AS_OF), "gd_property_hazard_summary")
 
 
 def gd_contract_discount_score(spark: SparkSession, root: str) -> DataFrame:
     lk = Lake(spark, root)
-    return marts.contract_discount_score(lk.facts(with_hazard=False, extra_contract_cols=("customer_id",)))
+    return persist_run_table(marts.contract_discount_score(lk.facts(with_hazard=False, extra_contract_cols=("customer_id",))), "gd_contract_discount_score")
 
 
 def gd_customer_rm_segment(spark: SparkSession, root: str) -> DataFrame:
-    return Lake(spark, root, as_of=AS_OF).rm_segments
+    return persist_run_table(Lake(spark, root, as_of=AS_OF).rm_segments, "gd_customer_rm_segment")
 
 
 def mv_dashboard_kpi(spark: SparkSession, root: str) -> DataFrame:
-    return marts.dashboard_kpi(Lake(spark, root).contracts)
+    return persist_run_table(marts.dashboard_kpi(Lake(spark, root).contracts), "mv_dashboard_kpi")
 
 
 def mv_hazard_discount(spark: SparkSession, root: str) -> DataFrame:
-    return marts.hazard_discount(Lake(spark, root, store_properties=True).facts())
+    return persist_run_table(marts.hazard_discount(Lake(spark, root, store_properties=True).facts()), "mv_hazard_discount")
 
 
 def mv_sales_funnel(spark: SparkSession, root: str) -> DataFrame:
-    return marts.sales_funnel(Lake(spark, root).inquiries)
+    return persist_run_table(marts.sales_funnel(Lake(spark, root).inquiries), "mv_sales_funnel")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from estatelake.functions import geo
 from estatelake.operators import enrich, spatial
 from estatelake.plans.lake import Lake
+from estatelake.sources.sinks import persist_run_table
 
 
 def geo_reproject(spark: SparkSession, root: str) -> DataFrame:
@@ -78,7 +79,8 @@ def geo_representative_point(spark: SparkSession, root: str) -> DataFrame:
 
 
 def property_geo_enriched(spark: SparkSession, root: str) -> DataFrame:
-    return Lake(spark, root, store_properties=True).geo_enriched
+    """Properties with every map attribute, written as a table."""
+    return persist_run_table(Lake(spark, root, store_properties=True).geo_enriched, "property_geo_enriched")
 
 
 def property_office_distance(spark: SparkSession, root: str) -> DataFrame:

@@ -157,3 +157,10 @@ def test_one_row_per_property_whatever_the_overlaps(spark):
     out = {r.property_id: r for r in enrich.polygon_attributes(props, f).collect()}
     assert len(out) == 2 and out[1].flood_depth_class == 4 and out[1].n_flood_polygons == 5
     assert out[2].flood_depth_class is None and out[2].n_flood_polygons == 0
+
+
+def test_nearest_site_has_no_distance_cap(spark):
+    p = spark.createDataFrame([(1, 35.0, 139.0), (2, -35.0, -40.0)], "property_id long, lat double, lng double")
+    s = spark.createDataFrame([(7, 35.0, 139.001)], "site_id long, lat double, lng double")
+    got = {r.property_id: (r.site_id, r.distance_m) for r in spatial.nearest_site(p, s, "property_id", "site_id").collect()}
+    assert got[1][0] == got[2][0] == 7 and got[2][1] > 15_000_000

@@ -85,3 +85,12 @@ def test_vector_search_equals_numpy(spark):
         best = sorted(cands, key=lambda t: (-t[1], t[0]))[:4]
         assert [got[(q, k + 1)][0] for k in range(4)] == [b[0] for b in best]
     assert not any(q in (900, 901, 902) for q, _ in got)
+
+
+def test_copied_vectors_rank_by_id(spark):
+    rng = np.random.default_rng(3)
+    base = rng.normal(size=(40, 16)).tolist()
+    df = spark.createDataFrame([(i, base[i % 40], "a") for i in range(200)], "vec_id long, embedding array<double>, label string")
+    ranked = {(r.query_id, r.hit_rank): r.vec_id for r in retrieval.vector_search(df, 4, block_size=32).collect()}
+    for query in range(200):
+        assert [ranked[query, rank] for rank in range(1, 5)] == [i for i in range(query % 40, 200, 40) if i != query]
