@@ -41,7 +41,7 @@ from estatelake.session import ensure_checkpoint_dir
 from estatelake.tables import load
 
 SMALL_REGION = 12
-PIVOTS = 2
+PIVOTS = 8
 PIVOT_ROUNDS = 2
 PLACE_BITS = 25
 PROFILE = 256
