@@ -1,7 +1,7 @@
 """Near-duplicate documents: an exact Jaccard join over sets of word shingles.
 
-One minus the Jaccard similarity is a metric, so distances to a few pivots bound
-all others.  The join runs in three steps:
+One minus the Jaccard similarity is a metric, so the distance to a pivot bounds
+others.  The join runs in four steps:
 
 1. Documents with equal shingle sets become one node.
 2. Two linked sets must share a shingle among the first fifth of each, in any
@@ -9,25 +9,22 @@ all others.  The join runs in three steps:
    region.  Shingles that only one document has come first in that order and frequent
    ones last, so that a common passage gathers no documents by itself.  Regions with
    the same members are kept once.
-3. Small regions compare their members.  Large ones elect pivots, members with the
-   fewest shingles of their own, and compare every member with each pivot.  A member
-   linked to a pivot shares its component; by the triangle inequality only members at
-   most the link distance farther from that pivot can link to it.  Members without such
-   a neighbour leave, the pivots leave, and the rest is joined again in the same way.
-   What two such rounds leave is compared member by member, but only between components
-   that no link joins yet.
-
-Before two sets meet, their profiles do: how many shingles fall into each of 256
-classes.  Profiles differ by at most as much as the sets, so a pair whose profiles
-differ too much has no link, and its whole sets stay where they are.
-
-No link is lost, and a group of n copies costs about n comparisons instead of n².
+3. Each region elects a pivot, the member with the fewest shingles of its own, and
+   compares every member with it.  Members linked to it share its component.  By the
+   triangle inequality one of them can link to a member outside only if it lies at most
+   the link distance nearer to the pivot; the others leave, as does the pivot.
+4. What is left is compared in blocks, but only between components that no link joins
+   yet.  A block holds bit sketches instead of sets: two sketches differ in at most as
+   many bits as the sets in shingles, so most pairs go without a look at their sets and
+   only the others become rows.  Those are then compared exactly.
+
+No link between components is lost, and a group of n alike documents costs about n
+exact comparisons instead of n².
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from functools import reduce
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -40,11 +37,10 @@ from estatelake.llm.words import Words, text_slices
 from estatelake.session import ensure_checkpoint_dir
 from estatelake.tables import load
 
-SMALL_REGION = 12
-PIVOTS = 8
-PIVOT_ROUNDS = 2
 PLACE_BITS = 25
-PROFILE = 256
+SKETCH_BITS = 2048
+BLOCK = 1024
+_PAIRS_AT_ONCE = 1 << 16
 _COUNTED_BYTES = 1 << 23
 
 
@@ -112,13 +108,13 @@ def _shingle_levels(docs: DataFrame, size: int) -> np.ndarray:
 
 
 def _signatures(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """(doc_id, node, n_shingles, common, profile, keys): the set's fingerprint, size, share of shingles
-    that other documents have, profile, and those of its first shingles that others have."""
+    """(doc_id, node, n_shingles, common, keys): the set's fingerprint, size, share of shingles
+    that other documents have, and those of its first shingles that others have."""
     known = docs.sparkSession.sparkContext.broadcast(_shingle_levels(docs, size))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, raw, begins in text_slices(batches):
-            nodes, counts, common, keys, profiles = [], [], [], [], []
+            nodes, counts, common, keys = [], [], [], []
             for shingles in _distinct(*Words(raw, begins).shingles(size, lower=True)):
                 n = len(shingles)
                 level = known.value[shingles >> np.uint64(64 - PLACE_BITS)]
@@ -128,96 +124,104 @@ def _signatures(docs: DataFrame, size: int, percent: int) -> DataFrame:
                 nodes.append(int((shingles * (shingles >> np.uint64(32) | np.uint64(1))).sum().view(np.int64)) if n else None)
                 counts.append(n)
                 common.append(np.count_nonzero(level) / max(n, 1))
-                profiles.append(np.minimum(np.bincount(shingles.view(np.int64) & (PROFILE - 1), minlength=PROFILE), 32767))
                 keys.append(shingles[first[level[first] > 0]].view(np.int64))
             ends = np.concatenate([[0], np.cumsum([len(k) for k in keys])]).astype(np.int32)
             yield pa.record_batch({
                 "doc_id": rows.column("doc_id"), "node": pa.array(nodes, pa.int64()), "n_shingles": pa.array(counts, pa.int64()),
                 "common": pa.array(common, pa.float64()),
-                "profile": pa.ListArray.from_arrays(pa.array(np.arange(len(counts) + 1, dtype=np.int32) * PROFILE),
-                                                    pa.array(np.concatenate(profiles).astype(np.int16))),
                 "keys": pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(keys))),
             })
 
     return docs.select("doc_id", "text").mapInArrow(
-        sign, "doc_id long, node long, n_shingles long, common double, profile array<short>, keys array<long>")
+        sign, "doc_id long, node long, n_shingles long, common double, keys array<long>")
 
 
 def _shingle_sets(docs: DataFrame, size: int) -> DataFrame:
+    """(id, shingles, sketch): bit i of the sketch is set when an odd number of shingles fall on i."""
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, raw, begins in text_slices(batches):
             each = _distinct(*Words(raw, begins).shingles(size, lower=True))
             ends = np.concatenate([[0], np.cumsum([len(s) for s in each])]).astype(np.int32)
-            yield pa.record_batch({"id": rows.column("id"), "shingles": pa.ListArray.from_arrays(
-                pa.array(ends), pa.array(np.concatenate(each).view(np.int64)))})
-
-    return docs.select("id", "text").mapInArrow(sets, "id long, shingles array<long>")
-
-
-def _compared(pairs: DataFrame, docs: DataFrame, profiles: DataFrame, size: int, percent: int) -> DataFrame:
-    """(a, b, far, linked) of pairs; where ``linked`` is false, ``far`` may be less than their distance."""
-    for side, profile in (("a", "p"), ("b", "q")):
-        pairs = pairs.join(profiles.select(F.col("id").alias(side), F.col("profile").alias(profile),
-                                           F.col("n").alias(f"n{side}")), side)
-    total = F.col("na") + F.col("nb")
-    differ = F.aggregate(F.zip_with("p", "q", lambda x, y: F.abs(x.cast("int") - y)), F.lit(0), lambda s, x: s + x)
-    pairs = pairs.select("a", "b", differ.alias("differ"), total.alias("total")).checkpoint()
-    near = pairs.where(F.col("differ") * (100 + percent) <= (100 - percent) * F.col("total"))
-    ids = near.select(F.explode(F.array("a", "b")).alias("id")).distinct().checkpoint()
-    texts = rows_that_may_match(docs, "id", ids).join(ids, "id")
-    sets = _shingle_sets(texts, size).checkpoint()
+            odd = [np.bincount(s.view(np.int64) & (SKETCH_BITS - 1), minlength=SKETCH_BITS) & 1 for s in each]
+            yield pa.record_batch({
+                "id": rows.column("id"),
+                "shingles": pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(each).view(np.int64))),
+                "sketch": pa.array([np.packbits(bits.astype(bool)).tobytes() for bits in odd], pa.binary()),
+            })
+
+    return docs.select("id", "text").mapInArrow(sets, "id long, shingles array<long>, sketch binary")
+
+
+def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """(a, b, far, linked): the distance of each pair's sets and whether they link."""
     both = F.size(F.array_intersect("x", "y"))
-    exact = (near.select("a", "b").join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
-             .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b")
-             .select("a", "b", both.alias("both"), (F.size("x") + F.size("y") - both).alias("either")))
-    exact = exact.select("a", "b", (1 - F.col("both") / F.col("either")).alias("far"),
-                         (F.col("both") * 100 >= F.col("either") * percent).alias("linked"))
-    bound = 2 * F.col("differ") / (F.col("total") + F.col("differ"))
-    return (pairs.join(exact, ["a", "b"], "left")
-            .select("a", "b", F.coalesce("far", bound).alias("far"), F.coalesce("linked", F.lit(False)).alias("linked"))
-            .checkpoint())
-
-
-def _pairs_within(regions: DataFrame, percent: int) -> DataFrame:
-    """Pairs inside each region whose sizes allow a link and whose components, if known, differ."""
-    if "component" not in regions.columns:
-        regions = regions.withColumn("component", F.col("id"))
-    a = regions.select("region", F.col("id").alias("a"), F.col("n").alias("m"), F.col("component").alias("c"))
-    b = regions.withColumnRenamed("id", "b")
-    fits = (F.col("c") != F.col("component")) & (F.least("m", "n") * 100 >= F.greatest("m", "n") * percent)
-    return a.join(b, "region").where((F.col("a") < F.col("b")) & fits).select("a", "b").distinct()
-
-
-def _near_links(regions: DataFrame, compare: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
-    """Links (a, b) found in regions (region, id, n, common), which hold their members' ids, set sizes and shares of common shingles."""
-    links = []
-    for turn in range(PIVOT_ROUNDS + 1):
-        sizes = regions.groupBy("region").agg(F.count("*").alias("members"))
-        regions = regions.join(sizes, "region").checkpoint()
-        last = turn == PIVOT_ROUNDS
-        if last:
-            known = connected_components(reduce(DataFrame.union, links))
-            regions = regions.join(known, "id", "left").withColumn("component", F.coalesce("component", "id"))
-        small = regions.where(F.lit(last) | (F.col("members") <= SMALL_REGION))
-        regions = regions.where(~F.lit(last) & (F.col("members") > SMALL_REGION)).drop("members")
-        pivots = (regions.groupBy("region", F.pmod(F.xxhash64("id"), F.lit(PIVOTS)).alias("turn"))
-                  .agg(F.min(F.struct(-F.col("common"), "id")).alias("best")).select("region", "best.id"))
-        against = (regions.join(pivots, ["region", "id"], "left_anti")
-                   .join(pivots.withColumnRenamed("id", "pivot"), "region")
-                   .withColumns({"a": F.least("id", "pivot"), "b": F.greatest("id", "pivot")}))
-        among = _pairs_within(pivots.join(regions, ["region", "id"]), percent)
-        pairs = _pairs_within(small.drop("members"), percent).union(among).union(against.select("a", "b"))
-        compared = compare(pairs.distinct())
-        links.append(compared.where("linked").select("a", "b"))
-        if regions.isEmpty():
-            break
-        seen = against.join(compared, ["a", "b"]).select("region", "id", "n", "common", "pivot", "far", "linked")
-        edge = seen.where("not linked").groupBy("region", "pivot").agg(F.min("far").alias("edge"))
-        reach = (100 - percent) / 100 + 1e-9
-        inner = F.col("linked") & (F.col("edge").isNull() | (F.col("edge") > F.col("far") + reach))
-        regions = (seen.join(edge, ["region", "pivot"], "left").groupBy("region", "id", "n", "common")
-                   .agg(F.bool_or(inner).alias("done")).where("not done").drop("done"))
-    return reduce(DataFrame.union, links)
+    counted = (pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
+               .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b")
+               .select("a", "b", both.alias("both"), (F.size("x") + F.size("y")).alias("total")))
+    either = F.col("total") - F.col("both")
+    return counted.select("a", "b", (1 - F.col("both") / either).alias("far"),
+                          (F.col("both") * 100 >= either * percent).alias("linked")).checkpoint()
+
+
+def _block_pairs(blocks: DataFrame, percent: int) -> DataFrame:
+    """(a, b) of members of the blocks ``left`` and ``right`` that may link and whose components differ."""
+    def members(column: pa.ListArray) -> tuple[np.ndarray, ...]:
+        flat = column.flatten()
+        sketches = np.frombuffer(b"".join(flat.field("sketch").to_pylist()), np.uint64).reshape(len(flat), -1)
+        numbers = (flat.field(k).to_numpy(zero_copy_only=False) for k in ("id", "n", "component"))
+        return np.append(0, np.cumsum(column.value_lengths().to_numpy())), sketches, *numbers
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ends_a, sketch_a, id_a, n_a, part_a = members(batch.column("left"))
+            ends_b, sketch_b, id_b, n_b, part_b = members(batch.column("right"))
+            found = [np.zeros((0, 2), dtype=np.int64)]
+            for row in range(batch.num_rows):
+                right = slice(ends_b[row], ends_b[row + 1])
+                step = max(1, _PAIRS_AT_ONCE // max(1, right.stop - right.start))
+                for at in range(ends_a[row], ends_a[row + 1], step):
+                    left = slice(at, min(at + step, ends_a[row + 1]))
+                    differ = np.bitwise_count(sketch_a[left, None] ^ sketch_b[None, right]).sum(axis=2, dtype=np.int64)
+                    n, m = n_a[left, None], n_b[None, right]
+                    near = differ * (100 + percent) <= (100 - percent) * (n + m)
+                    near &= np.minimum(n, m) * 100 >= np.maximum(n, m) * percent
+                    i, j = np.nonzero(near & (part_a[left, None] != part_b[None, right]))
+                    found.append(np.sort(np.stack([id_a[left][i], id_b[right][j]], axis=1), axis=1))
+            pairs = np.unique(np.concatenate(found), axis=0)
+            yield pa.record_batch({"a": pairs[:, 0], "b": pairs[:, 1]})
+
+    return blocks.select("left", "right").mapInArrow(compare, "a long, b long").distinct()
+
+
+def _near_links(regions: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that join all near duplicates of regions (region, id, n, common), given their members' ``sets``."""
+    pivots = regions.groupBy("region").agg(F.min(F.struct(-F.col("common"), "id", "n")).alias("pivot"))
+    against = (regions.join(pivots, "region").where("id <> pivot.id")
+               .select("region", "id", "n", F.least("id", "pivot.id").alias("a"), F.greatest("id", "pivot.id").alias("b"),
+                       (F.least("n", "pivot.n") / F.greatest("n", "pivot.n")).alias("alike")).checkpoint())
+    compared = _compared(against.where(F.col("alike") * 100 >= percent - 1e-6).select("a", "b").distinct(), sets, percent)
+    links = compared.where("linked").select("a", "b")
+
+    seen = (against.join(compared, ["a", "b"], "left")
+            .select("region", "id", "n", F.coalesce("far", 1 - F.col("alike")).alias("far"),
+                    F.coalesce("linked", F.lit(False)).alias("linked")))
+    edges = seen.where("not linked").groupBy("region").agg(F.min("far").alias("edge"))
+    reach = (100 - percent) / 100 + 1e-9
+    left = seen.join(edges, "region").where(~F.col("linked") | (F.col("far") + reach >= F.col("edge")))
+    left = (left.join(connected_components(links), "id", "left")
+            .select("region", "id", "n", F.coalesce("component", "id").alias("component")).checkpoint())
+
+    parts = left.groupBy("region", "component").agg(F.count("*").alias("m"))
+    parts = (parts.groupBy("region").agg(F.sum("m").alias("members"), F.count("*").alias("parts"), F.max_by("component", "m").alias("main"))
+             .where("parts > 1"))
+    block = F.pmod(F.xxhash64("id"), F.ceil(F.col("members") / BLOCK))
+    blocks = (left.join(parts, "region").join(sets.select("id", "sketch"), "id")
+              .groupBy("region", (F.col("component") == F.col("main")).alias("in_main"), block.alias("block"))
+              .agg(F.collect_list(F.struct("id", "n", "component", "sketch")).alias("held")).checkpoint())
+    others = blocks.where("not in_main").select("region", F.col("block").alias("other"), F.col("held").alias("left"))
+    blocks = (others.join(blocks.withColumnRenamed("held", "right"), "region")
+              .where("in_main or other <= block"))
+    return links.union(_compared(_block_pairs(blocks, percent), sets, percent).where("linked").select("a", "b"))
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -241,10 +245,9 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
              .where("m > 1").groupBy("m", "x", "y").agg(F.min("region").alias("region")).select("region"))
     regions = (members.join(alike, "region").join(nodes, "node")
                .select("region", "id", F.col("n_shingles").alias("n"), "common").checkpoint())
-    texts = docs.withColumnRenamed("doc_id", "id")
-    profiles = (signed.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), "profile")
-                .join(regions.select("id").distinct(), "id").checkpoint())
-    links = _near_links(regions, lambda pairs: _compared(pairs, texts, profiles, size, percent), percent)
+    ids = regions.select("id").distinct().checkpoint()
+    texts = rows_that_may_match(docs.withColumnRenamed("doc_id", "id"), "id", ids).join(ids, "id")
+    links = _near_links(regions, _shingle_sets(texts, size).checkpoint(), percent)
     components = connected_components(links)
     named = nodes.join(components, "id", "left").select("node", F.coalesce("component", "id").alias("component_id"))
     return (signed.select("doc_id", "node", "n_shingles").join(named, "node", "left")

@@ -58,7 +58,7 @@ def test_words_hash_alike_wherever_they_stand():
 
 
 def test_near_duplicate_groups_equal_brute_force(docs, texts, monkeypatch):
-    monkeypatch.setattr(jaccard_join, "SMALL_REGION", 3)
+    monkeypatch.setattr(jaccard_join, "BLOCK", 4)
     sets = {}
     for i, t in texts.items():
         w = WORD.findall((t or "").lower())
