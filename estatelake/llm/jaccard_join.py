@@ -194,7 +194,10 @@ def _block_pairs(blocks: DataFrame, percent: int) -> DataFrame:
 
 
 def _near_links(regions: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) that join all near duplicates of regions (region, id, n, common), given their members' ``sets``."""
+    """Pairs (a, b) whose connected components are those of the near duplicates in regions.
+
+    ``regions`` are rows (region, id, n, common); ``sets`` holds their members' shingles.
+    """
     pivots = regions.groupBy("region").agg(F.min(F.struct(-F.col("common"), "id", "n")).alias("pivot"))
     against = (regions.join(pivots, "region").where("id <> pivot.id")
                .select("region", "id", "n", F.least("id", "pivot.id").alias("a"), F.greatest("id", "pivot.id").alias("b"),
@@ -208,7 +211,8 @@ def _near_links(regions: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     edges = seen.where("not linked").groupBy("region").agg(F.min("far").alias("edge"))
     reach = (100 - percent) / 100 + 1e-9
     left = seen.join(edges, "region").where(~F.col("linked") | (F.col("far") + reach >= F.col("edge")))
-    left = (left.join(connected_components(links), "id", "left")
+    known = connected_components(links)
+    left = (left.join(known, "id", "left")
             .select("region", "id", "n", F.coalesce("component", "id").alias("component")).checkpoint())
 
     parts = left.groupBy("region", "component").agg(F.count("*").alias("m"))
@@ -221,7 +225,7 @@ def _near_links(regions: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     others = blocks.where("not in_main").select("region", F.col("block").alias("other"), F.col("held").alias("left"))
     blocks = (others.join(blocks.withColumnRenamed("held", "right"), "region")
               .where("in_main or other <= block"))
-    return links.union(_compared(_block_pairs(blocks, percent), sets, percent).where("linked").select("a", "b"))
+    return known.union(_compared(_block_pairs(blocks, percent), sets, percent).where("linked").select("a", "b"))
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -247,8 +251,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
                .select("region", "id", F.col("n_shingles").alias("n"), "common").checkpoint())
     ids = regions.select("id").distinct().checkpoint()
     texts = rows_that_may_match(docs.withColumnRenamed("doc_id", "id"), "id", ids).join(ids, "id")
-    links = _near_links(regions, _shingle_sets(texts, size).checkpoint(), percent)
-    components = connected_components(links)
+    joined = _near_links(regions, _shingle_sets(texts, size).checkpoint(), percent)
+    components = connected_components(joined, "id", "component")
     named = nodes.join(components, "id", "left").select("node", F.coalesce("component", "id").alias("component_id"))
     return (signed.select("doc_id", "node", "n_shingles").join(named, "node", "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
