@@ -26,6 +26,7 @@ from estatelake.llm.words import Words, mix, text_slices
 
 _PLACE_BITS = np.uint64(28)
 _BASE = 0x9E3779B97F4A7C15
+_ANCHORS_AT_ONCE = 1 << 21
 
 
 def _powers(base: int, n: int) -> np.ndarray:
@@ -93,20 +94,51 @@ class Windows:
                 "stop": stop, "at": at[heads], "begin": first[text[start]]}
 
 
-def shared_families(docs: DataFrame, windows: Windows) -> DataFrame:
-    """(anchor, stretch, doc_id, start, stop) of families whose anchor occurs elsewhere, and some others."""
+def _shared_anchors(docs: DataFrame, windows: Windows, ranges: int) -> DataFrame:
+    """The leading 32 + ``ranges`` bits of anchors that occur more than once, as one column of longs.
+
+    Tasks send sorted runs of four-byte values, one row for each range of anchors.
+    """
+    def packed(anchors: list[np.ndarray]) -> pa.RecordBatch:
+        values = np.sort(np.concatenate(anchors)) >> np.uint64(32 - ranges)
+        values = values[np.append([True, True], values[2:] != values[:-2])[:len(values)]]
+        part = (values >> np.uint64(32)).astype(np.int64)
+        heads = np.flatnonzero(np.diff(part, prepend=-1))
+        runs = np.split(values.astype(np.uint32), heads[1:])
+        return pa.record_batch({"part": part[heads], "anchors": pa.array([run.tobytes() for run in runs[:len(heads)]], pa.binary())})
+
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, n = [], 0
         for _, raw, begins in text_slices(batches):
-            yield pa.record_batch({"anchor": windows.families(raw, begins)["anchor"].view(np.int64)})
+            held.append(windows.families(raw, begins)["anchor"])
+            n += len(held[-1])
+            if n >= _ANCHORS_AT_ONCE:
+                yield packed(held)
+                held, n = [], 0
+        if n:
+            yield packed(held)
+
+    def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = [np.frombuffer(run, np.uint32).astype(np.int64) | part << 32 for batch in batches
+                 for part, run in zip(batch.column("part").to_pylist(), batch.column("anchors").to_pylist())]
+        if found:
+            values = np.sort(np.concatenate(found))
+            yield pa.record_batch({"anchor": np.unique(values[1:][values[1:] == values[:-1]])})
+
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (docs.select("text").mapInArrow(anchors, "part long, anchors binary").repartition(tasks, "part")
+            .mapInArrow(repeated, "anchor long"))
+
 
-    shared = (docs.select("text").mapInArrow(anchors, "anchor long").groupBy("anchor").agg(F.count("*").alias("n"))
-              .where("n > 1").select("anchor").checkpoint())
-    table = bit_table(shared)
+def shared_families(docs: DataFrame, windows: Windows) -> DataFrame:
+    """(anchor, stretch, doc_id, start, stop) of families whose anchor occurs elsewhere, and some others."""
+    ranges = min(30, max(8, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")).bit_length()))
+    table = bit_table(_shared_anchors(docs, windows, ranges).checkpoint())
 
     def families(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, raw, begins in text_slices(batches):
             found = windows.families(raw, begins)
-            keep = may_hold(table.value, found["anchor"])
+            keep = may_hold(table.value, found["anchor"] >> np.uint64(32 - ranges))
             yield pa.record_batch({
                 "anchor": found["anchor"][keep].view(np.int64), "stretch": found["stretch"][keep].view(np.int64),
                 "doc_id": rows.column("doc_id").take(pa.array(found["text"][keep])),
