@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatelake.llm.filters import rows_that_may_match
-from estatelake.llm.windows import Windows, byte_units, families_to_compare, merged, shared_families
+from estatelake.llm.windows import Windows, byte_units, families_to_compare, merged, shared_families, stored
 from estatelake.session import ensure_checkpoint_dir
 from estatelake.tables import load
 
@@ -105,10 +105,11 @@ def repeated_strings(docs: DataFrame, size: int = 100) -> DataFrame:
     Spans (start, stop) are the first and last window of a run; they may overlap.
     """
     windows = Windows(byte_units, size, GRAM)
-    families = shared_families(docs, windows).checkpoint()
-    firsts = (families.groupBy("anchor", "stretch").agg(F.min(F.struct("doc_id", "start")).alias("f"))
-              .select("anchor", "stretch", F.col("f.doc_id").alias("doc_id"), F.col("f.start").alias("start")).checkpoint())
-    copies = (families.join(firsts.select("anchor", "stretch", F.col("doc_id").alias("d"), F.col("start").alias("s")), ["anchor", "stretch"])
+    families = stored(shared_families(docs, windows), "families")
+    firsts = stored(families.groupBy("anchor", "stretch").agg(F.min(F.struct("doc_id", "start")).alias("f"), F.count("*").alias("n"))
+                    .select("anchor", "stretch", "f.doc_id", "f.start", "n"), "first-families")
+    copied = firsts.where("n > 1").select("anchor", "stretch", F.col("doc_id").alias("d"), F.col("start").alias("s"))
+    copies = (rows_that_may_match(families, "stretch", copied.select("stretch")).join(copied, ["anchor", "stretch"])
               .where("doc_id <> d or start <> s").select("doc_id", "start", "stop"))
     suffixes = families_to_compare(docs, windows, firsts, _emit_suffixes(size),
                                    "suffix binary, around binary, doc_id long, begin long, first long, last long")

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from estatelake.llm.filters import bit_table, may_hold, rows_that_may_match
 from estatelake.llm.words import Words, mix, text_slices
+from estatelake.session import fresh_dir
 
 _PLACE_BITS = np.uint64(28)
 _BASE = 0x9E3779B97F4A7C15
@@ -94,6 +95,13 @@ class Windows:
                 "stop": stop, "at": at[heads], "begin": first[text[start]]}
 
 
+def stored(rows: DataFrame, label: str) -> DataFrame:
+    """Rows written as Parquet below the session's shared folder: much smaller than a checkpoint of plain numbers."""
+    path = fresh_dir(rows.sparkSession, label)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _shared_anchors(docs: DataFrame, windows: Windows, ranges: int) -> DataFrame:
     """The leading 32 + ``ranges`` bits of anchors that occur more than once, as one column of longs.
 
