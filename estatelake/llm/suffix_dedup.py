@@ -102,8 +102,14 @@ def repeated_strings(docs: DataFrame, size: int = 100) -> DataFrame:
     """(doc_id, spans) of documents with strings of ``size`` bytes that also start earlier.
 
     Earlier is a smaller doc_id, or the same document and a smaller position.
-    Spans (start, stop) are the first and last window of a run; they may overlap.
+    Spans (start, stop) are the first and last window of a run; they neither overlap nor touch.
     """
+    def unite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            runs = [[{"start": int(a), "stop": int(b) - size} for a, b in merged(spans, size)]
+                    for spans in batch.column("spans").to_pylist()]
+            yield pa.record_batch({"doc_id": batch.column("doc_id"), "spans": pa.array(runs, batch.column("spans").type)})
+
     windows = Windows(byte_units, size, GRAM)
     families = stored(shared_families(docs, windows), "families")
     firsts = stored(families.groupBy("anchor", "stretch").agg(F.min(F.struct("doc_id", "start")).alias("f"), F.count("*").alias("n"))
@@ -115,7 +121,8 @@ def repeated_strings(docs: DataFrame, size: int = 100) -> DataFrame:
                                    "suffix binary, around binary, doc_id long, begin long, first long, last long")
     parts = docs.sparkSession.conf.get("spark.sql.shuffle.partitions")
     partial = suffixes.repartitionByRange(int(parts), "suffix").mapInArrow(_repeats_in_bucket, "doc_id long, start long, stop long")
-    return copies.union(partial).groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
+    return (copies.union(partial).groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
+            .mapInArrow(unite, "doc_id long, spans array<struct<start:long,stop:long>>"))
 
 
 def remove_repeated_strings(docs: DataFrame, size: int = 100) -> DataFrame:
