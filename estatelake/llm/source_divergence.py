@@ -92,7 +92,7 @@ def _pair_sums(cells: np.ndarray, p: np.ndarray, empty: np.ndarray, terms: int)
     keys = (tile[:, 0] << 32) | tile[:, 1]
     tiles, place = np.unique(keys, return_inverse=True)
     real = (np.arange(TILE) + np.arange(1 << depth)[:, None] * TILE) < terms
-    base = np.append(empty, np.zeros((TILE << depth) - rows, dtype=np.int64)).reshape(-1, TILE)
+    base = np.append(empty, np.zeros(-rows % TILE, dtype=np.int64)).reshape(-1, TILE)
     values = base[tiles >> 32][:, :, None] * real[tiles & 0xFFFFFFFF][:, None, :]
     values[place, cells[:, 0] % TILE, cells[:, 1] % TILE] = p
 
@@ -107,12 +107,13 @@ def _pair_sums(cells: np.ndarray, p: np.ndarray, empty: np.ndarray, terms: int)
         np.add.at(blank, (a[~opened], b[~opened]), width[~opened])
         walk = walk[opened]
         if level < depth:
-            blank = blank.repeat(2, axis=0).repeat(2, axis=1)
-            walk = (2 * walk[:, None, :] + np.array([[i, j, k] for i in (0, 1) for j in (0, 1) for k in (0, 1)])).reshape(-1, 3)
             used = -(-rows // (side // 2))
+            blank = blank.repeat(2, axis=0).repeat(2, axis=1)[:used, :used]
+            walk = (2 * walk[:, None, :] + np.array([[i, j, k] for i in (0, 1) for j in (0, 1) for k in (0, 1)])).reshape(-1, 3)
             walk = walk[(walk[:, 0] <= walk[:, 1]) & (walk[:, 1] < used) & (walk[:, 2] * (side // 2) < terms)]
     blank = blank.repeat(TILE, axis=0).repeat(TILE, axis=1)[:rows, :rows]
-    sums = np.zeros((1 << depth, 1 << depth, TILE, TILE), dtype=np.int64)
+    height = -(-rows // TILE)
+    sums = np.zeros((height, height, TILE, TILE), dtype=np.int64)
 
     def opened_tiles(row: np.ndarray, column: np.ndarray) -> np.ndarray:
         at = np.searchsorted(tiles, row << 32 | column)
@@ -125,7 +126,7 @@ def _pair_sums(cells: np.ndarray, p: np.ndarray, empty: np.ndarray, terms: int)
         a, b, c = walk[at:at + _TILES_AT_ONCE].T
         far = np.abs(opened_tiles(a, c)[:, :, None, :] - opened_tiles(b, c)[:, None, :, :]).sum(axis=3)
         np.add.at(sums, (a, b), far)
-    sums = sums.transpose(0, 2, 1, 3).reshape(TILE << depth, TILE << depth)[:rows, :rows]
+    sums = sums.transpose(0, 2, 1, 3).reshape(height * TILE, height * TILE)[:rows, :rows]
     total = sums + blank * np.abs(empty[:, None] - empty[None, :])
     upper = np.triu(total, 1)
     return upper + upper.T
