@@ -132,7 +132,7 @@ def importance_sample(docs: DataFrame, target: DataFrame, max_words: int = 1, bu
                                    "eligible": n_words >= min_words})
 
     weighed = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        weigh, "doc_id long, n_features long, weight long, eligible boolean")
+        weigh, "doc_id long, n_features long, weight long, eligible boolean").checkpoint()
     name = F.concat(F.lit(f"{seed}:"), F.coalesce(F.col("doc_id").cast("string"), F.lit("")))
     h = F.conv(F.substring(F.sha2(name, 256), 1, 8), 16, 10).cast("double")
     noise = F.floor(-1000 * F.log(-F.log((h + 0.5) / 4294967296)))
