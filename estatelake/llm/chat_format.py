@@ -88,20 +88,21 @@ def format_chats(records: DataFrame, layouts: tuple[Layout, ...] = LAYOUTS) -> D
     and how many to learn after them: an assistant's text, else none.  A missing
     role or text is empty; a record without turns is an empty text.  Where the
     record is null, no JSON, or of an unknown layout, ``formatted`` and ``loss`` are
-    null; its fingerprint tells which layout to declare.
+    null; its fingerprint tells which layout to declare.  Columns of the three names are
+    replaced, and names that begin with ``_chat_`` are reserved.
     """
-    shape = F.regexp_replace(F.schema_of_variant("_record"), r": (?!OBJECT<|ARRAY<)\w+(\(\d+,\s?\d+\))?(?=[,>])", "")
-    rows = records.withColumn("_record", F.try_parse_json("record")).withColumn("fingerprint", F.xxhash64(shape))
+    shape = F.regexp_replace(F.schema_of_variant("_chat_record"), r": (?!OBJECT<|ARRAY<)\w+(\(\d+,\s?\d+\))?(?=[,>])", "")
+    rows = records.withColumn("_chat_record", F.try_parse_json("record")).withColumn("fingerprint", F.xxhash64(shape))
     turns = F.lit(None).cast(TURNS)
     for layout in layouts:
-        turns = F.when(F.col("fingerprint") == F.xxhash64(F.lit(layout.shape)), layout.read(F.col("_record"))).otherwise(turns)
-    heads = F.transform("_turns", lambda t: F.struct(
+        turns = F.when(F.col("fingerprint") == F.xxhash64(F.lit(layout.shape)), layout.read(F.col("_chat_record"))).otherwise(turns)
+    heads = F.transform("_chat_turns", lambda t: F.struct(
         F.concat(F.lit(START), _escape_role(t["role"]), F.lit("\n")).alias("head"), escape(t["text"]).alias("text"),
         (t["role"] == "assistant").alias("learn")))
-    rows = rows.withColumn("_turns", turns).withColumn("_parts", heads)
-    loss = F.transform("_parts", lambda p: F.struct(F.length(p["head"]).alias("skip"), F.when(p["learn"], F.length(p["text"])).otherwise(0).alias("take")))
-    text = F.array_join(F.transform("_parts", lambda p: F.concat(p["head"], p["text"], F.lit(END))), "")
-    return rows.withColumns({"formatted": text, "loss": loss}).drop("_record", "_turns", "_parts")
+    rows = rows.withColumn("_chat_turns", turns).withColumn("_chat_parts", heads)
+    loss = F.transform("_chat_parts", lambda p: F.struct(F.length(p["head"]).alias("skip"), F.when(p["learn"], F.length(p["text"])).otherwise(0).alias("take")))
+    text = F.array_join(F.transform("_chat_parts", lambda p: F.concat(p["head"], p["text"], F.lit(END))), "")
+    return rows.withColumns({"formatted": text, "loss": loss}).drop("_chat_record", "_chat_turns", "_chat_parts")
 
 
 def _turn_texts(formatted: Column) -> Column:

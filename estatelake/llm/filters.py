@@ -27,12 +27,12 @@ def _places(values: np.ndarray, words: int, probe: int) -> np.ndarray:
 
 
 def bit_table(ids: DataFrame) -> Broadcast:
-    """Broadcast the bit table of a stored one-column table of longs."""
+    """Broadcast the bit table of a stored one-column table of longs; nulls are left out."""
     words = min(MOST_WORDS, 1 << max(10, int(ids.count() // 4).bit_length()))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = batch.column(0).to_numpy(zero_copy_only=False)
+            values = batch.column(0).drop_null().to_numpy(zero_copy_only=False)
             at = np.unique(np.concatenate([_places(values, words, probe) for probe in range(PROBES)]))
             bits = np.uint64(1) << (at & np.uint64(63))
             word, first = np.unique(at >> np.uint64(6), return_index=True)

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatelake.llm.filters import rows_that_may_match
+from estatelake.llm.ids import with_row_ids
 from estatelake.llm.windows import Windows, families_to_compare, merged, shared_families, word_units
 from estatelake.llm.words import Words, mix, text_slices
 from estatelake.session import ensure_checkpoint_dir
@@ -163,11 +164,14 @@ def remove_repeated_sequences(docs: DataFrame, size: int = 35) -> DataFrame:
 
     Every word of a window of ``size`` words whose sequence also starts anywhere else
     goes, in all places, as judged on the whole input.  ``kept`` joins the other words
-    by one space.  Null and shorter texts have nothing to lose.  doc_id must be unique
-    and not null.
+    by one space.  Null and shorter texts have nothing to lose.  Rows with equal or null
+    doc_ids are separate documents.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    docs = docs.select("doc_id", "text")
+    return with_row_ids(docs.select("doc_id", "text"), lambda rows: _without_repeats(rows, size))
+
+
+def _without_repeats(docs: DataFrame, size: int) -> DataFrame:
     found = repeated_sequences(docs, size).checkpoint()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

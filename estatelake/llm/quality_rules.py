@@ -17,7 +17,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estatelake.session import ensure_checkpoint_dir
+from estatelake.session import broadcast_if_small, ensure_checkpoint_dir
 from estatelake.tables import load
 
 SPACE = r"[\x20\x09-\x0D]+"
@@ -91,7 +91,7 @@ def _spread(points: DataFrame, keys: list[str], dims: int) -> DataFrame:
 
 def _distance(points: DataFrame, groups: DataFrame, keys: list[str], dims: int) -> DataFrame:
     """Add each point's squared Mahalanobis distance from its group's centre."""
-    out = points.join(groups, keys)
+    out = points.join(broadcast_if_small(groups), keys)
     for i in range(dims):
         rest = reduce(add, [F.col(f"l{i}{k}") * F.col(f"z{k}") for k in range(i)], F.lit(0.0))
         out = out.withColumn(f"z{i}", (F.col(f"x{i}") - F.col(f"m{i}") - rest) / F.col(f"l{i}{i}"))
@@ -105,7 +105,7 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
     of them in repeated three-word windows.  Among the rest, those whose squared
     distance from the centre of their language and source exceeds LIMIT are not
     kept.  A null language or source is a group of its own; documents that fail
-    the limits have a null distance.
+    the limits have a null distance.  Repeated rows are judged one by one.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     keys, vector = ["lang", "source"], _vector()
@@ -113,15 +113,15 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     stats = text_statistics(docs).withColumn("base_failed", failed).checkpoint()
     points = stats.where("not base_failed").select(
-        "doc_id", *[F.coalesce(k, F.lit("\0")).alias(k) for k in keys], *[v.alias(f"x{i}") for i, v in enumerate(vector)])
+        *[F.coalesce(k, F.lit("\0")).alias(k) for k in keys], F.struct("*").alias("row"), *[v.alias(f"x{i}") for i, v in enumerate(vector)])
     middle = points.groupBy(*keys).agg(*[F.percentile_approx(f"x{i}", F.lit(0.5)).alias(f"m{i}") for i in range(dims)])
-    groups = middle.select("*", *[F.lit(FLOORS[i] if i == j else 0.0).alias(f"l{i}{j}") for i in range(dims) for j in range(i + 1)])
+    groups = middle.checkpoint().select("*", *[F.lit(FLOORS[i] if i == j else 0.0).alias(f"l{i}{j}") for i in range(dims) for j in range(i + 1)])
     for _ in range(STEPS):
         measured = _distance(points, groups, keys, dims)
         core = measured.groupBy(*keys).agg(F.percentile_approx("distance", F.lit(CORE_SHARE)).alias("edge"))
         groups = _spread(measured.join(core, keys).where("distance <= edge"), keys, dims).checkpoint()
-    measured = _distance(points, groups, keys, dims).select("doc_id", "distance")
-    return (stats.join(measured, "doc_id", "left")
+    measured = _distance(points, groups, keys, dims).select("row.*", "distance")
+    return (stats.where("base_failed").withColumn("distance", F.lit(None).cast("double")).union(measured)
             .withColumn("kept", ~F.col("base_failed") & F.coalesce(F.col("distance") <= LIMIT, F.lit(False))))
 
 

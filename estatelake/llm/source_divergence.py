@@ -27,7 +27,7 @@ from estatelake.tables import load
 
 LETTERS = byte_table("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz")
 UNIT = 1_000_000_000
-TERMS_PER_BLOCK = 1 << 14
+TERMS_PER_BLOCK = 1 << 11
 TILE = 16
 _SLICE_BYTES = 1 << 21
 _TILES_AT_ONCE = 256

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatelake.llm.filters import rows_that_may_match
+from estatelake.llm.ids import with_row_ids
 from estatelake.llm.windows import Windows, byte_units, families_to_compare, merged, shared_families, stored
 from estatelake.session import ensure_checkpoint_dir
 from estatelake.tables import load
@@ -130,10 +131,14 @@ def remove_repeated_strings(docs: DataFrame, size: int = 100) -> DataFrame:
 
     Every byte of a string of ``size`` bytes that also starts earlier goes, as judged
     on the whole input.  ``kept`` is binary, since a cut may part a character.  Null
-    and shorter texts have nothing to lose.  doc_id must be unique and not null.
+    and shorter texts have nothing to lose.  Rows with equal doc_ids are separate documents
+    in the order of their texts; those without one come last.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    docs = docs.select("doc_id", "text")
+    return with_row_ids(docs.select("doc_id", "text"), lambda rows: _without_repeats(rows, size))
+
+
+def _without_repeats(docs: DataFrame, size: int) -> DataFrame:
     found = repeated_strings(docs, size).checkpoint()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -49,7 +49,7 @@ def fit(docs: DataFrame, labels: DataFrame, names: list[str], max_rows: int = MA
 
     At most ``max_rows`` labelled rows are used, those with the smallest hash of
     doc_id, so the model is fitted in one task of known size.  Rows with a null
-    label are left out.  Returns the places with a weight and their weights, one
+    label are left out; without any row no place has a weight.  Returns the places with a weight and their weights, one
     column for each name.
     """
     chosen = (labels.dropna(subset=["doc_id", *names]).groupBy("doc_id").agg(*[F.max(n).alias(n) for n in names])
@@ -66,9 +66,10 @@ def fit(docs: DataFrame, labels: DataFrame, names: list[str], max_rows: int = MA
                                   names=["doc_id", *names, "features"])
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(list(batches))
-        if not table.num_rows:
+        parts = [b for b in batches if b.num_rows]
+        if not parts:
             return
+        table = pa.Table.from_batches(parts)
         ys = np.column_stack([table[n].to_numpy() for n in names]).astype(np.float64)
         texts = [np.append(f.as_py() if isinstance(f, pa.Scalar) else f, 0).astype(np.int64)
                  for chunk in table["features"].chunks for f in np.split(chunk.flatten().to_numpy(), np.cumsum(chunk.value_lengths().to_numpy())[:-1])]

@@ -205,3 +205,24 @@ def test_rates_meet_targets(labelled):
 @pytest.mark.parametrize("operator", [jaccard_join.near_duplicates, remove_repeated_strings, remove_repeated_sequences, quality_verdicts])
 def test_empty_tables(docs, operator):
     assert operator(docs.limit(0)).count() == 0
+
+
+def test_null_and_repeated_ids_are_documents_of_their_own(spark):
+    r = random.Random(9)
+    passage = " ".join(f"{r.choice('abcdef')}{i}" for i in range(60))
+    rows = [(None, passage), (4, f"before {passage}"), (4, f"then {passage}"), (2, "plain text"), (2, "plain text"), (None, None)]
+    odd = spark.createDataFrame([(i, t, "en", None) for i, t in rows], "doc_id long, text string, lang string, source string")
+    assert sorted((r.doc_id or 0, r.kept) for r in remove_repeated_sequences(odd).collect()) == [(0, ""), (4, "before"), (4, "then")]
+    assert sorted((r.doc_id or 0, bytes(r.kept)) for r in remove_repeated_strings(odd).collect()) == [(0, b""), (4, b"then")]
+    verdicts = quality_verdicts(odd).collect()
+    assert sorted((r.doc_id or 0, r.n_words) for r in verdicts) == [(0, 0), (0, 60), (2, 2), (2, 2), (4, 61), (4, 61)]
+    assert sorted((r.doc_id or 0) for r in toxicity_scores(odd, odd.selectExpr("doc_id", "1 as toxic").limit(0)).collect()) == [0, 0, 2, 2, 4, 4]
+
+
+def test_models_without_labels(labelled):
+    docs, labels = labelled
+    assert {r.score for r in toxicity_scores(docs, labels.limit(0)).collect()} == {0.5}
+    domains = labels.selectExpr("doc_id", "'a' as domain")
+    rates = mixing_rates(docs, domains.limit(0), {"a": 0.9, "b": 0.1}).collect()
+    assert len(rates) == 802 and all(r.rate > 0 for r in rates)
+    assert toxicity_scores(docs.limit(0), labels).count() == mixing_rates(docs.limit(0), domains).count() == 0
