@@ -1,141 +1,41 @@
-"""The four business metric views, declared in YAML over DataFrame sources."""
+"""The business metric views.  Each is defined by its text in ``views/`` and nothing else."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from functools import reduce
+from importlib.resources import files
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatelake.functions.bands import age_band, walk_band
-from estatelake.functions.core import days_between, month_start
-from estatelake.operators.metrics import MetricView
-
-SALES_SUMMARY_YAML = """
-name: metric_sales_summary
-dimensions:
-  - {name: office_id, expr: office_id}
-  - {name: contract_month, expr: contract_month}
-  - {name: property_type, expr: property_type}
-  - {name: area_code, expr: area_code}
-  - {name: hazard_type, expr: hazard_type}
-measures:
-  - {name: n_contracts, expr: COUNT(contract_id)}
-  - {name: total_settled_price, expr: SUM(settled_price)}
-  - {name: avg_settled_price, expr: AVG(settled_price), cast: double}
-  - {name: total_discount_amount, expr: SUM(discount_amount)}
-  - {name: avg_discount_rate, expr: "AVG(CAST(discount_amount AS DOUBLE) / NULLIF(listing_price, 0))"}
-  - {name: total_commission, expr: SUM(commission)}
-  - {name: avg_commission_rate, expr: "AVG(CAST(commission AS DOUBLE) / NULLIF(settled_price, 0))"}
-  - {name: n_loan_contracts, expr: COUNT(settled_price), filter: "payment_method = 'loan'", default: "0"}
-  - {name: loan_settled_total, expr: SUM(settled_price), filter: "payment_method = 'loan'", default: "CAST(0 AS BIGINT)"}
-  - name: commission_share
-    expr: "CAST(total_commission AS DOUBLE) / NULLIF(total_settled_price, 0)"
-    uses: [total_commission, total_settled_price]
-"""
-
-PROPERTY_YAML = """
-name: metric_property
-dimensions:
-  - {name: property_type, expr: property_type}
-  - {name: status, expr: status}
-  - {name: zoning_name, expr: zoning_name}
-  - {name: walk_band, expr: walk_band}
-  - {name: flood_depth_class, expr: flood_depth_class}
-measures:
-  - {name: n_properties, expr: COUNT(property_id)}
-  - {name: avg_listing_price, expr: AVG(listing_price), cast: double}
-  - {name: avg_assessment_price, expr: AVG(assessment_price), cast: double}
-  - {name: avg_days_on_market, expr: AVG(days_on_market), cast: double}
-"""
-
-CUSTOMER_YAML = """
-name: metric_customer
-dimensions:
-  - {name: rm_segment, expr: rm_segment}
-  - {name: life_stage, expr: life_stage}
-  - {name: age_band, expr: age_band}
-  - {name: gender, expr: gender}
-measures:
-  - {name: n_customers, expr: COUNT(customer_id)}
-  - {name: avg_total_settled_price, expr: AVG(total_settled_price), cast: double}
-  - {name: avg_n_contracts, expr: AVG(n_contracts), cast: double}
-"""
-
-# Stage counts are of rows *currently* at a stage; conversion rates divide
-# current counts (the first by rows at any of the five stages).
-FUNNEL_YAML = """
-name: metric_funnel
-dimensions:
-  - {name: office_id, expr: office_id}
-  - {name: inquiry_month, expr: inquiry_month}
-  - {name: visit_kind, expr: visit_kind}
-  - {name: property_type, expr: property_type}
-measures:
-  - {name: n_total, expr: COUNT(inquiry_id)}
-  - {name: n_kakyou, expr: "COUNT(CASE WHEN funnel_stage = '反響' THEN inquiry_id END)"}
-  - {name: n_naiken, expr: "COUNT(CASE WHEN funnel_stage = '内見' THEN inquiry_id END)"}
-  - {name: n_moushikomi, expr: "COUNT(CASE WHEN funnel_stage = '申込' THEN inquiry_id END)"}
-  - {name: n_seiyaku, expr: "COUNT(CASE WHEN funnel_stage = '成約' THEN inquiry_id END)"}
-  - {name: n_shitsuchu, expr: "COUNT(CASE WHEN funnel_stage = '失注' THEN inquiry_id END)"}
-  - name: rate_kakyou_to_naiken
-    expr: "CAST(COUNT(CASE WHEN funnel_stage = '内見' THEN inquiry_id END) AS DOUBLE) / NULLIF(COUNT(CASE WHEN funnel_stage IN ('反響','内見','申込','成約','失注') THEN inquiry_id END), 0)"
-  - name: rate_naiken_to_moushikomi
-    expr: "CAST(COUNT(CASE WHEN funnel_stage = '申込' THEN inquiry_id END) AS DOUBLE) / NULLIF(COUNT(CASE WHEN funnel_stage = '内見' THEN inquiry_id END), 0)"
-  - name: rate_moushikomi_to_seiyaku
-    expr: "CAST(COUNT(CASE WHEN funnel_stage = '成約' THEN inquiry_id END) AS DOUBLE) / NULLIF(COUNT(CASE WHEN funnel_stage = '申込' THEN inquiry_id END), 0)"
-"""
-
-
-def sales_summary_view(facts: Callable[[], DataFrame],
-                       add_hazard: Callable[[DataFrame], DataFrame]) -> MetricView:
-    """Sales view over contract facts; the hazard join happens only when asked for."""
-    return MetricView.from_yaml(SALES_SUMMARY_YAML, facts, {"hazard_type": add_hazard})
-
-
-def property_view(properties: DataFrame, add_geo: Callable[[DataFrame], DataFrame],
-                  as_of: str = "2025-01-01") -> MetricView:
-    """Property view; zoning and flood class come from the geo join, added on demand."""
-    def source() -> DataFrame:
-        return properties.select(
-            "property_id", "property_type", "status", "listing_price", "assessment_price",
-            "listed_at", "walk_minutes",
-            days_between(as_of, "listed_at").alias("days_on_market"),
-            walk_band("walk_minutes").alias("walk_band"))
-
-    return MetricView.from_yaml(PROPERTY_YAML, source,
-                                {"zoning_name": add_geo, "flood_depth_class": add_geo})
-
-
-def customer_view(customers: DataFrame, segments: DataFrame) -> MetricView:
-    def source() -> DataFrame:
-        seg = segments.select("customer_id", "rm_segment", "n_contracts", "total_settled_price")
-        return (customers.select("customer_id", "life_stage", "gender",
-                                 age_band("age").alias("age_band"))
-                .join(seg, "customer_id", "left"))
-
-    return MetricView.from_yaml(CUSTOMER_YAML, source)
-
-
-def funnel_view(inquiries: DataFrame, properties: DataFrame) -> MetricView:
-    def source() -> DataFrame:
-        i = inquiries.select("inquiry_id", "office_id", month_start("inquiry_date").alias("inquiry_month"),
-                             "visit_kind", "funnel_stage", "property_id")
-        return i.join(properties.select("property_id", "property_type"), "property_id", "left")
-
-    return MetricView.from_yaml(FUNNEL_YAML, source, {})
-
-
-def add_columns_by_property(extra: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """An optional join that brings per-property columns in on property_id."""
-    def join(df: DataFrame) -> DataFrame:
-        return df.join(extra, "property_id", "left")
-    return join
-
-
-def funnel_rate_columns() -> list[str]:
-    return ["rate_kakyou_to_naiken", "rate_naiken_to_moushikomi", "rate_moushikomi_to_seiyaku"]
-
-
-__all__ = ["sales_summary_view", "property_view", "customer_view", "funnel_view",
-           "add_columns_by_property", "funnel_rate_columns", "F"]
+from estatelake.operators.metrics import MetricView, Tables
+
+BUSINESS_VIEWS = ("metric_sales_summary", "metric_property", "metric_customer", "metric_funnel")
+
+
+def view_text(name: str) -> str:
+    return files("estatelake.operators").joinpath("views", f"{name}.yaml").read_text(encoding="utf-8")
+
+
+def load_view(spark: SparkSession, name: str, tables: Tables, as_of: str | None = None) -> MetricView:
+    return MetricView.from_yaml(spark, view_text(name), tables, as_of)
+
+
+def with_walk_band(properties: DataFrame) -> DataFrame:
+    return properties.withColumn("walk_band", walk_band("walk_minutes"))
+
+
+def with_age_band(customers: DataFrame) -> DataFrame:
+    return customers.withColumn("age_band", age_band("age"))
+
+
+def grand_totals(spark: SparkSession, texts: dict[str, str], tables: Tables, as_of: str | None = None) -> DataFrame:
+    """(view_name, measure_name, value): every measure of every view over all rows of its source."""
+    def totals(name: str, text: str) -> DataFrame:
+        view = MetricView.from_yaml(spark, text, tables, as_of)
+        pairs = F.explode(F.array(*[F.struct(F.lit(m).alias("measure_name"), F.col(m).cast("double").alias("value"))
+                                    for m in view.measure_names])).alias("pair")
+        return view.query().select(pairs).select(F.lit(name).alias("view_name"), "pair.*")
+
+    return reduce(DataFrame.union, [totals(name, text) for name, text in texts.items()])

@@ -21,13 +21,18 @@ geo-enrichment join.
 
 from __future__ import annotations
 
+import datetime as dt
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+import yaml
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Tables by name: rows, or a function that builds them for a set of column names.
+Tables = Mapping[str, DataFrame | Callable[[set[str]], DataFrame]]
+
 
 @dataclass(frozen=True)
 class Measure:
@@ -125,23 +130,47 @@ class MetricView:
         return out
 
     @classmethod
-    def from_yaml(cls, text: str, source: Callable[[], DataFrame],
-                  optional_joins: dict[str, Callable[[DataFrame], DataFrame]] | None = None) -> MetricView:
-        """Build a view from YAML with ``name``, ``dimensions`` and ``measures`` lists.
-
-        Each dimension is ``{name, expr}``; each measure is ``{name, expr}``
-        with optional ``filter``, ``default``, ``cast``, or ``uses`` (for a
-        measure composed of other measures).
+    def from_yaml(cls, spark: SparkSession, text: str, tables: Tables, as_of: str | None = None) -> MetricView:
+        """Build a view from its definition text alone; ``tables`` are those that the text may name.
+
+        The text is YAML with ``source``, a query or the name of a table; ``dimensions`` of
+        ``{name, expr}``; and ``measures`` of ``{name, expr}`` with an optional ``filter``,
+        ``default`` or ``cast``, or with ``uses`` for a measure composed of others.  ``joins`` of
+        ``{table, using, columns}`` look columns up in a table with one row for each key; a query
+        that needs none of the columns does without the join.  See ``run_source`` for ``as_of``.
         """
-        import yaml
-
         spec = yaml.safe_load(text)
-        dims = {d["name"]: str(d.get("expr", d["name"])) for d in spec.get("dimensions", [])}
-        ms: list[Measure | ComposedMeasure] = []
-        for m in spec.get("measures", []):
-            if m.get("uses"):
-                ms.append(ComposedMeasure(m["name"], str(m["expr"]), tuple(m["uses"]), m.get("cast")))
-            else:
-                ms.append(Measure(m["name"], str(m["expr"]), m.get("filter"),
-                                  None if m.get("default") is None else str(m["default"]), m.get("cast")))
-        return cls(spec.get("name", "view"), source, dims, ms, optional_joins or {})
+        dims = {d["name"]: str(d.get("expr", d["name"])) for d in spec.get("dimensions") or []}
+        measures = [
+            ComposedMeasure(m["name"], str(m["expr"]), tuple(m["uses"]), m.get("cast")) if m.get("uses") else
+            Measure(m["name"], str(m["expr"]), m.get("filter"), None if m.get("default") is None else str(m["default"]), m.get("cast"))
+            for m in spec.get("measures") or []]
+
+        def lookup(table: str, using: str, columns: list[str]) -> Callable[[DataFrame], DataFrame]:
+            return lambda df: df.join(read_table(tables, table, {using, *columns}).select(using, *columns), using, "left")
+
+        joins = {c: join for j in spec.get("joins") or [] for join in [lookup(**j)] for c in j["columns"]}
+        return cls(spec.get("name", "view"), lambda: run_source(spark, spec["source"], tables, as_of), dims, measures, joins)
+
+
+def read_table(tables: Tables, name: str, columns: set[str]) -> DataFrame:
+    """The table ``name``; one given as a function is built for the columns that are asked for."""
+    table = tables[name]
+    return table if isinstance(table, DataFrame) else table(columns)
+
+
+def run_source(spark: SparkSession, source: str, tables: Tables, as_of: str | None = None) -> DataFrame:
+    """Run a view's source query over ``tables`` by their plain names, without views in the session.
+
+    Only tables that the text names are built.  With ``as_of`` (YYYY-MM-DD), ``current_date``
+    in the text means that day, so a view gives the same figures whenever it is read.
+    """
+    if as_of:
+        source = re.sub(r"(?i)\bcurrent_date\b(\s*\(\s*\))?", f"DATE'{dt.date.fromisoformat(as_of)}'", source)
+    words = set(re.findall(r"\w+", source))
+    used = {name: read_table(tables, name, words) for name in tables if name in words}
+    if source.strip() in used:
+        return used[source.strip()]
+    named = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in used)
+    query = source.strip().rstrip(";").replace("{", "{{").replace("}", "}}")
+    return spark.sql(f"WITH {named} SELECT * FROM ({query}\n)" if used else query, **used)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatelake.operators import facts as facts_op
-from estatelake.operators import marts, silver
+from estatelake.operators import marts, metric_views, silver
 from estatelake.plans.lake import Lake
 from estatelake.sources.sinks import persist_run_table
 
@@ -55,21 +55,21 @@ def join_contract_facts(spark: SparkSession, root: str) -> DataFrame:
 
 def kpi_office_month(spark: SparkSession, root: str) -> DataFrame:
     """Contracts, settled total and mean discount rate by office and month."""
-    return Lake(spark, root).sales_view().query(
+    return Lake(spark, root).view("metric_sales_summary").query(
         ["office_id", "contract_month"], ["n_contracts", "total_settled_price", "avg_discount_rate"],
         order_by=["office_id", "contract_month"])
 
 
 def kpi_hazard_discount(spark: SparkSession, root: str) -> DataFrame:
     """Contract count and mean discount rate by hazard class, highest rate first."""
-    return Lake(spark, root, store_properties=True).sales_view().query(
+    return Lake(spark, root, store_properties=True).view("metric_sales_summary").query(
         ["hazard_type"], ["n_contracts", "avg_discount_rate"],
         order_by=[F.col("avg_discount_rate").desc_nulls_last(), F.col("hazard_type")])
 
 
 def metric_sales_summary(spark: SparkSession, root: str) -> DataFrame:
     """The sales view at its finest grain."""
-    return Lake(spark, root, store_properties=True).sales_view().query(
+    return Lake(spark, root, store_properties=True).view("metric_sales_summary").query(
         ["office_id", "contract_month", "property_type", "area_code", "hazard_type"],
         ["n_contracts", "total_settled_price", "avg_settled_price", "total_discount_amount",
          "avg_discount_rate", "total_commission", "avg_commission_rate"])
@@ -77,19 +77,19 @@ def metric_sales_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def metric_filtered_measure(spark: SparkSession, root: str) -> DataFrame:
     """Loan-financed contracts and their settled total beside all contracts, per month."""
-    return Lake(spark, root).sales_view().query(
+    return Lake(spark, root).view("metric_sales_financing").query(
         ["contract_month"], ["n_contracts", "n_loan_contracts", "loan_settled_total"])
 
 
 def metric_composed_measure(spark: SparkSession, root: str) -> DataFrame:
     """Each office's commission as a share of its settled total (a ratio of sums)."""
-    return Lake(spark, root).sales_view().query(
+    return Lake(spark, root).view("metric_sales_financing").query(
         ["office_id"], ["total_commission", "total_settled_price", "commission_share"])
 
 
 def metric_query(spark: SparkSession, root: str) -> DataFrame:
     """A sample ad-hoc metric query: sales by area and hazard class for houses, 2024."""
-    return Lake(spark, root, store_properties=True).sales_view().query(
+    return Lake(spark, root, store_properties=True).view("metric_sales_summary").query(
         ["area_code", "hazard_type"], ["n_contracts", "avg_settled_price", "avg_discount_rate"],
         where="property_type = '戸建' AND contract_month >= DATE'2024-01-01'",
         order_by=["area_code", "hazard_type"])
@@ -97,29 +97,35 @@ def metric_query(spark: SparkSession, root: str) -> DataFrame:
 
 def metric_property(spark: SparkSession, root: str) -> DataFrame:
     """Property view at its finest grain."""
-    return Lake(spark, root, as_of=AS_OF, store_properties=True).property_view().query(
+    return Lake(spark, root, as_of=AS_OF, store_properties=True).view("metric_property").query(
         ["property_type", "status", "zoning_name", "walk_band", "flood_depth_class"])
 
 
 def metric_customer(spark: SparkSession, root: str) -> DataFrame:
     """Customer view at its finest grain."""
-    return Lake(spark, root, as_of=AS_OF).customer_view().query(
+    return Lake(spark, root, as_of=AS_OF).view("metric_customer").query(
         ["rm_segment", "life_stage", "age_band", "gender"])
 
 
 def metric_funnel(spark: SparkSession, root: str) -> DataFrame:
     """Funnel view at its finest grain."""
-    return Lake(spark, root).funnel_view().query(
+    return Lake(spark, root).view("metric_funnel").query(
         ["office_id", "inquiry_month", "visit_kind", "property_type"])
 
 
 def kpi_funnel_rates(spark: SparkSession, root: str) -> DataFrame:
     """The three conversion rates by office and inquiry month."""
-    return Lake(spark, root).funnel_view().query(
+    return Lake(spark, root).view("metric_funnel").query(
         ["office_id", "inquiry_month"],
         ["rate_kakyou_to_naiken", "rate_naiken_to_moushikomi", "rate_moushikomi_to_seiyaku"])
 
 
+def metric_views_from_text(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    """Every measure of the four business views as a grand total, from the views' texts alone."""
+    texts = {name: metric_views.view_text(name) for name in metric_views.BUSINESS_VIEWS}
+    return metric_views.grand_totals(spark, texts, Lake(spark, root, as_of=as_of).tables, as_of)
+
+
 # ---------------------------------------------------------------- marts
 
 def gd_office_monthly_sales(spark: SparkSession, root: str) -> DataFrame:

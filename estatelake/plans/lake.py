@@ -7,12 +7,20 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from estatelake.functions.bands import hazard_type
 from estatelake.operators import enrich, facts, marts, metric_views, silver, spatial
+from estatelake.operators.metrics import MetricView, Tables
 from estatelake.session import ensure_checkpoint_dir
-from estatelake.tables import Tables
+from estatelake.tables import Tables as RawTables
 
 HAZARD_LAYERS = ["flood", "landslide"]
 
+# Enriched columns that come from one map layer, and those that need the whole enrichment.
+LAYER_OF = {"zoning_name": "zoning", "flood_depth_class": "flood", "landslide_hazard_grade": "landslide",
+            "admin_code": "admin", "population": "pop_mesh"}
+ENRICHED_ONLY = {"station_id", "station_distance_m", "station_walk_minutes", "landprice_estimate", "landprice_ratio",
+                 "landprice_null_reason", "analyst_mask_lat", "analyst_mask_lng", "viewer_mask_lat", "viewer_mask_lng"}
+
 # Stored degree-converted map layers, per (application, tables folder).
 _GEO_LAYERS: dict[tuple[str, str], DataFrame] = {}
 
@@ -35,7 +43,7 @@ class Lake:
         self.silver_root = silver_root
         self.spark = spark
         ensure_checkpoint_dir(spark)
-        self.t = Tables(spark, root)
+        self.t = RawTables(spark, root)
         self.as_of = as_of
         self.mesh_year = mesh_year
 
@@ -118,35 +126,34 @@ class Lake:
                                     self.hazards if with_hazard else None,
                                     extra_contract_cols, extra_property_cols)
 
-    def add_hazard(self, df: DataFrame) -> DataFrame:
-        from estatelake.functions.bands import hazard_type
-        return (df.join(self.hazards, "property_id", "left")
-                .withColumn("hazard_type", hazard_type("landslide_hazard_grade", "flood_depth_class")))
-
     # metric views -------------------------------------------------------
-    def sales_view(self):
-        return metric_views.sales_summary_view(
-            lambda: self.facts(with_hazard=False, extra_contract_cols=("payment_method",)), self.add_hazard)
-
-    def property_view(self):
-        geo_cols = self.polygon_attributes(["zoning", "flood"]).select(
-            "property_id", "zoning_name", "flood_depth_class")
-        return metric_views.property_view(self.properties, metric_views.add_columns_by_property(geo_cols),
-                                          self.as_of)
-
     @cached_property
     def rm_segments(self) -> DataFrame:
         return marts.customer_rm_segment(self.inquiries, self.contracts, self.as_of)
 
-    def customer_view(self):
-        return metric_views.customer_view(self.customers, self.rm_segments)
-
-    def funnel_view(self):
-        return metric_views.funnel_view(self.inquiries, self.properties)
-
-
-def lake(spark: SparkSession, root: str, **kw) -> Lake:
-    return Lake(spark, root, **kw)
-
-
-__all__ = ["Lake", "lake", "F"]
+    def geo_columns(self, columns: set[str]) -> DataFrame:
+        """property_id and those of the enriched columns that are asked for, testing only the layers they need."""
+        hazard = "hazard_type" in columns
+        layers = [c for c in LAYER_OF if c in columns or hazard and LAYER_OF[c] in HAZARD_LAYERS]
+        others = sorted(ENRICHED_ONLY & columns)
+        stored = self._stored("property_geo_enriched")
+        if stored is None:
+            stored = self.geo_enriched if others else self.polygon_attributes([LAYER_OF[c] for c in layers])
+        found = stored.select("property_id", *layers, *others)
+        return found.withColumn("hazard_type", hazard_type("landslide_hazard_grade", "flood_depth_class")) if hazard else found
+
+    @property
+    def tables(self) -> Tables:
+        """The silver, enriched and gold tables by the names that metric view texts use."""
+        return {
+            "sl_contracts": lambda _: self.contracts,
+            "sl_properties": lambda _: metric_views.with_walk_band(self.properties),
+            "sl_customers": lambda _: metric_views.with_age_band(self.customers),
+            "sl_inquiries": lambda _: self.inquiries,
+            "sl_offices": lambda _: self.offices,
+            "sl_property_geo_enriched": self.geo_columns,
+            "gd_customer_rm_segment": lambda _: self.rm_segments,
+        }
+
+    def view(self, name: str) -> MetricView:
+        return metric_views.load_view(self.spark, name, self.tables, self.as_of)

@@ -46,7 +46,7 @@ def test_jobs_over_stored_silver_layer(spark, sf0001, con, tmp_path):
 
     silver_layer.build_silver_layer(spark, sf0001, str(tmp_path / "silver"))
     lk = Lake(spark, sf0001, silver_root=str(tmp_path / "silver"))
-    got = rows_spark(lk.sales_view().query(["office_id", "contract_month"],
+    got = rows_spark(lk.view("metric_sales_summary").query(["office_id", "contract_month"],
                                            ["n_contracts", "total_settled_price", "avg_discount_rate"]))
     want = rows_duck(con, reference_sql.sql_for("kpi_office_month"))
     assert diff(got, want) is None

@@ -49,7 +49,7 @@ def test_funnel_rates_use_current_stage_counts(spark):
         [(f"IQ{i:06d}", 1, dt.date(2024, 1, 5), "来店", s, None) for i, s in enumerate(stages)],
         "inquiry_id string, office_id bigint, inquiry_date date, visit_kind string, funnel_stage string, property_id bigint")
     props = spark.createDataFrame([], "property_id bigint, property_type string")
-    r = metric_views.funnel_view(inq, props).query([]).first()
+    r = metric_views.load_view(spark, "metric_funnel", {"sl_inquiries": inq, "sl_properties": props}).query([]).first()
     assert r.n_total == 11
     assert (r.rate_kakyou_to_naiken, r.rate_naiken_to_moushikomi, r.rate_moushikomi_to_seiyaku) == (0.2, 0.5, 3.0)
 
@@ -58,7 +58,7 @@ def test_funnel_rate_null_without_viewings(spark):
     inq = spark.createDataFrame([("IQ1", 1, dt.date(2024, 1, 5), "来店", "申込", None)],
                                 "inquiry_id string, office_id bigint, inquiry_date date, visit_kind string, funnel_stage string, property_id bigint")
     props = spark.createDataFrame([], "property_id bigint, property_type string")
-    assert metric_views.funnel_view(inq, props).query([]).first().rate_naiken_to_moushikomi is None
+    assert metric_views.load_view(spark, "metric_funnel", {"sl_inquiries": inq, "sl_properties": props}).query([]).first().rate_naiken_to_moushikomi is None
 
 
 def test_customer_without_segment_counted_not_averaged(spark):
@@ -66,7 +66,8 @@ def test_customer_without_segment_counted_not_averaged(spark):
                                  "customer_id bigint, age int, gender string, life_stage string")
     seg = spark.createDataFrame([(1, "loyal", 2, 200)],
                                 "customer_id bigint, rm_segment string, n_contracts bigint, total_settled_price bigint")
-    r = metric_views.customer_view(cust, seg).query([]).first()
+    r = metric_views.load_view(spark, "metric_customer", {
+        "sl_customers": metric_views.with_age_band(cust), "gd_customer_rm_segment": seg}).query([]).first()
     assert r.n_customers == 2 and r.avg_n_contracts == 2.0 and r.avg_total_settled_price == 200.0
 
 
