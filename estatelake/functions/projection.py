@@ -21,8 +21,11 @@ GRS80_A = 6378137.0
 GRS80_F = 1 / 298.257222101
 
 # Plane-rectangular zones by EPSG code: (origin latitude, origin longitude) in degrees.
-# EPSG:6677 is JGD2011 zone IX (Tokyo and surroundings): 36°N, 139°50'E.
+# JGD2011 zones II (Fukuoka), VI (Osaka), VII (Aichi) and IX (Tokyo and surroundings).
 PLANE_ZONES = {
+    "EPSG:6670": (33.0, 131.0),
+    "EPSG:6674": (36.0, 136.0),
+    "EPSG:6675": (36.0, 137.0 + 10.0 / 60.0),
     "EPSG:6677": (36.0, 139.0 + 50.0 / 60.0),
 }
 PLANE_SCALE = 0.9999
@@ -131,8 +134,13 @@ def zone(crs: str) -> TransverseMercator:
 
 
 def vertex_to_degrees(crs_col: Column, x: Column, y: Column) -> tuple[Column, Column]:
-    """(lng, lat) of a vertex given its layer's CRS; geographic CRSs pass through."""
-    lng, lat = x, y
+    """(lng, lat) of a vertex given its layer's CRS; geographic CRSs pass through.
+
+    An unknown or null CRS fails the job and is named, so that metres never pass as degrees.
+    """
+    unknown = F.raise_error(F.concat(F.lit("unknown coordinate system: "), F.coalesce(crs_col, F.lit("null"))))
+    lng = F.when(crs_col.isin(*GEOGRAPHIC_CRS), x).otherwise(unknown.cast("double"))
+    lat = F.when(crs_col.isin(*GEOGRAPHIC_CRS), y).otherwise(unknown.cast("double"))
     for code in PLANE_ZONES:
         zlng, zlat = zone(code).inverse_columns(x, y)
         lng = F.when(crs_col == code, zlng).otherwise(lng)

@@ -200,11 +200,13 @@ def cell_price_near_station(facts_with_point: DataFrame, res: int = 9, max_walk:
         F.count(F.lit(1)).alias("n_contracts"), F.avg("settled_price").alias("avg_settled_price"))
 
 
-OFFICE_SEARCH_RADII_M = (50_000.0, 400_000.0, 4_096_000.0)
+OFFICE_SEARCH_RADII_M = (50_000.0, 400_000.0, *spatial.NEAREST_RADII_M[-2:])
 
 
 def office_coverage_gaps(inquiry_points: DataFrame, offices: DataFrame, res: int = 6, top: int | None = None) -> DataFrame:
-    """Cells ranked by inquiry demand times distance from the nearest office; ``top`` keeps the first ones only."""
+    """Cells ranked by inquiry demand times distance from the nearest office; ``top`` keeps the first ones only.
+
+    Without any office with coordinates, distance and score are null."""
     demand = inquiry_points.filter(F.col("lat").isNotNull()).groupBy(
         geo.point_cell("lat", "lng", res).alias("cell")).agg(F.count(F.lit(1)).alias("n_inquiries"))
     c_lat, c_lng = geo.cell_center("cell")
@@ -214,8 +216,8 @@ def office_coverage_gaps(inquiry_points: DataFrame, offices: DataFrame, res: int
                                 offices.filter(F.col("lat").isNotNull()).select("office_id", "lat", "lng"),
                                 "cell", "office_id", radii=OFFICE_SEARCH_RADII_M)
     j = centres.join(near, "cell", "left").withColumn(
-        "gap_score", F.col("n_inquiries") * F.coalesce(F.col("distance_m"), F.lit(0.0)) / 1000.0)
-    w = Window.orderBy(F.col("gap_score").desc(), F.col("cell"))
+        "gap_score", F.col("n_inquiries") * F.col("distance_m") / 1000.0)
+    w = Window.orderBy(F.col("gap_score").desc_nulls_first(), F.col("cell"))
     return (j.withColumn("gap_rank", F.row_number().over(w).cast("int")).filter(F.lit(top is None) | (F.col("gap_rank") <= (top or 0)))
             .select("gap_rank", "cell", F.col("lat").alias("center_lat"), F.col("lng").alias("center_lng"),
                     "n_inquiries", F.col("office_id").alias("nearest_office_id"),

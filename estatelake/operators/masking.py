@@ -47,6 +47,26 @@ def mask_address(address: Column, role: str) -> Column:
             .otherwise(F.lit(REDACTED)))
 
 
+# A digit, and what may stand between two digits of one phone number.
+_DIGIT, _GAP = "[0-9０-９]", "[-－ \u3000]?"
+# Noncharacters that no stored text holds; they mark where a phone number begins and ends.
+_OPEN, _CLOSE = "\ufdd0", "\ufdd1"
+PHONE_DIGITS = 10
+
+
+def mask_phones_in_text(text: Column, role: str) -> Column:
+    """Hide all but the last four digits of each phone number inside a free text.
+
+    A phone number is a longest run of at least ten digits with at most one hyphen or
+    space between two of them.  All other characters stay as written.
+    """
+    if normalise_role(role) == "admin":
+        return text
+    marked = F.regexp_replace(text, f"{_DIGIT}(?:{_GAP}{_DIGIT}){{{PHONE_DIGITS - 1},}}", f"{_OPEN}$0{_CLOSE}")
+    hidden = F.regexp_replace(marked, f"{_DIGIT}(?=(?:{_GAP}{_DIGIT}){{4,}}{_CLOSE})", "*")
+    return F.regexp_replace(hidden, f"[{_OPEN}{_CLOSE}]", "")
+
+
 def mask_exact(coord: Column, role: str) -> Column:
     return coord if normalise_role(role) == "admin" else F.lit(None).cast("double")
 
@@ -77,6 +97,14 @@ def secure_properties(properties: DataFrame, mask_points: DataFrame, role: str)
         "property_type", "area_code", "listing_price", "status")
 
 
+def secure_inquiries(inquiries: DataFrame, role: str, office_id: int) -> DataFrame:
+    """Inquiries of one office with masked memos; admin sees all offices and plain memos."""
+    r = normalise_role(role)
+    rows = inquiries if r == "admin" else inquiries.where(F.col("office_id") == office_id)
+    return rows.select(F.lit(r).alias("role"), "inquiry_id", "office_id", "customer_id", "property_id", "inquiry_date",
+                       "visit_kind", "funnel_stage", mask_phones_in_text(F.col("memo"), r).alias("memo"))
+
+
 def register_secure_view(df: DataFrame, name: str, role: str) -> DataFrame:
     """Expose a masked DataFrame as the temporary view ``{name}_{role}``.
 

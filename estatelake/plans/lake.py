@@ -11,6 +11,7 @@ from estatelake.functions.bands import hazard_type
 from estatelake.operators import enrich, facts, marts, metric_views, silver, spatial
 from estatelake.operators.metrics import MetricView, Tables
 from estatelake.session import ensure_checkpoint_dir
+from estatelake.sources.sinks import table_exists
 from estatelake.tables import Tables as RawTables
 
 HAZARD_LAYERS = ["flood", "landslide"]
@@ -48,14 +49,15 @@ class Lake:
         self.mesh_year = mesh_year
 
     # silver ------------------------------------------------------------
-    def _stored(self, name: str) -> DataFrame | None:
+    def stored(self, name: str) -> DataFrame | None:
         if self.silver_root is None:
             return None
-        return self.spark.read.parquet(f"{self.silver_root.rstrip('/')}/{name}")
+        path = f"{self.silver_root.rstrip('/')}/{name}"
+        return self.spark.read.parquet(path) if table_exists(self.spark, path) else None
 
     @cached_property
     def properties(self) -> DataFrame:
-        stored = self._stored("properties")
+        stored = self.stored("properties")
         if stored is not None:
             return stored
         p = silver.silver_properties(self.t.properties)
@@ -63,22 +65,22 @@ class Lake:
 
     @cached_property
     def customers(self) -> DataFrame:
-        stored = self._stored("customers")
+        stored = self.stored("customers")
         return stored if stored is not None else silver.silver_customers(self.t.customers)
 
     @cached_property
     def offices(self) -> DataFrame:
-        stored = self._stored("offices")
+        stored = self.stored("offices")
         return stored if stored is not None else silver.silver_offices(self.t.offices)
 
     @cached_property
     def inquiries(self) -> DataFrame:
-        stored = self._stored("inquiries")
+        stored = self.stored("inquiries")
         return stored if stored is not None else silver.silver_inquiries(self.t.inquiries)
 
     @cached_property
     def contracts(self) -> DataFrame:
-        stored = self._stored("contracts")
+        stored = self.stored("contracts")
         return stored if stored is not None else silver.silver_contracts(self.t.contracts)
 
     # geo ---------------------------------------------------------------
@@ -103,6 +105,9 @@ class Lake:
     @cached_property
     def hazards(self) -> DataFrame:
         """Per property: landslide grade and flood class (only the two hazard layers)."""
+        stored = self.stored("property_hazards")
+        if stored is not None:
+            return stored
         return self.polygon_attributes(HAZARD_LAYERS).select(
             "property_id", "landslide_hazard_grade", "flood_depth_class")
 
@@ -136,7 +141,7 @@ class Lake:
         hazard = "hazard_type" in columns
         layers = [c for c in LAYER_OF if c in columns or hazard and LAYER_OF[c] in HAZARD_LAYERS]
         others = sorted(ENRICHED_ONLY & columns)
-        stored = self._stored("property_geo_enriched")
+        stored = self.stored("property_geo_enriched")
         if stored is None:
             stored = self.geo_enriched if others else self.polygon_attributes([LAYER_OF[c] for c in layers])
         found = stored.select("property_id", *layers, *others)

@@ -36,6 +36,12 @@ def build_silver_layer(spark: SparkSession, root: str, silver_root: str) -> Data
     return reduce(DataFrame.unionByName, out)
 
 
+def build_enriched_layer(spark: SparkSession, root: str, silver_root: str) -> DataFrame:
+    """Store the geo-enriched properties beside the silver tables, for views and marts to read."""
+    lake = Lake(spark, root, silver_root=silver_root, store_properties=True)
+    return write_table(lake.geo_enriched, f"{silver_root}/property_geo_enriched")
+
+
 def silver_layer_build(spark: SparkSession, root: str) -> DataFrame:
     """Build the silver layer in a fresh folder below the shared work root."""
     return build_silver_layer(spark, root, fresh_dir(spark, "silver"))

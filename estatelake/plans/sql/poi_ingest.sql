@@ -5,8 +5,7 @@ WITH p AS (
      OR (region = 'chubu' AND lat BETWEEN 34.55 AND 35.60 AND lng BETWEEN 136.60 AND 137.85)
      OR (region = 'kyushu' AND lat BETWEEN 33.10 AND 34.10 AND lng BETWEEN 130.00 AND 131.10))),
 r AS (
-  SELECT *, row_number() OVER (PARTITION BY region, osm_type, osm_id ORDER BY
-           (name IS NULL)::INT + (brand IS NULL)::INT, tag NULLS FIRST, name NULLS FIRST, brand NULLS FIRST,
-           lat NULLS FIRST, lng NULLS FIRST) AS rn
+  SELECT *, row_number() OVER (PARTITION BY region, osm_type, osm_id
+           ORDER BY tag NULLS LAST, name NULLS LAST, brand NULLS LAST, lat NULLS LAST, lng NULLS LAST) AS rn
   FROM p)
-SELECT region, osm_type, osm_id, tag, name, brand, lat, lng FROM r WHERE rn = 1
+SELECT region, osm_type, osm_id, tag, name, brand, lat, lng FROM r WHERE rn = 1 OR osm_type IS NULL OR osm_id IS NULL
