@@ -75,9 +75,14 @@ def expect_or_fail(df: DataFrame, rules: list[Rule], unique_key: list[str] | Non
     return df
 
 
-def null_count(cols: list[str], name: str = "_nulls") -> Column:
-    """Number of NULL values among ``cols``: a cheap tie-break that prefers complete rows."""
-    return reduce(lambda a, b: a + b, [F.col(c).isNull().cast("int") for c in cols], F.lit(0)).alias(name)
+def packed_row(order: list[str], columns: list[str]) -> Column:
+    """A row as a struct that compares by ``order``, then by the other columns in turn, nulls last."""
+    names = [*order, *[c for c in columns if c not in order]]
+    return F.struct(*[x for c in names for x in (F.col(c).isNull().alias(f"no_{c}"), F.col(c).alias(c))])
+
+
+def unpacked_row(packed: str, columns: list[str]) -> list[Column]:
+    return [F.col(f"{packed}.{c}").alias(c) for c in columns]
 
 
 def one_per_key(df: DataFrame, keys: list[str], order: list[str], largest: bool) -> DataFrame:
@@ -86,20 +91,12 @@ def one_per_key(df: DataFrame, keys: list[str], order: list[str], largest: bool)
     Expressed as a grouped max/min over a struct, so Spark aggregates
     partially before the shuffle: a key holding a large share of the rows is
     reduced map-side instead of landing whole in one task.  Ties on the
-    order columns go to the row with fewer NULLs (for the smallest), then to
-    the remaining columns in order, which keeps the choice deterministic.
+    order columns go to the larger (or smaller) value of each remaining column
+    in turn; a null loses against any value.
     """
     rest = [c for c in df.columns if c not in keys]
-    # remaining ties: for the smallest, fewer NULLs first; then the row itself
-    ties = [] if largest else [null_count(rest)]
-    packed = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)], *ties,
-                      F.struct(*rest).alias("_row"))
-    agg = F.max(packed) if largest else F.min(packed)
-    return (
-        df.groupBy(*keys).agg(agg.alias("_best"))
-        .select(*keys, "_best._row.*")
-        .select(*df.columns)
-    )
+    best = F.max(F.struct(*order, *[c for c in rest if c not in order])) if largest else F.min(packed_row(order, rest))
+    return df.groupBy(*keys).agg(best.alias("_best")).select(*keys, *unpacked_row("_best", rest)).select(*df.columns)
 
 
 def detect_duplicates(df: DataFrame, keys: list[str], order: list[str], tag: str) -> DataFrame:

@@ -32,13 +32,9 @@ s_customers AS (
 s_inquiries AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT t.*, row_number() OVER (PARTITION BY inquiry_id
-             ORDER BY received_at, source_file, funnel_stage,
-                      (customer_id IS NULL)::INT + (office_id IS NULL)::INT + (property_id IS NULL)::INT
-                      + (inquiry_date IS NULL)::INT + (visit_kind IS NULL)::INT + (status IS NULL)::INT
-                      + (memo IS NULL)::INT,
-                      customer_id NULLS FIRST, office_id NULLS FIRST, property_id NULLS FIRST,
-                      inquiry_date NULLS FIRST, visit_kind NULLS FIRST, funnel_stage NULLS FIRST,
-                      status NULLS FIRST, memo NULLS FIRST) AS rn
+             ORDER BY received_at, source_file, funnel_stage, customer_id NULLS LAST, office_id NULLS LAST,
+                      property_id NULLS LAST, inquiry_date NULLS LAST, visit_kind NULLS LAST, status NULLS LAST,
+                      memo NULLS LAST) AS rn
     FROM (SELECT TRIMU(inquiry_id) AS inquiry_id, customer_id, office_id, property_id, inquiry_date,
                  TRIMU(visit_kind) AS visit_kind, TRIMU(funnel_stage) AS funnel_stage, TRIMU(status) AS status,
                  TRIMU(memo) AS memo, received_at, TRIMU(source_file) AS source_file FROM inquiries) t
@@ -48,14 +44,9 @@ s_inquiries AS (
 s_contracts AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT t.*, row_number() OVER (PARTITION BY contract_id
-             ORDER BY received_at, source_file, settled_price,
-                      (inquiry_id IS NULL)::INT + (customer_id IS NULL)::INT + (office_id IS NULL)::INT
-                      + (property_id IS NULL)::INT + (contract_date IS NULL)::INT + (discount_amount IS NULL)::INT
-                      + (commission IS NULL)::INT + (payment_method IS NULL)::INT,
-                      inquiry_id NULLS FIRST, customer_id NULLS FIRST, office_id NULLS FIRST,
-                      property_id NULLS FIRST, contract_date NULLS FIRST, settled_price NULLS FIRST,
-                      listing_price NULLS FIRST, discount_amount NULLS FIRST, commission NULLS FIRST,
-                      payment_method NULLS FIRST) AS rn
+             ORDER BY received_at, source_file, settled_price, inquiry_id NULLS LAST, customer_id NULLS LAST,
+                      office_id NULLS LAST, property_id NULLS LAST, contract_date NULLS LAST, listing_price NULLS LAST,
+                      discount_amount NULLS LAST, commission NULLS LAST, payment_method NULLS LAST) AS rn
     FROM (SELECT contract_id, TRIMU(inquiry_id) AS inquiry_id, customer_id, office_id, property_id,
                  contract_date, settled_price, listing_price, discount_amount, commission,
                  TRIMU(payment_method) AS payment_method, received_at, TRIMU(source_file) AS source_file
