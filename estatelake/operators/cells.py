@@ -1,5 +1,5 @@
 """Hex-cell operators: point cells, polygon fill, k-rings, centres, fallback flags,
-vertex thinning, dissolving fragments, the ring-growing nearest search, and
+vertex thinning, the ring-growing nearest search, and
 cell-level aggregates."""
 
 from __future__ import annotations
@@ -79,85 +79,6 @@ def spatial_vertices():
     return geo.geometry_vertices("geometry")
 
 
-def dissolve(features_deg: DataFrame, key: str) -> DataFrame:
-    """One geometry per key: outlines of fragments merged where they share edges.
-
-    Edges are exploded and keyed by their rounded end points regardless of
-    direction; an edge that two fragments of the same key share (an
-    internal boundary) cancels.  Parts whose edges all survive are kept as
-    they are; parts touching a cancelled edge are rebuilt by chaining the
-    surviving edges into rings in a per-key ``applyInPandas`` (bounded by
-    one area's boundary).  The output is a multipolygon per key.
-    """
-    import pandas as pd
-
-    def rnd(c):
-        return F.round(c, 9)
-
-    parts = features_deg.select(key, "feature_id", F.posexplode("geometry").alias("part_no", "part"))
-    rings = parts.select(key, "feature_id", "part_no", F.posexplode("part").alias("ring_no", "ring"))
-    edges = rings.select(key, "feature_id", "part_no", "ring_no", F.explode(F.arrays_zip(
-        F.slice("ring", 1, F.size("ring") - 1).alias("a"), F.slice("ring", 2, F.size("ring") - 1).alias("b"))).alias("e"))
-    ek = edges.select(key, F.col("e.a.x").alias("ax"), F.col("e.a.y").alias("ay"),
-                      F.col("e.b.x").alias("bx"), F.col("e.b.y").alias("by"),
-                      F.least(F.struct(rnd(F.col("e.a.x")), rnd(F.col("e.a.y"))),
-                              F.struct(rnd(F.col("e.b.x")), rnd(F.col("e.b.y")))).alias("k1"),
-                      F.greatest(F.struct(rnd(F.col("e.a.x")), rnd(F.col("e.a.y"))),
-                                 F.struct(rnd(F.col("e.b.x")), rnd(F.col("e.b.y")))).alias("k2"))
-    counts = ek.groupBy(key, "k1", "k2").agg(F.count(F.lit(1)).alias("n"), F.first("ax").alias("ax"),
-                                              F.first("ay").alias("ay"), F.first("bx").alias("bx"),
-                                              F.first("by").alias("by"))
-    boundary = counts.filter(F.col("n") == 1).select(key, "ax", "ay", "bx", "by")
-
-    schema = f"{key} string, geometry array<array<array<struct<x:double,y:double>>>>"
-
-    def inside(pt, ring):
-        x, y = pt
-        odd = False
-        for (ax, ay), (bx, by) in zip(ring, ring[1:]):
-            if (ay > y) != (by > y) and x < (bx - ax) * (y - ay) / (by - ay) + ax:
-                odd = not odd
-        return odd
-
-    def chain(pdf: pd.DataFrame) -> pd.DataFrame:
-        k = pdf[key].iloc[0]
-        nxt: dict[tuple, list[tuple]] = {}
-        for ax, ay, bx, by in zip(pdf.ax, pdf.ay, pdf.bx, pdf.by):
-            a, b = (round(ax, 9), round(ay, 9)), (round(bx, 9), round(by, 9))
-            nxt.setdefault(a, []).append(b)
-            nxt.setdefault(b, []).append(a)
-        used: set[frozenset] = set()
-        rings = []
-        for start in sorted(nxt):
-            for first in nxt[start]:
-                if frozenset((start, first)) in used:
-                    continue
-                ring, cur = [start], first
-                used.add(frozenset((start, first)))
-                while cur != start:
-                    ring.append(cur)
-                    options = [q for q in nxt[cur] if frozenset((cur, q)) not in used]
-                    if not options:
-                        break
-                    used.add(frozenset((cur, options[0])))
-                    cur = options[0]
-                ring.append(start)
-                if len(ring) >= 4 and ring[-1] == ring[0]:
-                    rings.append(ring)
-        # nesting depth by containment of a vertex: even depth = outline, odd = hole
-        depth = [sum(1 for j, o in enumerate(rings) if j != i and inside(r[0], o)) for i, r in enumerate(rings)]
-        parts = {i: [rings[i]] for i, d in enumerate(depth) if d % 2 == 0}
-        for i, d in enumerate(depth):
-            if d % 2 == 1:
-                owners = [j for j in parts if inside(rings[i][0], rings[j]) and depth[j] == d - 1]
-                if owners:
-                    parts[owners[0]].append(rings[i])
-        geom = [[[{"x": x, "y": y} for x, y in r] for r in part] for part in parts.values()]
-        return pd.DataFrame({key: [k], "geometry": [geom]})
-
-    return boundary.groupBy(key).applyInPandas(chain, schema)
-
-
 def knn_adaptive(points: DataFrame, sites: DataFrame, id_col: str, site_id: str, res: int = 9,
                  max_k: int = 10, n: int = 3, max_m: float = 2000.0) -> DataFrame:
     """Ring-growing nearest search on the hex grid.

@@ -30,7 +30,10 @@ def property_points(properties: DataFrame) -> DataFrame:
 
 def layer_matches(properties: DataFrame, features_deg: DataFrame, layers: list[str] | None = None,
                   predicate: str = "covers") -> DataFrame:
-    """(property_id, feature_id, layer attributes) for every containing feature."""
+    """(property_id, feature_id, layer attributes) for every containing feature.
+
+    Features may also come cut into cells, see ``spatial.clipped_cells``.
+    """
     f = features_deg if layers is None else features_deg.filter(F.col("layer").isin(layers))
     return spatial.join_points_polygons(property_points(properties), f, predicate,
                                         "property_id", keep=LAYER_COLUMNS)
@@ -66,7 +69,8 @@ def polygon_attributes(properties: DataFrame, features_deg: DataFrame, mesh_year
     count of containing polygons; landslide: special warning beats warning;
     admin: smallest code; population mesh: smallest mesh code of the year.
     """
-    reduced = _reduce_layers(layer_matches(properties, features_deg, layers), mesh_year)
+    wanted = features_deg.filter((F.col("layer") != "pop_mesh") | (F.col("year") == mesh_year))
+    reduced = _reduce_layers(layer_matches(properties, wanted, layers), mesh_year)
     out = properties.select("property_id").join(reduced, "property_id", "left")
     return out.withColumn("n_flood_polygons", F.coalesce("n_flood_polygons", F.lit(0)).cast("bigint"))
 
@@ -132,10 +136,10 @@ def admin_representative_points(features_deg: DataFrame) -> DataFrame:
     return spatial.representative_points(admin, "admin_code")
 
 
-def property_geo_enriched(properties: DataFrame, features_deg: DataFrame, land_prices: DataFrame,
+def property_geo_enriched(properties: DataFrame, features_deg: DataFrame, area_cells: DataFrame, land_prices: DataFrame,
                           stations: DataFrame, mesh_year: int = 2030) -> DataFrame:
     """One row per property with every layer, the land-price estimate and mask points."""
-    polys = polygon_attributes(properties, features_deg, mesh_year)
+    polys = polygon_attributes(properties, area_cells, mesh_year)
     station = enrich_nearest_station(properties, stations)
     price = enrich_landprice(properties, landprice_nearest_sites(properties, land_prices))
     reps = admin_representative_points(features_deg)

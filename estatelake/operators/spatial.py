@@ -3,8 +3,8 @@
 A bare spatial predicate gives Spark nothing to hash or sort on, so it
 plans a nested loop.  Every join here first maps both sides to cell ids,
 equi-joins on the id (a shuffle or, when adaptive execution measures one
-side small, a broadcast), applies the cheap bounding-box test, and only
-then runs the exact test on the surviving candidate pairs.
+side small, a broadcast), and only then runs the exact test on pairs that
+the cells leave open.
 
 Point-in-polygon ("cover" indexing)
     Each polygon is indexed by every hex cell whose centre lies within one
@@ -13,8 +13,9 @@ Point-in-polygon ("cover" indexing)
     each of those resolutions.  A point inside a polygon's box always falls
     in one of the polygon's cells, so the join loses no match however thin
     the polygon is, and since a point has exactly one cell per resolution no
-    pair is produced twice.  Geometry is attached by feature id only after
-    the box test, so vertex lists are never replicated per cell.
+    pair is produced twice.  A cell without an edge is wholly inside or gone;
+    the others carry only the edges that can decide about their points, so a
+    large polygon is many small keys and is never joined by its id.
 
 Points within a radius
     Sites are bucketed on a latitude/longitude grid whose cells are at
@@ -95,6 +96,13 @@ def _approx_cells(res: int):
     return (dy / (1.5 * s) + 1) * (dx / (math.sqrt(3) * s) + 1)
 
 
+def _cover(budget: int):
+    """The ids of the cells that cover a feature's box, at the finest resolution within ``budget`` cells."""
+    args = [F.col("min_lat"), F.col("min_lng"), F.col("max_lat"), F.col("max_lng")]
+    cells = {r: geo.cells_in_box(*args, res=r, margin_m=geo.edge_m(r) * 1.001) for r in JOIN_RESOLUTIONS}
+    return F.when(_approx_cells(9) <= budget, cells[9]).when(_approx_cells(8) <= budget, cells[8]).otherwise(cells[6])
+
+
 def cover_cells(bounded: DataFrame, budget: int = COVER_CELL_BUDGET) -> DataFrame:
     """(feature_id, cell) index rows for features with bounds columns.
 
@@ -102,15 +110,35 @@ def cover_cells(bounded: DataFrame, budget: int = COVER_CELL_BUDGET) -> DataFram
     stays within ``budget`` cells (6 otherwise), so index size tracks the
     number of features rather than their area.
     """
-    res = (F.when(_approx_cells(9) <= budget, F.lit(9))
-           .when(_approx_cells(8) <= budget, F.lit(8)).otherwise(F.lit(6)))
-    args = [F.col("min_lat"), F.col("min_lng"), F.col("max_lat"), F.col("max_lng")]
+    return bounded.select("feature_id", F.explode(_cover(budget)).alias("cell"))
 
-    def cov(r: int):
-        return geo.cells_in_box(*args, res=r, margin_m=geo.edge_m(r) * 1.001)
 
-    cells = F.when(res == 9, cov(9)).when(res == 8, cov(8)).otherwise(cov(6))
-    return bounded.select("feature_id", F.explode(cells).alias("cell"))
+def clipped_cells(features: DataFrame, keep: tuple[str, ...] = (), budget: int = COVER_CELL_BUDGET) -> DataFrame:
+    """(feature_id, cell, whole, edges, keep): features cut into cells, so a large one is many keys.
+
+    ``whole`` marks cells without an edge that lie inside; their points need no further test.
+    Other cells hold the edges that can decide about a point in them: those level with the
+    cell, from its left side on to the right, where the test's ray runs.  Cells outside are left out.
+    """
+    edges = F.col("edges") if "edges" in features.columns else geo.geometry_edges("geometry")
+    half = F.array(*[F.lit(geo.edge_m(r) * 1.001) for r in range(max(JOIN_RESOLUTIONS) + 1)])
+    half_of = lambda cell: F.element_at(half, geo.cell_res(cell) + 1)
+    clip = lambda wanted: F.transform("edges", lambda part: F.transform(part, lambda ring: F.filter(ring, wanted)))
+    span = lambda e, axis: (F.least(e["a"][axis], e["b"][axis]), F.greatest(e["a"][axis], e["b"][axis]))
+    # Rows of cells first: each row clips the edges once, and its cells look only at those left.
+    rows = (with_bounds(features.select("feature_id", "geometry", edges.alias("edges"), *keep)).withColumn("cells", _cover(budget))
+            .withColumn("row", F.explode(F.array_distinct(F.transform("cells", geo.cell_r))))
+            .withColumn("cells", F.filter("cells", lambda c: geo.cell_r(c) == F.col("row"))))
+    high = half_of(F.col("cells")[0]) / geo.plane_y_value(1.0)
+    rows = rows.withColumns({"lat": geo.cell_center(F.col("cells")[0])[0], "high": high})
+    level = lambda e: (span(e, "y")[1] >= F.col("lat") - F.col("high")) & (span(e, "y")[0] <= F.col("lat") + F.col("high"))
+    cells = rows.select("feature_id", *keep, "lat", clip(level).alias("edges"), F.explode("cells").alias("cell"))
+    cells = cells.withColumns({"lng": geo.cell_center("cell")[1], "wide": half_of("cell") / geo.plane_x_value(1.0)})
+    touched = F.exists("edges", lambda part: F.exists(part, lambda ring: F.exists(
+        ring, lambda e: (span(e, "x")[0] <= F.col("lng") + F.col("wide")) & (span(e, "x")[1] >= F.col("lng") - F.col("wide")))))
+    onward = clip(lambda e: span(e, "x")[1] >= F.col("lng") - F.col("wide"))
+    return (cells.withColumn("whole", ~touched).where(~F.col("whole") | geo.edges_cover("edges", "lng", "lat"))
+            .select("feature_id", "cell", "whole", F.when(~F.col("whole"), onward).alias("edges"), *keep))
 
 
 def point_join_cells(points: DataFrame, lat: str = "lat", lng: str = "lng") -> DataFrame:
@@ -125,25 +153,16 @@ def join_points_polygons(points: DataFrame, features: DataFrame, predicate: str
 
     ``points`` has ``id_col``, ``lat``, ``lng``; ``features`` has
     ``feature_id`` and ``geometry`` in degrees plus any columns named in
-    ``keep``.  ``predicate`` is ``covers`` (boundary counts as inside) or
+    ``keep``, or is the result of ``clipped_cells``.  ``predicate`` is ``covers`` (boundary counts as inside) or
     ``contains`` (strictly inside).  Returns ``id_col``, ``feature_id`` and
     ``keep``.
     """
-    bounded = with_bounds(features.select("feature_id", "geometry"))
-    index = cover_cells(bounded).join(
-        bounded.select("feature_id", "min_lat", "min_lng", "max_lat", "max_lng"), "feature_id")
     pts = point_join_cells(
         points.select(id_col, "lat", "lng").filter(F.col("lat").isNotNull() & F.col("lng").isNotNull()))
-    candidates = (
-        pts.join(index, "cell")
-        .filter(F.col("lat").between(F.col("min_lat"), F.col("max_lat"))
-                & F.col("lng").between(F.col("min_lng"), F.col("max_lng")))
-        .select(id_col, "feature_id", "lat", "lng")
-    )
-    edges = F.col("edges") if "edges" in features.columns else geo.geometry_edges("geometry")
-    geoms = features.select("feature_id", edges.alias("_edges"), *keep)
-    test = (geo.edges_cover if predicate == "covers" else geo.edges_contain_strict)("_edges", "lng", "lat")
-    return candidates.join(geoms, "feature_id").filter(test).select(id_col, "feature_id", *keep)
+    test = (geo.edges_cover if predicate == "covers" else geo.edges_contain_strict)("edges", "lng", "lat")
+    cells = features if "whole" in features.columns else clipped_cells(features, keep)
+    return (pts.join(cells, "cell").filter(F.col("whole") | test)
+            .select(id_col, "feature_id", *keep))
 
 
 # ------------------------------------------------------------ radius / nearest

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatelake.functions import geo
-from estatelake.operators import cells, enrich, spatial
+from estatelake.operators import cells, enrich, overlay, spatial
 from estatelake.plans.lake import Lake
 from estatelake.session import broadcast_if_small
 
@@ -56,7 +56,7 @@ def geo_simplify(spark: SparkSession, root: str, tolerance_deg: float = 1e-4) ->
 def geo_dissolve(spark: SparkSession, root: str) -> DataFrame:
     lk = Lake(spark, root)
     admin = lk.features.filter(F.col("layer") == "admin").select("admin_code", "feature_id", "geometry")
-    return cells.dissolve(admin, "admin_code")
+    return overlay.dissolve(admin, "admin_code")
 
 
 def geo_layers_build(spark: SparkSession, root: str) -> DataFrame:

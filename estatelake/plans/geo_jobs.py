@@ -24,7 +24,7 @@ def geo_envelope(spark: SparkSession, root: str) -> DataFrame:
 def _join(spark: SparkSession, root: str, predicate: str) -> DataFrame:
     lk = Lake(spark, root, store_properties=True)
     return spatial.join_points_polygons(
-        enrich.property_points(lk.properties), lk.features, predicate, "property_id", keep=("layer",))
+        enrich.property_points(lk.properties), lk.area_cells, predicate, "property_id", keep=("layer",))
 
 
 def geo_join_contains(spark: SparkSession, root: str) -> DataFrame:
@@ -162,7 +162,7 @@ def landprice_index_build(spark: SparkSession, root: str) -> DataFrame:
              .agg(F.max(F.struct("year", "lat", "lng")).alias("_l"))   # the site's latest location
              .select("landprice_id", "source", "_l.lat", "_l.lng")
              .withColumn("site_key", F.col("landprice_id") * 2 + (F.col("source") == "L02").cast("long")))
-    admin = lk.features.filter(F.col("layer") == "admin")
+    admin = lk.area_cells.filter(F.col("layer") == "admin")
     hits = spatial.join_points_polygons(sites.select("site_key", "lat", "lng"), admin, "covers", "site_key",
                                         keep=("admin_code",))
     site_admin = (hits.groupBy("site_key").agg(F.min("admin_code").alias("admin_code"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,8 +23,8 @@ LAYER_OF = {"zoning_name": "zoning", "flood_depth_class": "flood", "landslide_ha
 ENRICHED_ONLY = {"station_id", "station_distance_m", "station_walk_minutes", "landprice_estimate", "landprice_ratio",
                  "landprice_null_reason", "analyst_mask_lat", "analyst_mask_lng", "viewer_mask_lat", "viewer_mask_lng"}
 
-# Stored degree-converted map layers, per (application, tables folder).
-_GEO_LAYERS: dict[tuple[str, str], DataFrame] = {}
+# Stored map layers, per application, tables folder, name and last change of the files.
+_MAP_LAYERS: dict[tuple[str, ...], DataFrame] = {}
 
 
 class Lake:
@@ -90,17 +91,26 @@ class Lake:
 
         Every spatial test reads the converted vertices many times; storing
         them keeps the conversion from being re-evaluated inside each test.
-        The stored layer is reused by later jobs of the same session over the
-        same map file (map layers are reference data, rebuilt per session).
+        The stored layer is reused by later jobs of the same session, until
+        the map files change.
         """
-        key = (self.spark.sparkContext.applicationId, self.t.root.rstrip("/"))
-        if key not in _GEO_LAYERS:
-            n = self.spark.sparkContext.defaultParallelism
-            _GEO_LAYERS[key] = spatial.with_edges(spatial.to_degrees(self.t.map_areas)).repartition(n).checkpoint()
-        return _GEO_LAYERS[key]
+        return self._map_layer("features", lambda: spatial.with_edges(spatial.to_degrees(self.t.map_areas)).repartition(
+            self.spark.sparkContext.defaultParallelism))
+
+    @cached_property
+    def area_cells(self) -> DataFrame:
+        """The same features cut into cells, ready for joins with points."""
+        return self._map_layer("cells", lambda: spatial.clipped_cells(self.features, enrich.LAYER_COLUMNS))
+
+    def _map_layer(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        changed = self.t.map_areas.agg(F.max("_metadata.file_modification_time")).first()[0]
+        key = (self.spark.sparkContext.applicationId, self.t.root.rstrip("/"), name, str(changed))
+        if key not in _MAP_LAYERS:
+            _MAP_LAYERS[key] = build().checkpoint()
+        return _MAP_LAYERS[key]
 
     def polygon_attributes(self, layers: list[str] | None = None) -> DataFrame:
-        return enrich.polygon_attributes(self.properties, self.features, self.mesh_year, layers)
+        return enrich.polygon_attributes(self.properties, self.area_cells, self.mesh_year, layers)
 
     @cached_property
     def hazards(self) -> DataFrame:
@@ -113,7 +123,7 @@ class Lake:
 
     @cached_property
     def geo_enriched(self) -> DataFrame:
-        return enrich.property_geo_enriched(self.properties, self.features, self.t.land_prices,
+        return enrich.property_geo_enriched(self.properties, self.features, self.area_cells, self.t.land_prices,
                                             self.t.stations, self.mesh_year)
 
     @cached_property
