@@ -174,11 +174,13 @@ def transcribe(recordings: DataFrame, backend: Backend = utf8_passthrough) -> Da
 
 
 def inquiries_enriched(inquiries: DataFrame, topics: DataFrame, transcripts: DataFrame) -> DataFrame:
+    """Each inquiry with its memo's topic, its call's transcript, and the errors of both backends."""
     t = transcripts.filter(F.col("inquiry_id").isNotNull()).groupBy("inquiry_id").agg(
-        F.min(F.struct("path", "transcript")).alias("_t"))
+        F.min(F.struct("path", "transcript", "error")).alias("_t"))
     return (inquiries.select("inquiry_id", "customer_id", "office_id", "property_id")
-            .join(topics.select("inquiry_id", "topic"), "inquiry_id", "left")
-            .join(t.select("inquiry_id", F.col("_t.transcript").alias("transcript")), "inquiry_id", "left"))
+            .join(topics.select("inquiry_id", "topic", F.col("error").alias("topic_error")), "inquiry_id", "left")
+            .join(t.select("inquiry_id", F.col("_t.transcript").alias("transcript"), F.col("_t.error").alias("transcript_error")),
+                  "inquiry_id", "left"))
 
 
 CHUNK_SIZE = 500
@@ -240,35 +242,3 @@ def hashed_ngram_embedding(chunks: DataFrame, text_col: str = "chunk_to_embed",
     rows); equal texts always get equal vectors.
     """
     return chunks.select(key, _ngram_udf()(F.col(text_col)).alias("embedding"))
-
-
-def embed_chunks(chunks: DataFrame, backend: Backend | None = None) -> DataFrame:
-    if backend is None:
-        return chunks.join(hashed_ngram_embedding(chunks), "chunk_id", "left")
-    out = run_backend(chunks, "chunk_to_embed", ["chunk_id"], backend, "embedding array<float>")
-    return chunks.join(out.select("chunk_id", "embedding"), "chunk_id", "left")
-
-
-def parse_html_pages(pages: DataFrame) -> DataFrame:
-    """Default document extractor for HTML: title, language, headed sections and links
-    as a semi-structured VARIANT (tags stripped with regular expressions)."""
-    h = F.col("html")
-    body = F.regexp_replace(h, r"(?is)<(script|style)[^>]*>.*?</\1>", " ")
-    title = F.regexp_extract(h, r"(?is)<title[^>]*>(.*?)</title>", 1)
-    lang = F.nullif(F.regexp_extract(h, r"(?i)<html[^>]*\blang=\"([^\"]+)\"", 1), F.lit(""))
-    headings = F.regexp_extract_all(body, F.lit(r"(?is)<h[1-6][^>]*>(.*?)</h[1-6]>"), F.lit(1))
-    paras = F.regexp_extract_all(body, F.lit(r"(?is)<p[^>]*>(.*?)</p>"), F.lit(1))
-    links = F.regexp_extract_all(body, F.lit(r"(?i)<a[^>]*href=\"([^\"]*)\""), F.lit(1))
-
-    def strip(c):
-        return F.trim(F.regexp_replace(F.regexp_replace(c, r"<[^>]+>", " "), r"\s+", " "))
-
-    doc = F.struct(
-        strip(title).alias("title"), lang.alias("lang"),
-        F.transform(headings, strip).alias("headings"),
-        F.transform(paras, strip).alias("paragraphs"), links.alias("links"))
-    return pages.select(
-        F.col("page_id").alias("doc_id"), "url",
-        F.when(F.col("url").rlike("(?i)(jyusetsu|disclosure)"), F.lit("disclosure")).otherwise(F.lit("brochure")).alias("doc_type"),
-        F.parse_json(F.to_json(doc)).alias("parsed"),
-        F.size(paras).alias("n_paragraphs"), F.size(headings).alias("n_headings"))

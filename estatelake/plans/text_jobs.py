@@ -3,19 +3,28 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from estatelake.operators import retrieval, text
+from estatelake.operators import documents, retrieval, text
 from estatelake.plans.lake import Lake
 from estatelake.sources.sinks import persist_run_table
 
 
-def classify_memos(spark: SparkSession, root: str) -> DataFrame:
-    return text.classify_memos(Lake(spark, root).inquiries).select("inquiry_id", "topic")
+def classify_memos(spark: SparkSession, root: str, backend: text.Backend | None = None) -> DataFrame:
+    """Topic of each memo; the stored table also names the error of each row that the backend failed on."""
+    return persist_run_table(text.classify_memos(Lake(spark, root).inquiries, backend), "memo_topics").drop("error")
 
 
-def extract_profile(spark: SparkSession, root: str) -> DataFrame:
-    return text.extract_profile(Lake(spark, root).inquiries).drop("error")
+def extract_profile(spark: SparkSession, root: str, backend: text.Backend | None = None) -> DataFrame:
+    """Customer profile read from each memo, stored with the backend's errors."""
+    return persist_run_table(text.extract_profile(Lake(spark, root).inquiries, backend), "memo_profiles").drop("error")
+
+
+def inquiry_text_enrichment(spark: SparkSession, root: str, recordings: DataFrame, classifier: text.Backend | None = None,
+                            speech: text.Backend = text.utf8_passthrough) -> DataFrame:
+    """Write the enriched inquiry table: topic and transcript of each inquiry, with both backends' errors."""
+    inquiries = Lake(spark, root).inquiries
+    topics = text.classify_memos(inquiries, classifier)
+    return persist_run_table(text.inquiries_enriched(inquiries, topics, text.transcribe(recordings, speech)), "inquiries_enriched")
 
 
 def customers_enriched(spark: SparkSession, root: str) -> DataFrame:
@@ -38,23 +47,17 @@ def vector_search(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
 
 
 def parse_documents(spark: SparkSession, root: str) -> DataFrame:
-    return text.parse_html_pages(Lake(spark, root).t.pages)
+    """Sections, labelled values and links of every page."""
+    return documents.parse_documents(Lake(spark, root).t.pages)
 
 
-def document_fact_join(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
-    """For each hazard class with contracts: its sales facts beside the k passages
-    most similar to the class name (a retrieval question per class)."""
-    lk = Lake(spark, root)
-    facts = lk.facts().groupBy("hazard_type").agg(
-        F.count(F.lit(1)).alias("n_contracts"),
-        F.avg(F.when(F.col("listing_price") != 0, F.col("discount_amount") / F.col("listing_price"))).alias(
-            "avg_discount_rate"))
-    chunks = text.chunk_documents(lk.t.documents)
-    index = text.hashed_ngram_embedding(chunks)
-    qtext = facts.select(F.col("hazard_type").alias("chunk_id"), F.col("hazard_type").alias("chunk_to_embed"))
-    qvec = text.hashed_ngram_embedding(qtext).withColumnRenamed("chunk_id", "query_id")
-    hits = retrieval.search_with_queries(index, qvec, k)
-    return (facts.join(hits.withColumnRenamed("query_id", "hazard_type"), "hazard_type", "left")
-            .join(chunks.select("chunk_id", "doc_id", F.col("chunk_to_embed").alias("passage")), "chunk_id", "left")
-            .select("hazard_type", "n_contracts", "avg_discount_rate", "hit_rank", "chunk_id", "doc_id",
-                    "similarity", "passage"))
+def disclosure_hazard_audit(spark: SparkSession, root: str, disclosures: DataFrame) -> DataFrame:
+    """Flood statements of disclosure documents (doc_name, text) against the current map."""
+    return documents.disclosure_hazard_audit(disclosures, Lake(spark, root, store_properties=True).hazards)
+
+
+def document_fact_join(spark: SparkSession, root: str, disclosures: DataFrame) -> DataFrame:
+    """Each property's facts and sales beside the flood passage of its own disclosure document."""
+    lake = Lake(spark, root, store_properties=True)
+    audit = documents.disclosure_hazard_audit(disclosures, lake.hazards)
+    return documents.document_fact_join(audit, lake.properties, lake.facts(with_hazard=False))
