@@ -2,6 +2,9 @@
 
 Each stage takes (spark, docs, tables_dir), works on all documents that the stage before
 kept, and returns a DataFrame that is stored before the next stage reads it.
+
+A document is named by its doc_id: rows without one are left out by the first stage, and of
+several rows with the same one only the first by text goes on.
 """
 
 from __future__ import annotations
@@ -22,9 +25,13 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that pass the quality rules."""
-    kept = quality_verdicts(docs).where("kept").select("doc_id")
-    return docs.select(COLUMNS).join(kept, "doc_id", "left_semi")
+    """Documents that pass the quality rules, one row for each doc_id."""
+    verdicts = quality_verdicts(docs).where("doc_id is not null").groupBy("doc_id").agg(
+        F.count("*").alias("n"), F.bool_or("kept").alias("kept")).checkpoint()
+    if not verdicts.where("n > 1").isEmpty():
+        first = F.min(F.struct(COLUMNS[1:])).alias("first")
+        return keep_good(spark, docs.groupBy("doc_id").agg(first).select("doc_id", "first.*"), tables_dir)
+    return docs.select(COLUMNS).join(verdicts.where("kept").select("doc_id"), "doc_id", "left_semi")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
