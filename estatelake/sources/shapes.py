@@ -1,7 +1,7 @@
 """Polygon layers delivered as Shapefile sets or GML, decoded on executors.
 
 Shapefile: the ``.shp``/``.shx``/``.dbf``/``.prj`` files of a folder are read
-as binary rows, grouped by file stem, and each set is decoded in one
+as binary rows, grouped by file stem with their ``.cpg``, and each set is decoded in one
 ``applyInPandas`` call (so many sets decode in parallel).  Rings are grouped
 into parts by orientation (clockwise outlines, counter-clockwise holes, as
 the format prescribes); attributes come from the dBASE table, the CRS from
@@ -59,7 +59,14 @@ def decode_shp(data: bytes) -> list[list[list[list[tuple[float, float]]]]]:
     return out
 
 
+def text_encoding(cpg: str | None) -> str:
+    """The encoding that a set's .cpg file names (``UTF-8``, ``SJIS``, ``932``...); UTF-8 without one."""
+    name = (cpg or "").strip().lower()
+    return "cp932" if "932" in name or "jis" in name else name or "utf-8"
+
+
 def decode_dbf(data: bytes, encoding: str = "utf-8") -> list[dict]:
+    """Attribute rows of a dBASE table; bytes that are no text in ``encoding`` are an error."""
     n_rec, header_len, rec_len = struct.unpack("<IHH", data[4:12])
     fields = []
     pos = 32
@@ -77,7 +84,7 @@ def decode_dbf(data: bytes, encoding: str = "utf-8") -> list[dict]:
         for name, ftype, length in fields:
             raw = rec[off:off + length]
             off += length
-            text = raw.decode(encoding, errors="replace").strip()
+            text = raw.decode(encoding).strip()
             if ftype in "NF":
                 row[name] = None if text == "" else (int(text) if re.fullmatch(r"-?\d+", text) else float(text))
             else:
@@ -100,7 +107,8 @@ def _decode_set(pdf: pd.DataFrame) -> pd.DataFrame:
     files = {p.rsplit(".", 1)[-1].lower(): bytes(c) for p, c in zip(pdf["path"], pdf["content"])}
     stem = pdf["stem"].iloc[0]
     shapes = decode_shp(files["shp"]) if "shp" in files else []
-    attrs = decode_dbf(files["dbf"]) if "dbf" in files else [{} for _ in shapes]
+    encoding = text_encoding(files.get("cpg", b"").decode("ascii", errors="ignore"))
+    attrs = decode_dbf(files["dbf"], encoding) if "dbf" in files else [{} for _ in shapes]
     crs = crs_from_prj(files.get("prj", b"").decode("utf-8", errors="replace"))
     if len(attrs) != len(shapes):
         raise ValueError(f"{stem}: {len(shapes)} shapes but {len(attrs)} attribute rows")
@@ -114,7 +122,7 @@ def _decode_set(pdf: pd.DataFrame) -> pd.DataFrame:
 
 def read_shapefiles(spark: SparkSession, folder: str) -> DataFrame:
     """One row per feature of every Shapefile set below ``folder``."""
-    files = read_binary_files(spark, folder, "*.{shp,shx,dbf,prj}").select("path", "content")
+    files = read_binary_files(spark, folder, "*.{shp,shx,dbf,prj,cpg}").select("path", "content")
     files = files.withColumn("stem", F.regexp_replace("path", r"\.[A-Za-z]+$", ""))
     return files.groupBy("stem").applyInPandas(_decode_set, SHAPE_OUTPUT)
 

@@ -58,3 +58,30 @@ def test_roles_read_their_own_view(spark):
     register_secure_view(spark.createDataFrame([("m***",)], "name string"), "secure_people", "viewer")
     register_secure_view(spark.createDataFrame([("made up",)], "name string"), "secure_people", "admin")
     assert spark.sql("SELECT name FROM secure_people_viewer").first().name == "m***"
+
+
+def test_attribute_tables_in_legacy_encodings():
+    import struct
+
+    import pytest
+
+    from estatelake.sources.shapes import decode_dbf, text_encoding
+
+    name = "商業地域".encode("cp932").ljust(12)
+    field = b"zone".ljust(11, b"\x00") + b"C" + b"\x00" * 4 + bytes([12, 0]) + b"\x00" * 14
+    table = struct.pack("<B3BIHH20x", 3, 124, 1, 1, 1, 65, 13) + field + b"\x0d" + b" " + name + b"\x1a"
+    assert decode_dbf(table, text_encoding("SJIS\n")) == decode_dbf(table, text_encoding("ANSI 932")) == [{"zone": "商業地域"}]
+    with pytest.raises(UnicodeDecodeError):
+        decode_dbf(table, text_encoding(None))
+
+
+def test_points_written_as_feature_collections(spark, tmp_path):
+    rows = [("kanto_shop_convenience", "node", i, "" if i else None, "b", 35.0 + i / 7, 139.1) for i in range(30)] + [
+        ("kansai_amenity_school", None, None, 'a "quoted", name', None, 34.5, 135.5)]
+    df = spark.createDataFrame(rows, "response string, osm_type string, osm_id bigint, name string, brand string, lat double, lng double")
+    files.write_geojson_points(df.repartition(4), f"{tmp_path}/out")
+    got = files.read_geojson_points(spark, f"{tmp_path}/out").collect()
+    tag = {"kanto": "shop=convenience", "kansai": "amenity=school"}
+    want = [(r[0].split("_")[0], *r[1:]) for r in rows]
+    assert sorted(((r.region, r.osm_type, r.osm_id, r.name, r.brand, r.lat, r.lng) for r in got), key=repr) == sorted(want, key=repr)
+    assert all(r.tag == tag[r.region] for r in got)
