@@ -1,27 +1,26 @@
-"""Polygon layers delivered as Shapefile sets or GML, decoded on executors.
-
-Shapefile: the ``.shp``/``.shx``/``.dbf``/``.prj`` files of a folder are read
-as binary rows, grouped by file stem with their ``.cpg``, and each set is decoded in one
-``applyInPandas`` call (so many sets decode in parallel).  Rings are grouped
-into parts by orientation (clockwise outlines, counter-clockwise holes, as
-the format prescribes); attributes come from the dBASE table, the CRS from
-the ``AUTHORITY`` code of the ``.prj`` text.
-
-GML: feature elements are read with Spark's XML source and the
-space-separated coordinate lists are split into vertices with column
-expressions.
+"""Polygon layers delivered as Shapefile sets, decoded in blocks of records.
+
+The ``.shx`` file of a set lists where each record lies.  It is used to cut the ``.shp`` and
+``.dbf`` files into blocks, which executors decode independently, so one large set is the
+work of many tasks.  Rings are grouped into parts by orientation (clockwise outlines,
+counter-clockwise holes, as the format prescribes); attributes come from the dBASE table in
+the encoding of the ``.cpg`` file, the CRS from the ``AUTHORITY`` code of the ``.prj`` text.
 """
 
 from __future__ import annotations
 
 import re
 import struct
+from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from estatelake.session import broadcast_if_small
 from estatelake.sources.files import read_binary_files
+from estatelake.sources.sinks import persist_run_table
 
 GEOMETRY = "array<array<array<struct<x:double,y:double>>>>"
 
@@ -30,10 +29,10 @@ def _signed_area(ring):
     return sum(ax * by - bx * ay for (ax, ay), (bx, by) in zip(ring, ring[1:])) / 2.0
 
 
-def decode_shp(data: bytes) -> list[list[list[list[tuple[float, float]]]]]:
-    """Polygon records of a .shp file as parts > rings > (x, y) vertices."""
+def decode_records(data: bytes) -> list[list[list[list[tuple[float, float]]]]]:
+    """Polygon records that follow each other in a .shp file, as parts > rings > (x, y) vertices."""
     out = []
-    pos = 100
+    pos = 0
     n = len(data)
     while pos + 8 <= n:
         _, words = struct.unpack(">ii", data[pos:pos + 8])
@@ -66,8 +65,8 @@ def text_encoding(cpg: str | None) -> str:
 
 
 def decode_dbf(data: bytes, encoding: str = "utf-8") -> list[dict]:
-    """Attribute rows of a dBASE table; bytes that are no text in ``encoding`` are an error."""
-    n_rec, header_len, rec_len = struct.unpack("<IHH", data[4:12])
+    """Attribute rows of a dBASE table, or of its header and a run of rows; bytes that are no text in ``encoding`` are an error."""
+    header_len, rec_len = struct.unpack("<HH", data[8:12])
     fields = []
     pos = 32
     while data[pos] != 0x0D:
@@ -77,7 +76,7 @@ def decode_dbf(data: bytes, encoding: str = "utf-8") -> list[dict]:
         fields.append((name, ftype, length))
         pos += 32
     rows = []
-    for i in range(n_rec):
+    for i in range((len(data) - header_len) // rec_len):
         rec = data[header_len + i * rec_len: header_len + (i + 1) * rec_len]
         off = 1
         row = {}
@@ -100,31 +99,68 @@ def crs_from_prj(text: str | None) -> str | None:
     return f"EPSG:{codes[-1]}" if codes else None
 
 
-SHAPE_OUTPUT = (f"stem string, record_no int, attributes map<string,string>, crs string, geometry {GEOMETRY}")
+SHAPE_OUTPUT = (f"stem string, record_no long, attributes map<string,string>, crs string, geometry {GEOMETRY}")
+BLOCK_BYTES = 16 << 20
 
 
-def _decode_set(pdf: pd.DataFrame) -> pd.DataFrame:
-    files = {p.rsplit(".", 1)[-1].lower(): bytes(c) for p, c in zip(pdf["path"], pdf["content"])}
-    stem = pdf["stem"].iloc[0]
-    shapes = decode_shp(files["shp"]) if "shp" in files else []
-    encoding = text_encoding(files.get("cpg", b"").decode("ascii", errors="ignore"))
-    attrs = decode_dbf(files["dbf"], encoding) if "dbf" in files else [{} for _ in shapes]
-    crs = crs_from_prj(files.get("prj", b"").decode("utf-8", errors="replace"))
-    if len(attrs) != len(shapes):
-        raise ValueError(f"{stem}: {len(shapes)} shapes but {len(attrs)} attribute rows")
-    rows = []
-    for i, (parts, a) in enumerate(zip(shapes, attrs)):
-        geom = [[[{"x": x, "y": y} for x, y in ring] for ring in part] for part in parts]
-        rows.append({"stem": stem, "record_no": i, "attributes": {k: None if v is None else str(v) for k, v in a.items()},
-                     "crs": crs, "geometry": geom})
-    return pd.DataFrame(rows, columns=["stem", "record_no", "attributes", "crs", "geometry"])
+def _blocks(data: bytes) -> list[dict]:
+    start, size = np.frombuffer(data, ">i4", offset=100).astype(np.int64).reshape(-1, 2).T * 2
+    end = start + size + 8
+    new = (start[1:] != end[:-1]) | (start[1:] // BLOCK_BYTES != start[:-1] // BLOCK_BYTES)
+    first = np.flatnonzero(np.append(True, new)[:len(start)])
+    last = np.append(first[1:], len(start))
+    return [{"first": a, "n": b - a, "start": start[a], "size": end[b - 1] - start[a]} for a, b in zip(first, last)]
+
+
+def record_blocks(index: str) -> Column:
+    """Runs of records of about ``BLOCK_BYTES`` that lie side by side, from the content of .shx files."""
+    def blocks(contents: pd.Series) -> pd.Series:
+        return contents.map(_blocks)
+
+    return F.pandas_udf(blocks, "array<struct<first:long,n:long,start:int,size:int>>")(index)
+
+
+def _little_endian(data: str, place: int, length: int) -> Column:
+    """The unsigned number in ``length`` bytes from ``place`` (counted from 0)."""
+    return F.conv(F.concat(*[F.hex(F.substring(data, place + i + 1, 1)) for i in reversed(range(length))]), 16, 10).cast("long")
+
+
+def _decode_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for block in batch.itertuples():
+            shapes = decode_records(block.shapes)
+            encoding = text_encoding((block.cpg or b"").decode("ascii", errors="ignore"))
+            attrs = decode_dbf(block.header + block.rows, encoding) if block.header else [{} for _ in shapes]
+            crs = crs_from_prj((block.prj or b"").decode("utf-8", errors="replace"))
+            yield pd.DataFrame([{
+                "stem": block.stem, "record_no": block.first + i, "attributes": {k: None if v is None else str(v) for k, v in a.items()}, "crs": crs,
+                "geometry": [[[{"x": x, "y": y} for x, y in ring] for ring in part] for part in parts],
+            } for i, (parts, a) in enumerate(zip(shapes, attrs, strict=True))])
 
 
 def read_shapefiles(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per feature of every Shapefile set below ``folder``."""
-    files = read_binary_files(spark, folder, "*.{shp,shx,dbf,prj,cpg}").select("path", "content")
-    files = files.withColumn("stem", F.regexp_replace("path", r"\.[A-Za-z]+$", ""))
-    return files.groupBy("stem").applyInPandas(_decode_set, SHAPE_OUTPUT)
+    """One row per feature of every Shapefile set below ``folder``.
+
+    A set without a .dbf file has no attributes; one whose .dbf file has another number of
+    rows than it has shapes is an error.
+    """
+    def files(kind: str) -> DataFrame:
+        return read_binary_files(spark, folder, f"*.{kind}").select(
+            F.regexp_replace("path", r"\.[A-Za-z]+$", "").alias("stem"), F.col("content").alias(kind))
+
+    index = broadcast_if_small(files("shx").select(
+        "stem", record_blocks("shx").alias("blocks"), ((F.length("shx") - 100) / 8).cast("long").alias("n_shapes")), 100_000)
+    shapes = files("shp").join(index, "stem").select("stem", F.explode(F.transform("blocks", lambda b: F.struct(
+        b["first"].alias("first"), F.substring("shp", b["start"] + 1, b["size"]).alias("shapes")))).alias("b")).select("stem", "b.*")
+    n_rows, header, width = (_little_endian("dbf", place, length) for place, length in ((4, 4), (8, 2), (10, 2)))
+    unequal = F.raise_error(F.concat("stem", F.lit(": "), "n_shapes", F.lit(" shapes but "), "n_rows", F.lit(" attribute rows")))
+    rows = files("dbf").select("*", n_rows.alias("n_rows"), header.cast("int").alias("head"), width.alias("width")).join(index, "stem").select(
+        "stem", F.substring("dbf", F.lit(1), F.col("head")).alias("header"),
+        F.explode(F.when(F.col("n_rows") != F.col("n_shapes"), unequal).otherwise(F.transform("blocks", lambda b: F.struct(
+            b["first"].alias("first"), F.substring("dbf", (F.col("head") + b["first"] * F.col("width") + 1).cast("int"),
+                                                   (b["n"] * F.col("width")).cast("int")).alias("rows"))))).alias("b")).select("stem", "header", "b.*")
+    blocks = shapes.join(rows, ["stem", "first"], "left").join(files("prj"), "stem", "left").join(files("cpg"), "stem", "left")
+    return blocks.repartition("stem", "first").mapInPandas(_decode_blocks, SHAPE_OUTPUT)
 
 
 def geometry_summary(geom_col: str = "geometry") -> list:
@@ -137,36 +173,9 @@ def geometry_summary(geom_col: str = "geometry") -> list:
             F.array_max(xs).alias("max_x"), F.array_max(ys).alias("max_y")]
 
 
-def shapefile_features(spark: SparkSession, folder: str) -> DataFrame:
-    """Bronze rows: feature id, layer, source file, CRS and a geometry summary."""
+def ingest_shapefiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored bronze rows: feature id, layer, source file, CRS and a geometry summary."""
     s = read_shapefiles(spark, folder)
     a = F.col("attributes")
-    return s.select(a["feature_id"].cast("bigint").alias("feature_id"), a["layer"].alias("layer"),
-                    a["source_fil"].alias("source_file"), "crs", *geometry_summary())
-
-
-GML_SCHEMA = (
-    "feature_id bigint, layer string, source_file string, crs string, "
-    "geometry struct<surface:array<struct<exterior:string, interior:array<string>>>>"
-)
-
-
-def read_gml(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per feature element; ``geometry`` rebuilt from the coordinate lists."""
-    raw = (spark.read.format("xml").option("rowTag", "feature").option("recursiveFileLookup", True)
-           .schema(GML_SCHEMA).load(folder))
-
-    def ring(pos_list):
-        nums = F.transform(F.split(F.trim(pos_list), r"\s+"), lambda t: t.cast("double"))
-        n = (F.size(nums) / 2).cast("int")
-        return F.transform(F.sequence(F.lit(0), n - 1), lambda i: F.struct(
-            F.element_at(nums, 2 * i + 1).alias("x"), F.element_at(nums, 2 * i + 2).alias("y")))
-
-    parts = F.transform(F.col("geometry.surface"), lambda s: F.concat(
-        F.array(ring(s["exterior"])), F.transform(F.coalesce(s["interior"], F.array().cast("array<string>")), ring)))
-    return raw.select("feature_id", "layer", "source_file", "crs", parts.alias("geometry"))
-
-
-def gml_features(spark: SparkSession, folder: str) -> DataFrame:
-    g = read_gml(spark, folder)
-    return g.select("feature_id", "layer", "source_file", "crs", *geometry_summary())
+    return persist_run_table(s.select(a["feature_id"].cast("bigint").alias("feature_id"), a["layer"].alias("layer"),
+                    a["source_fil"].alias("source_file"), "crs", *geometry_summary()), "map_areas_shapefile")
