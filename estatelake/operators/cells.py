@@ -1,5 +1,5 @@
 """Hex-cell operators: point cells, polygon fill, k-rings, centres, fallback flags,
-vertex thinning, the ring-growing nearest search, and
+the ring-growing nearest search, and
 cell-level aggregates."""
 
 from __future__ import annotations
@@ -53,32 +53,6 @@ def cell_centers(cells: DataFrame, cell_col: str = "cell") -> DataFrame:
                         lng.alias("center_lng"))
 
 
-def simplify(features_deg: DataFrame, tolerance_deg: float) -> DataFrame:
-    """Radial-distance vertex thinning: drop a vertex closer than ``tolerance_deg`` to
-    the last kept one.  Ring closure and at least four vertices are preserved, so
-    every ring stays a valid closed ring."""
-    tol2 = F.lit(tolerance_deg * tolerance_deg)
-
-    def thin(ring):
-        n = F.size(ring)
-        inner = F.slice(ring, 1, n - 1)
-        kept = F.aggregate(
-            F.slice(inner, 2, F.greatest(n - 2, F.lit(0))),
-            F.array(F.element_at(ring, 1)),
-            lambda acc, v: F.when(
-                F.pow(v["x"] - F.element_at(acc, -1)["x"], 2) + F.pow(v["y"] - F.element_at(acc, -1)["y"], 2) >= tol2,
-                F.concat(acc, F.array(v))).otherwise(acc))
-        closed = F.concat(kept, F.array(F.element_at(ring, 1)))
-        return F.when(F.size(closed) >= 4, closed).otherwise(ring)
-
-    return features_deg.withColumn("geometry", F.transform("geometry", lambda part: F.transform(part, thin))) \
-        .withColumn("n_vertices", F.size(spatial_vertices()))
-
-
-def spatial_vertices():
-    return geo.geometry_vertices("geometry")
-
-
 def knn_adaptive(points: DataFrame, sites: DataFrame, id_col: str, site_id: str, res: int = 9,
                  max_k: int = 10, n: int = 3, max_m: float = 2000.0) -> DataFrame:
     """Ring-growing nearest search on the hex grid.

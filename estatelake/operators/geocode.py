@@ -4,10 +4,8 @@ An address is normalised (NFKC, white space removed, the chome digit before
 丁目 written in kanji) and matched against ``city_name || town_name`` of the
 address points, optionally preceded by the block's prefecture name.
 
-The match is an equi-join: for blocks whose town name ends in 丁目 the key
-is the exact text up to the first 丁目, which is unique per block; other
-blocks are reached through a two-character prefix key and confirmed with a
-``startswith`` test.  The longest town name wins, then the smallest code.
+The match is one equi-join: every start of an address that is as long as some name is
+looked up among the names.  The longest town name wins, then the smallest code.
 """
 
 from __future__ import annotations
@@ -16,11 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from estatelake.functions.text import nfkc
+from estatelake.session import broadcast_if_small
 
 # Chome numbers 1-9 as kanji numerals.
 KANJI_DIGITS = {"1": "一", "2": "二", "3": "三", "4": "四", "5": "五", "6": "六", "7": "七", "8": "八", "9": "九"}
 CHOME = "丁目"
-PREFIX_LEN = 2
 
 
 def normalise_address(address) -> F.Column:
@@ -30,31 +28,15 @@ def normalise_address(address) -> F.Column:
     return a
 
 
-def _through_chome(c) -> F.Column:
-    pos = F.instr(c, CHOME)
-    return F.when(pos > 0, F.substring(c, F.lit(1), pos + 1))
-
-
 def geocode(properties: DataFrame, address_points: DataFrame) -> DataFrame:
-    a = properties.select("property_id", normalise_address(F.col("address")).alias("_addr"))
     blocks = address_points.select(
-        "block_code", "pref_name", "lat", "lng",
-        F.concat("city_name", "town_name").alias("_m"), F.length("town_name").alias("_tlen"),
-        F.col("town_name").endswith(CHOME).alias("_chome"))
-    variants = blocks.select("*", F.explode(F.array(F.col("_m"), F.concat("pref_name", "_m"))).alias("_full"))
-    by_chome = variants.filter("_chome").select("*", F.col("_full").alias("_k"))
-    by_prefix = variants.filter(~F.col("_chome")).select("*", F.substring("_full", 1, PREFIX_LEN).alias("_k"))
-    akeys = a.select("property_id", "_addr", F.explode(F.array(
-        F.struct(F.lit(True).alias("_chome"), _through_chome(F.col("_addr")).alias("_k")),
-        F.struct(F.lit(False).alias("_chome"), F.substring("_addr", 1, PREFIX_LEN).alias("_k")),
-    )).alias("_a")).select("property_id", "_addr", "_a._chome", "_a._k").filter(F.col("_k").isNotNull())
-    cands = (
-        akeys.join(by_chome.unionByName(by_prefix), ["_chome", "_k"])
-        .filter(F.col("_addr").startswith(F.col("_full")))
-    )
-    best = cands.groupBy("property_id").agg(
-        F.min(F.struct((-F.col("_tlen")).alias("_neg_len"), F.col("block_code"), F.col("lat"),
-                       F.col("lng"))).alias("_b"))
+        F.struct((-F.length("town_name")).alias("shorter"), "block_code", "lat", "lng").alias("block"),
+        F.explode(F.array(F.concat("city_name", "town_name"), F.concat("pref_name", "city_name", "town_name"))).alias("start"))
+    names = blocks.where("start is not null").groupBy("start").agg(F.min("block").alias("block")).checkpoint()
+    # As many as the lengths that names have, a few dozen.
+    lengths = F.array(*[F.lit(r[0]) for r in names.select(F.length("start")).distinct().orderBy(F.length("start")).collect()]).cast("array<int>")
+    starts = properties.select("property_id", normalise_address(F.col("address")).alias("address")).select(
+        "property_id", F.explode(F.transform(F.filter(lengths, lambda n: n <= F.length("address")), lambda n: F.substring(F.col("address"), F.lit(1), n))).alias("start"))
+    best = starts.join(broadcast_if_small(names), "start").groupBy("property_id").agg(F.min("block").alias("block"))
     return properties.select("property_id").join(best, "property_id", "left").select(
-        "property_id", F.col("_b.block_code").alias("block_code"),
-        F.col("_b.lat").alias("geo_lat"), F.col("_b.lng").alias("geo_lng"))
+        "property_id", "block.block_code", F.col("block.lat").alias("geo_lat"), F.col("block.lng").alias("geo_lng"))

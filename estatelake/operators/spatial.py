@@ -176,8 +176,8 @@ def _bucket_sizes(radius_m: float, max_abs_lat: float) -> tuple[float, float]:
 
 def within_radius(points: DataFrame, sites: DataFrame, radius_m: float,
                   point_id: str, site_cols: tuple[str, ...],
-                  max_abs_lat: float = DEFAULT_MAX_ABS_LAT) -> DataFrame:
-    """All (point, site) pairs with haversine distance <= radius_m.
+                  max_abs_lat: float = DEFAULT_MAX_ABS_LAT, same: tuple[str, ...] = ()) -> DataFrame:
+    """All (point, site) pairs with haversine distance <= radius_m and equal values in the ``same`` columns.
 
     ``points`` has ``point_id``, ``lat``, ``lng``; ``sites`` has ``lat``,
     ``lng`` and ``site_cols``.  Output: point_id, site_cols, distance_m.
@@ -190,23 +190,23 @@ def within_radius(points: DataFrame, sites: DataFrame, radius_m: float,
     offsets = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"))
                         for a in (-1, 0, 1) for b in ((-1, 0, 1) if dlng < 360.0 else (0,))])
     s = (
-        sites.select(*site_cols, F.col("lat").alias("_slat"), F.col("lng").alias("_slng"))
+        sites.select(*site_cols, *same, F.col("lat").alias("_slat"), F.col("lng").alias("_slng"))
         .filter(F.col("_slat").isNotNull() & F.col("_slng").isNotNull())
         .select("*", F.explode(offsets).alias("_o"))
-        .select(*site_cols, "_slat", "_slng",
+        .select(*site_cols, *same, "_slat", "_slng",
                 (F.floor(F.col("_slat") / dlat).cast("long") + F.col("_o.a")).alias("_bi"),
                 (column("_slng") + F.col("_o.b")).alias("_bj"))
     )
     p = (
-        points.select(point_id, F.col("lat").alias("_plat"), F.col("lng").alias("_plng"))
+        points.select(point_id, *same, F.col("lat").alias("_plat"), F.col("lng").alias("_plng"))
         .filter(F.col("_plat").isNotNull() & F.col("_plng").isNotNull())
-        .select(point_id, "_plat", "_plng",
+        .select(point_id, *same, "_plat", "_plng",
                 F.floor(F.col("_plat") / dlat).cast("long").alias("_bi"),
                 column("_plng").alias("_bj"))
     )
     d = geo.haversine_m("_plat", "_plng", "_slat", "_slng")
     return (
-        p.join(s, ["_bi", "_bj"])
+        p.join(s, [*same, "_bi", "_bj"])
         .select(point_id, *site_cols, d.alias("distance_m"))
         .filter(F.col("distance_m") <= radius_m)
     )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatelake.functions import geo
-from estatelake.operators import cells, enrich, overlay, spatial
+from estatelake.operators import cells, enrich, overlay, simplify, spatial
 from estatelake.plans.lake import Lake
 from estatelake.session import broadcast_if_small
 
@@ -49,7 +49,7 @@ def geo_cell_center(spark: SparkSession, root: str, res: int = 8) -> DataFrame:
 def geo_simplify(spark: SparkSession, root: str, tolerance_deg: float = 1e-4) -> DataFrame:
     lk = Lake(spark, root)
     before = lk.features.select("feature_id", F.size(geo.geometry_vertices("geometry")).alias("n_vertices_before"))
-    after = cells.simplify(lk.features, tolerance_deg).select("feature_id", "layer", "geometry", "n_vertices")
+    after = simplify.simplify(lk.features, tolerance_deg).select("feature_id", "layer", "geometry", "n_vertices")
     return after.join(before, "feature_id")
 
 

@@ -3,10 +3,10 @@
 import pytest
 
 from compare import diff, duck, rows_duck, rows_spark
-from estatelake.plans import analysis_jobs, brokerage, cell_jobs, geo_jobs, history_jobs, quality_jobs, silver_layer, text_jobs, view_jobs
+from estatelake.plans import analysis_jobs, brokerage, cell_jobs, geo_jobs, history_jobs, proposal_jobs, quality_jobs, silver_layer, text_jobs, view_jobs
 from estatelake.plans.sql import reference_sql
 
-MODULES = [brokerage, geo_jobs, analysis_jobs, quality_jobs, view_jobs, cell_jobs, text_jobs, silver_layer]
+MODULES = [brokerage, geo_jobs, analysis_jobs, quality_jobs, view_jobs, cell_jobs, text_jobs, silver_layer, history_jobs, proposal_jobs]
 
 
 def library_jobs():
