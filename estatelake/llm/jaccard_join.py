@@ -38,6 +38,9 @@ from estatelake.session import ensure_checkpoint_dir
 from estatelake.tables import load
 
 PLACE_BITS = 25
+# The table of shared shingles grows with the texts up to this many bits (128 MB).
+MOST_SHARED_BITS = 30
+FREQUENT = 8
 SKETCH_BITS = 2048
 BLOCK = 1024
 _PAIRS_AT_ONCE = 1 << 16
@@ -48,15 +51,26 @@ def _distinct(hashes: np.ndarray, first: np.ndarray) -> list[np.ndarray]:
     return [np.unique(hashes[a:b]) for a, b in zip(first[:-1], first[1:])]
 
 
-def _shingle_levels(docs: DataFrame, size: int) -> np.ndarray:
-    """For each value of a shingle's first PLACE_BITS bits, the bit length of how many documents have it; 0 for one.
+def _levels_of(shingles: np.ndarray, shared: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+    """0 for shingles that one document has, 1 for those of several, more for frequent ones."""
+    place = shingles >> np.uint64(64 - (8 * len(shared)).bit_length() + 1)
+    several = shared[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1
+    return several * np.maximum(frequent[shingles >> np.uint64(64 - (len(frequent).bit_length() - 1))], 1)
 
-    Shingles with equal first bits take the highest level.  That can only change the
-    order of shingles, so the table's bounded size costs no results.
+
+def _shingle_levels(docs: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Two tables by a shingle's first bits: whether several documents have it, and the bit length of how many if FREQUENT or more do.
+
+    Shingles with equal first bits share their entries.  That can only change the order of
+    shingles, so the bounded tables cost no results.  The first one grows with the texts:
+    once it is full, shingles of a single document look shared, and every document has
+    regions although nothing is like it.
     """
     spark = docs.sparkSession
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranges = min(PLACE_BITS, max(8, tasks.bit_length()))
+    ranges = min(PLACE_BITS - 3, max(8, tasks.bit_length()))
+    text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    shared_bits = max(PLACE_BITS, min(MOST_SHARED_BITS, (text_bytes // 32).bit_length()))
 
     def packed(sets: list[np.ndarray]) -> pa.RecordBatch:
         values, n = np.unique(np.concatenate(sets) >> np.uint64(32 - ranges), return_counts=True)
@@ -93,18 +107,27 @@ def _shingle_levels(docs: DataFrame, size: int) -> np.ndarray:
         values, counts = values[order], counts[order].astype(np.int64)
         heads = np.flatnonzero(np.append(True, values[1:] != values[:-1]))
         counts, values = np.add.reduceat(counts, heads), values[heads]
-        places = (values[counts > 1] >> np.uint64(32 + ranges - PLACE_BITS)).astype(np.uint32)
-        if len(places):
-            heads = np.flatnonzero(np.append(True, places[1:] != places[:-1]))
-            level = np.maximum.reduceat(np.frexp(counts[counts > 1].astype(np.float64))[1], heads)
-            yield pa.record_batch({"places": [places[heads].tobytes()], "levels": [level.astype(np.uint8).tobytes()]})
+        values, counts = values[counts > 1], counts[counts > 1]
+        for part in np.unique(values >> np.uint64(32)):
+            own = slice(*np.searchsorted(values, np.array([part, part + np.uint64(1)]) << np.uint64(32)))
+            several = np.zeros(1 << (shared_bits - ranges), dtype=bool)
+            several[values[own] >> np.uint64(32 + ranges - shared_bits) & np.uint64(len(several) - 1)] = True
+            often = counts[own] >= FREQUENT
+            places = (values[own][often] >> np.uint64(32 + ranges - PLACE_BITS)).astype(np.uint32)
+            heads = np.flatnonzero(np.diff(places.astype(np.int64), prepend=-1))
+            level = np.frexp(counts[own][often].astype(np.float64))[1]
+            level = np.maximum.reduceat(level, heads) if len(heads) else level
+            yield pa.record_batch({"part": [int(part)], "several": [np.packbits(several, bitorder="little").tobytes()],
+                                   "places": [places[heads].tobytes()], "levels": [level.astype(np.uint8).tobytes()]})
 
     found = (docs.select("text").mapInArrow(count, "part long, shingles binary, n binary").repartition(tasks, "part")
-             .mapInArrow(levels, "places binary, levels binary").toArrow())
-    table = np.zeros(1 << PLACE_BITS, dtype=np.uint8)
-    for places, level in zip(found["places"], found["levels"]):
-        table[np.frombuffer(places.as_buffer(), np.uint32)] = np.frombuffer(level.as_buffer(), np.uint8)
-    return table
+             .mapInArrow(levels, "part long, several binary, places binary, levels binary").toArrow())
+    shared = np.zeros((1 << ranges, 1 << (shared_bits - ranges - 3)), dtype=np.uint8)
+    frequent = np.zeros(1 << PLACE_BITS, dtype=np.uint8)
+    for part, several, places, level in zip(*(found[k] for k in ("part", "several", "places", "levels"))):
+        shared[part.as_py()] = np.frombuffer(several.as_buffer(), np.uint8)
+        frequent[np.frombuffer(places.as_buffer(), np.uint32)] = np.frombuffer(level.as_buffer(), np.uint8)
+    return shared.ravel(), frequent
 
 
 def _signatures(docs: DataFrame, size: int, percent: int) -> DataFrame:
@@ -117,7 +140,7 @@ def _signatures(docs: DataFrame, size: int, percent: int) -> DataFrame:
             nodes, counts, common, keys = [], [], [], []
             for shingles in _distinct(*Words(raw, begins).shingles(size, lower=True)):
                 n = len(shingles)
-                level = known.value[shingles >> np.uint64(64 - PLACE_BITS)]
+                level = _levels_of(shingles, *known.value)
                 order = (shingles >> np.uint64(6)) | (level.astype(np.uint64) << np.uint64(58))
                 prefix = n - -(-percent * n // 100) + 1 if n else 0
                 first = np.argpartition(order, prefix - 1)[:prefix] if prefix < n else np.arange(n)

@@ -74,6 +74,16 @@ def test_near_duplicate_groups_equal_brute_force(docs, texts, monkeypatch):
     assert got == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_documents_unlike_any_other_have_no_regions_however_many_shingles_are_shared(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "PLACE_BITS", 11)
+    r = random.Random(3)
+    text = lambda: " ".join("".join(r.choices("abcdefghij", k=4)) for _ in range(100))
+    twins = [text() for _ in range(60)]
+    docs = spark.createDataFrame(list(enumerate(twins + twins + [text() for _ in range(400)])), "doc_id long, text string")
+    regions = {x.doc_id: len(x["keys"]) for x in jaccard_join._signatures(docs, 5, 80).collect()}
+    assert all(regions[i] for i in range(120)) and not any(regions[i] for i in range(120, 520))
+
+
 def test_repeated_strings_equal_brute_force(docs, texts):
     seen, want = set(), {}
     for i, t in texts.items():
