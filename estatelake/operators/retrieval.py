@@ -1,21 +1,28 @@
 """Exact vector search without materialising all pairs.
 
 Vectors are grouped by (label, length) and cut into hash blocks of bounded
-size.  Each pair of blocks of a group meets once; on executors the block
-pair becomes two small matrices, one matrix product gives the cosine
-similarities, and only each query's top k candidates in that block leave
-the task.  A final window keeps the top k per query over all blocks.  Work
-per task is bounded by the block size, however large a label group is.
+size.  Each pair of blocks of a group meets once.  Vectors reach a task as
+sorted rows, so it holds two blocks at a time whatever the number of pairs it
+gets; their cosine similarities are one small matrix, and only each query's
+top k candidates in that block leave the task.  A final window keeps the top k
+per query over all blocks.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 BLOCK_SIZE = 512
+SEARCH_BLOCK_SIZE = 2048
+# One task compares a block with this many others at most.
+BLOCKS_PER_PART = 16
+ROWS_AT_ONCE = 64
 
 
 def usable_vectors(df: DataFrame, id_col: str, vec_col: str, label_col: str) -> DataFrame:
@@ -26,53 +33,86 @@ def usable_vectors(df: DataFrame, id_col: str, vec_col: str, label_col: str) ->
     ).filter(F.col("_n2") > 0).drop("_n2")
 
 
-def _blocks(v: DataFrame, block_size: int) -> DataFrame:
+def _looks(v: DataFrame, block_size: int) -> DataFrame:
+    """The vectors once for each block that they are compared with, ``home``, and the part of that block's work."""
     sizes = v.groupBy("grp", "dim").agg(F.count(F.lit(1)).alias("_n"))
-    nb = F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(block_size))).cast("int")
-    vb = v.join(sizes.select("grp", "dim", nb.alias("_nb")), ["grp", "dim"]).withColumn(
-        "blk", F.pmod(F.xxhash64("vid"), F.col("_nb")).cast("int"))
-    return vb.groupBy("grp", "dim", "blk", "_nb").agg(F.collect_list(F.struct("vid", "vec")).alias("items"))
-
+    last = F.greatest(F.lit(0), F.ceil(F.col("_n") / F.lit(block_size)) - 1).cast("int")
+    vb = v.join(sizes.select("grp", "dim", last.alias("last")), ["grp", "dim"]).withColumn(
+        "blk", F.pmod(F.xxhash64("vid"), F.col("last") + 1).cast("int"))
+    part = F.floor(F.col("blk") / BLOCKS_PER_PART).cast("int")
+    # A block looks into itself and those after it, and is at home in every part of its own work.
+    visits = F.transform(F.sequence("blk", "last"), lambda home: F.struct(home.alias("home"), part.alias("part")))
+    stays = F.transform(F.slice(F.sequence(F.lit(0), part), F.lit(1), part), lambda x: F.struct(F.col("blk").alias("home"), x.alias("part")))
+    return vb.withColumn("to", F.explode(F.concat(visits, stays))).select("grp", "dim", "to.home", "to.part", "blk", "vid", "vec")
+
+
+def _units(vectors: np.ndarray) -> np.ndarray:
+    by_dim = vectors.astype(np.float64).T.copy()
+    return by_dim / np.sqrt(sum(x * x for x in by_dim))
+
+
+def _cosines(q: np.ndarray, c: np.ndarray) -> np.ndarray:
+    """Cosine similarities of unit vectors, summed in the order of the dimensions so that equal vectors score equally."""
+    total = np.zeros((q.shape[1], c.shape[1]))
+    for at in range(0, len(total), ROWS_AT_ONCE):
+        rows = total[at:at + ROWS_AT_ONCE]
+        for x, y in zip(q[:, at:at + ROWS_AT_ONCE], c):
+            rows += x[:, None] * y
+    return total
 
-def _cosines(q: list, c: list) -> np.ndarray:
-    """Cosine similarities, summed in the order of the dimensions so that equal vectors score equally."""
-    def unit(rows: list) -> np.ndarray:
-        by_dim = np.array([r["vec"] for r in rows], dtype=np.float64).T.copy()
-        return by_dim / np.sqrt(sum(x * x for x in by_dim))
 
-    total = np.zeros((len(q), len(c)))
-    for x, y in zip(unit(q), unit(c)):
-        total += x[:, None] * y[None, :]
-    return total
+def _top(scores: np.ndarray, q: np.ndarray, c: np.ndarray, k: int) -> pa.RecordBatch:
+    """The k best columns of each row, equal scores by smaller id."""
+    least = np.partition(scores, -k, axis=1)[:, -k:-k + 1 or None] if k < len(c) else -np.inf
+    i, j = np.nonzero((scores >= least) & np.isfinite(scores))
+    order = np.lexsort((c[j], -scores[i, j], i))
+    i, j = i[order], j[order]
+    keep = np.arange(len(i)) - np.searchsorted(i, i) < k
+    i, j = i[keep], j[keep]
+    return pa.record_batch({"query_id": q[i], "vec_id": c[j], "similarity": scores[i, j]})
+
+
+def _read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, np.ndarray, np.ndarray]]:
+    """((grp, dim, home, part, blk), ids, vectors) of sorted rows, one block at a time."""
+    now, ids, vectors = None, [], []
+    for batch in batches:
+        keys = list(zip(*(batch.column(c).to_pylist() for c in ("grp", "dim", "home", "part", "blk"))))
+        heads = [i for i in range(len(keys)) if i == 0 or keys[i] != keys[i - 1]]
+        for a, b in zip(heads, [*heads[1:], len(keys)]):
+            if keys[a] != now:
+                if ids:
+                    yield now, np.concatenate(ids), np.concatenate(vectors)
+                now, ids, vectors = keys[a], [], []
+            rows = batch.slice(a, b - a)
+            ids.append(rows.column("vid").to_numpy())
+            vectors.append(rows.column("vec").flatten().to_numpy().reshape(b - a, -1))
+    if ids:
+        yield now, np.concatenate(ids), np.concatenate(vectors)
 
 
 def _topk_in_block_pairs(k: int):
-    def run(batches):
-        for pdf in batches:
-            out_q, out_c, out_s = [], [], []
-            for q_items, c_items, same in zip(pdf["q_items"], pdf["c_items"], pdf["same"]):
-                a, b = (np.array([r["vid"] for r in items], dtype=np.int64) for items in (q_items, c_items))
-                S = _cosines(q_items, c_items)
-                S[a[:, None] == b[None, :]] = -np.inf
-                for qid, cid, scores in [(a, b, S)] if same else [(a, b, S), (b, a, S.T)]:
-                    for i in range(len(qid)):
-                        for j in np.lexsort((cid, -scores[i]))[:k]:
-                            if np.isfinite(scores[i, j]):
-                                out_q.append(qid[i]); out_c.append(cid[j]); out_s.append(float(scores[i, j]))
-            yield pd.DataFrame({"query_id": out_q, "vec_id": out_c, "similarity": out_s})
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (*_, home, part, blk), ids, vectors in _read_blocks(batches):
+            units = _units(vectors)
+            if blk == home:                                    # comes first of those that look into it
+                home_ids, home_units = ids, units
+                if part != blk // BLOCKS_PER_PART:
+                    continue
+            scores = _cosines(units, home_units)
+            scores[(ids[:, None] == home_ids) | ~np.isfinite(scores)] = -np.inf
+            yield _top(scores, ids, home_ids, k)
+            if blk != home:
+                yield _top(scores.T, home_ids, ids, k)
     return run
 
 
 def vector_search(df: DataFrame, k: int = 5, id_col: str = "vec_id", vec_col: str = "embedding",
-                  label_col: str = "label", block_size: int = BLOCK_SIZE) -> DataFrame:
+                  label_col: str = "label", block_size: int = SEARCH_BLOCK_SIZE) -> DataFrame:
     """Top-k cosine neighbours of every vector among vectors of the same label and length."""
-    blocks = _blocks(usable_vectors(df, id_col, vec_col, label_col), block_size)
-    # a block looks for itself and those after it, so the join key names one block, not a whole label
-    q = blocks.select("grp", "dim", F.col("blk").alias("qb"), F.col("items").alias("q_items"),
-                      F.explode(F.sequence("blk", F.col("_nb") - 1)).alias("cb"))
-    c = blocks.select("grp", "dim", F.col("blk").alias("cb"), F.col("items").alias("c_items"))
-    pairs = q.join(c, ["grp", "dim", "cb"]).select("q_items", "c_items", (F.col("qb") == F.col("cb")).alias("same"))
-    hits = pairs.mapInPandas(_topk_in_block_pairs(k), "query_id long, vec_id long, similarity double")
+    looks = _looks(usable_vectors(df, id_col, vec_col, label_col).withColumn("vid", F.col("vid").cast("long")), block_size)
+    work = ["grp", "dim", "home", "part"]
+    hits = (looks.repartition(*work).sortWithinPartitions(*work, F.desc("blk"))
+            .mapInArrow(_topk_in_block_pairs(k), "query_id long, vec_id long, similarity double"))
     w = Window.partitionBy("query_id").orderBy(F.col("similarity").desc(), F.col("vec_id"))
     return (hits.withColumn("hit_rank", F.row_number().over(w).cast("int")).filter(F.col("hit_rank") <= k)
             .select("query_id", "hit_rank", "vec_id", "similarity"))

@@ -94,3 +94,14 @@ def test_copied_vectors_rank_by_id(spark):
     ranked = {(r.query_id, r.hit_rank): r.vec_id for r in retrieval.vector_search(df, 4, block_size=32).collect()}
     for query in range(200):
         assert [ranked[query, rank] for rank in range(1, 5)] == [i for i in range(query % 40, 200, 40) if i != query]
+
+
+def test_a_task_meets_vectors_one_by_one_and_a_bounded_number_of_blocks(spark):
+    rng = np.random.default_rng(7)
+    df = spark.createDataFrame([(i, rng.normal(size=4).tolist(), "a") for i in range(400)], "vec_id long, embedding array<double>, label string")
+    looks = retrieval._looks(retrieval.usable_vectors(df, "vec_id", "embedding", "label"), 8)
+    assert dict(looks.dtypes)["vec"] == "array<double>"
+    blocks = looks.groupBy("home", "part").agg(F.countDistinct("blk").alias("n"))
+    assert blocks.agg(F.max("n")).first()[0] <= retrieval.BLOCKS_PER_PART + 1 and blocks.where("part > 0").count() > 0
+    small, large = (sorted(map(tuple, retrieval.vector_search(df, 3, block_size=size).collect())) for size in (8, 1000))
+    assert small == large and len(small) == 1200
