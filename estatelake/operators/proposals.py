@@ -66,10 +66,9 @@ def comparable_sales_appraisal(properties: DataFrame, sales: DataFrame, as_of: s
     recent = sales.where((F.col("contract_date") < day) & (F.col("contract_date") >= F.add_months(day, -12)) & (F.col("floor_area") > 0)).select(
         "contract_id", "contract_date", F.col("property_id").alias("sold_id"), (F.col("settled_price") / F.col("floor_area")).alias("per_sqm"),
         "property_type", "lat", "lng")
-    near = spatial.within_radius(listed, recent, radius_m, "property_id", ("contract_id", "contract_date", "sold_id", "per_sqm"),
-                                 same=("property_type",)).where("sold_id <> property_id")
-    nearest = Window.partitionBy("property_id").orderBy("distance_m", F.desc("contract_date"), "contract_id")
-    means = near.withColumn("place", F.row_number().over(nearest)).where(F.col("place") <= n).groupBy("property_id").agg(
+    near = spatial.nearest_others_within(listed, recent, radius_m, n, "property_id", "sold_id", ("contract_id", "contract_date", "per_sqm"),
+                                         (F.desc("contract_date"), F.col("contract_id")), same=("property_type",))
+    means = near.groupBy("property_id").agg(
         F.count("*").cast("int").alias("n_comparables"), F.avg("per_sqm").alias("price_per_sqm"))
     appraised = F.when(F.col("floor_area") > 0, F.col("price_per_sqm") * F.col("floor_area"))
     return listed.select("property_id", "floor_area", "listing_price").join(means, "property_id", "left").withColumn("appraised_price", appraised).select(

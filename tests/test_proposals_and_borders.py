@@ -6,7 +6,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from estatelake.operators import geocode, proposals, simplify
+from estatelake.operators import geocode, proposals, simplify, spatial
 from estatelake.tables import GEOMETRY
 
 
@@ -28,6 +28,28 @@ def test_proposals_equal_a_search_of_every_pair(spark):
     assert sorted(map(tuple, got.collect())) == sorted(want) and len(want) > 60
 
 
+def test_nearest_sites_of_others_equal_a_search_of_every_pair(spark):
+    """Dense and sparse places, many sites at one place, and owners with more sites than are wanted."""
+    r = random.Random(6)
+    spots = [(35.0 + r.gauss(0, s), 139.0 + r.gauss(0, s)) for s in (1e-4, 1e-3, 2e-2, 2.0) for _ in range(150)]
+    sites = [(i, r.randrange(40) if i % 3 else 7, r.choice("xy"), *r.choice(spots[:5] if i % 2 else spots), r.randrange(9)) for i in range(3000)]
+    points = [(i, r.choice("xy"), *r.choice(spots)) for i in range(200)] + [(200, None, *spots[0]), (201, "x", None, 139.0)]
+    got = spatial.nearest_others_within(
+        spark.createDataFrame(points, "p long, kind string, lat double, lng double"),
+        spark.createDataFrame(sites, "s long, owner long, kind string, lat double, lng double, day int"),
+        2000.0, 3, "p", "owner", ("s", "day"), (F.desc("day"), F.col("s")), same=("kind",)).collect()
+
+    def far(a, b, c, d):
+        a, b, c, d = map(math.radians, (a, b, c, d))
+        return 2 * 6371008.8 * math.asin(min(1, math.sqrt(math.sin((c - a) / 2) ** 2 + math.cos(a) * math.cos(c) * math.sin((d - b) / 2) ** 2)))
+
+    want = []
+    for p, kind, lat, lng in points[:200]:
+        near = sorted((round(far(lat, lng, y, x), 6), -day, s) for s, owner, what, y, x, day in sites if what == kind and owner != p)
+        want += [(p, s) for distance, _, s in near[:3] if distance <= 2000]
+    assert sorted((x.p, x.s) for x in got) == sorted(want) and 300 < len(want) < 600
+
+
 def test_longest_town_name_wins(spark):
     blocks = [("3", "P県", "C市", "本", 1.0, 1.0), ("2", "P県", "C市", "本町", 2.0, 2.0), ("1", "P県", "C市", "本町", 3.0, 3.0), ("0", "Q県", "C市", "本町一", 4.0, 4.0), ("9", None, "D市", None, 0.0, 0.0)]
     addresses = ["C市本町5", "P県C市 本1-2", "P県C市本町一丁目", "Q県C市本町1丁目", "C市", "", None, "X県C市本町"]
