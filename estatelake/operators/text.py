@@ -78,12 +78,15 @@ def non_empty_memos(inquiries: DataFrame) -> DataFrame:
 def default_topic(memo: Column) -> Column:
     """Label with the most keyword hits (ties by label order); no hit gives その他."""
     text = nfkc(memo)
-    scored = [F.struct(
-        sum((F.size(F.split(text, kw)) - 1 for kw in kws), F.lit(0)).alias("hits"),
-        F.lit(-i).alias("order"), F.lit(label).alias("label"))
-        for i, (label, kws) in enumerate(TOPIC_KEYWORDS.items())]
-    best = F.greatest(*scored)
-    return F.when(best["hits"] > 0, best["label"]).otherwise(F.lit(OTHER_TOPIC))
+
+    def hits(word: str) -> Column:
+        without = F.octet_length(F.replace(text, F.lit(word), F.lit("")))
+        return F.when(F.contains(text, F.lit(word)), ((F.octet_length(text) - without) / len(word.encode())).cast("int")).otherwise(0)
+
+    scored = [F.struct(sum(map(hits, kws), F.lit(0)).alias("hits"), F.lit(-i).alias("order"), F.lit(label).alias("label"))
+              for i, (label, kws) in enumerate(TOPIC_KEYWORDS.items())]
+    none = F.struct(F.lit(0).alias("hits"), F.lit(1).alias("order"), F.lit(OTHER_TOPIC).alias("label"))
+    return F.greatest(none, *scored)["label"]
 
 
 def classify_memos(inquiries: DataFrame, backend: Backend | None = None) -> DataFrame:

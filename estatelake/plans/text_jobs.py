@@ -22,7 +22,9 @@ def extract_profile(spark: SparkSession, root: str, backend: text.Backend | None
 def inquiry_text_enrichment(spark: SparkSession, root: str, recordings: DataFrame, classifier: text.Backend | None = None,
                             speech: text.Backend = text.utf8_passthrough) -> DataFrame:
     """Write the enriched inquiry table: topic and transcript of each inquiry, with both backends' errors."""
-    inquiries = Lake(spark, root).inquiries
+    # Stored once, since both the classifier and the enriched table read them.
+    inquiries = persist_run_table(Lake(spark, root).inquiries.select(
+        "inquiry_id", "customer_id", "office_id", "property_id", "memo"), "inquiries")
     topics = text.classify_memos(inquiries, classifier)
     return persist_run_table(text.inquiries_enriched(inquiries, topics, text.transcribe(recordings, speech)), "inquiries_enriched")
 

@@ -1,6 +1,7 @@
 """File readers on small files written by the tests."""
 
 import json
+import tarfile
 
 from estatelake.sources import files
 
@@ -85,3 +86,20 @@ def test_points_written_as_feature_collections(spark, tmp_path):
     want = [(r[0].split("_")[0], *r[1:]) for r in rows]
     assert sorted(((r.region, r.osm_type, r.osm_id, r.name, r.brand, r.lat, r.lng) for r in got), key=repr) == sorted(want, key=repr)
     assert all(r.tag == tag[r.region] for r in got)
+
+
+def test_archived_files_are_read_like_loose_ones(spark, tmp_path):
+    loose, packed = tmp_path / "loose", tmp_path / "packed"
+    (loose / "calls").mkdir(parents=True)
+    packed.mkdir()
+    contents = {"calls/recording_1.mp3": b"\xff\x00\n", "calls/recording_2.mp3": b"", "通話.mp3": b"x" * (files.UNPACKED_BYTES + 1)}
+    for name, content in contents.items():
+        (loose / name).write_bytes(content)
+    for name, mode in (("a.tar", "w"), ("b.tar.gz", "w:gz")):
+        with tarfile.open(packed / name, mode) as archive:
+            archive.add(loose, arcname="")
+    rows = files.read_archived_files(spark, str(packed))
+    plain = files.read_binary_files(spark, str(loose))
+    assert rows.columns == plain.columns and [f.dataType for f in rows.schema] == [f.dataType for f in plain.schema]
+    got = {r.path.split("/packed/")[1]: (r.length, bytes(r.content)) for r in rows.collect()}
+    assert got == {f"{a}/{n}": (len(c), c) for a in ("a.tar", "b.tar.gz") for n, c in contents.items()}
